@@ -328,36 +328,35 @@ def balance_by_workload(kept: DataFrame, pooled: DataFrame) -> DataFrame:
     devs = pooled.select(F.col("mapped_filed_against").alias("queue"),
                          F.lower("mapped_filed_against").alias("_pk"), "dev_id",
                          F.coalesce(F.col("n_issues"), F.lit(0)).cast("bigint").alias("_load"))
-    pool_keys = devs.select("_pk", "queue").distinct()
-    tickets = kept.join(F.broadcast(pool_keys), F.lower("filed_against") == F.col("_pk"), "inner")
-    ranked = running_count(tickets.select("ticket", "match_id", "_pk", "queue"), "_k",
-                           order=["match_id"], buckets=[numeric_buckets("match_id", MATCH_BUCKET)],
-                           partition=["_pk"])
-    demand = ranked.groupBy("_pk").agg(F.count(F.lit(1)).alias("_t"))
-    stats = devs.groupBy("_pk").agg(F.max("_load").alias("_maxl"), F.count(F.lit(1)).alias("_n"),
-                                    F.sum("_load").alias("_suml"))
-    stats = stats.join(demand, "_pk", "inner")
-    d = devs.join(F.broadcast(stats), "_pk", "inner")
-    top = F.least(F.col("_maxl"), F.col("_load") + F.col("_t") - F.lit(1))
-    fill = (d.select("_pk", "dev_id", F.explode(F.sequence(F.col("_load"), top)).alias("_level"))
-            .withColumn("_r", F.row_number().over(
-                Window.partitionBy("_pk").orderBy("_level", "dev_id")).cast("bigint")))
+    stats = devs.groupBy("_pk", "queue").agg(
+        F.max("_load").alias("_maxl"), F.count(F.lit(1)).alias("_n"), F.sum("_load").alias("_suml"))
     stats = stats.withColumn("_fill", F.col("_n") * (F.col("_maxl") + 1) - F.col("_suml"))
-    positions = d.select("_pk", "dev_id", F.row_number().over(
-        Window.partitionBy("_pk").orderBy("dev_id")).cast("bigint").alias("_pos"))
-    r = ranked.join(F.broadcast(stats.select("_pk", "_fill", "_n", "_maxl")), "_pk", "inner")
-    in_fill = r.where(F.col("_k") <= F.col("_fill")).join(
-        fill, (r["_pk"] == fill["_pk"]) & (F.col("_k") == F.col("_r")), "inner").select(
-        "ticket", "queue", "dev_id", F.col("_level").alias("load_before"))
+    # The roster is a dimension: its slot list holds at most roster size times load spread rows.
+    d = devs.join(stats.select("_pk", "_maxl"), "_pk", "inner")
+    fill = broadcast_if_small(
+        d.select("_pk", "dev_id", F.explode(F.sequence(F.col("_load"), F.col("_maxl")))
+                 .alias("_level"))
+        .select("_pk", F.row_number().over(Window.partitionBy("_pk").orderBy("_level", "dev_id"))
+                .cast("bigint").alias("_k"), F.col("dev_id").alias("_fill_dev"),
+                F.col("_level").alias("_fill_level")))
+    positions = broadcast_if_small(d.select(
+        "_pk", F.row_number().over(Window.partitionBy("_pk").orderBy("dev_id"))
+        .cast("bigint").alias("_want"), F.col("dev_id").alias("_rot_dev")))
+    tickets = kept.join(F.broadcast(stats.select("_pk", "queue", "_fill", "_n", "_maxl")),
+                        F.lower("filed_against") == F.col("_pk"), "inner")
+    ranked = running_count(tickets.select("ticket", "match_id", "_pk", "queue", "_fill", "_n",
+                                          "_maxl"),
+                           "_k", order=["match_id"],
+                           buckets=[numeric_buckets("match_id", MATCH_BUCKET)], partition=["_pk"])
     q = F.col("_k") - F.col("_fill") - F.lit(1)
-    beyond = r.where(F.col("_k") > F.col("_fill")).select(
-        "ticket", "queue", "_pk",
-        (F.col("_maxl") + F.lit(1) + F.floor(q / F.col("_n"))).cast("bigint").alias("load_before"),
-        (F.pmod(q, F.col("_n")) + F.lit(1)).cast("bigint").alias("_want"))
-    rot = beyond.join(positions, (beyond["_pk"] == positions["_pk"])
-                      & (F.col("_want") == F.col("_pos")), "inner").select(
-        "ticket", "queue", "dev_id", "load_before")
-    return in_fill.unionByName(rot)
+    beyond = F.col("_k") > F.col("_fill")
+    slotted = ranked.withColumn("_want", F.when(beyond, F.pmod(q, F.col("_n")) + F.lit(1)))
+    out = (slotted.join(fill, ["_pk", "_k"], "left").join(positions, ["_pk", "_want"], "left"))
+    return out.select(
+        "ticket", "queue",
+        F.when(beyond, F.col("_rot_dev")).otherwise(F.col("_fill_dev")).alias("dev_id"),
+        F.when(beyond, F.col("_maxl") + F.lit(1) + F.floor(q / F.col("_n")))
+        .otherwise(F.col("_fill_level")).cast("bigint").alias("load_before"))
 
 
 QUEUE_NAMES = list(QUEUES)

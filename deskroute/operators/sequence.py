@@ -10,8 +10,6 @@ row per (group, bucket), so it is small wherever the plain window would have bee
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,33 +34,45 @@ def prefix_aggregate(
     """Add `out_col` = the running `how` ('sum' or 'max') of `value` within each partition group.
 
     Rows are taken in `order`; `inclusive` includes the row itself, otherwise only earlier rows
-    count (null when there are none for 'max', 0 for 'sum'). `buckets` must be a prefix-compatible
-    coarsening of `order`: a row never sorts before a row of an earlier bucket. Ties in `order`
-    are broken arbitrarily but consistently, as a ROWS frame does.
+    count (null when there are none for 'max', 0 for 'sum'). 'sum' takes non-negative values
+    (counts). `buckets` must be a prefix-compatible coarsening of `order` (ascending, nulls
+    first): a row never sorts before a row of an earlier bucket. Ties in `order` are broken
+    arbitrarily but consistently, as a ROWS frame does.
+
+    The group and bucket keys are packed into two structs, which are never null and compare
+    nulls as equal, so the join back to the bucket offsets is a plain equi-join on the keys the
+    rows are already partitioned by: the big side is shuffled once, for the window.
     """
     value = _as_col(value)
     parts = [_as_col(p) for p in partition]
-    pnames = [f"_pg{i}" for i in range(len(parts))]
-    bnames = [f"_pb{i}" for i in range(len(buckets))]
-    x = df.withColumns({**dict(zip(pnames, parts)), **dict(zip(bnames, buckets)), "_pv": value})
+    gkey = F.struct(*[p.alias(f"g{i}") for i, p in enumerate(parts)]) if parts else F.lit(0)
+    bkey = F.struct(*[b.alias(f"b{i}") for i, b in enumerate(buckets)])
+    x = df.withColumns({"_pg": gkey, "_pb": bkey, "_pv": value})
     agg = {"sum": F.sum, "max": F.max}[how]
-    end = Window.currentRow if inclusive else -1
-    local_w = (Window.partitionBy(*pnames, *bnames).orderBy(*[_as_col(o) for o in order])
-               .rowsBetween(Window.unboundedPreceding, end))
-    x = x.withColumn("_plocal", agg("_pv").over(local_w))
-    totals = x.groupBy(*pnames, *bnames).agg(agg("_pv").alias("_ptot"))
-    earlier = (Window.partitionBy(*pnames).orderBy(*bnames)
-               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(*pnames, *bnames, agg("_ptot").over(earlier).alias("_poff"))
-    keys = pnames + bnames
-    cond = reduce(lambda a, b: a & b,
-                  [F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys])
-    joined = x.alias("l").join(offsets.alias("r"), cond, "inner").select("l.*", "r._poff")
+    order_cols = [_as_col(o) for o in order]
+    local_w = (Window.partitionBy("_pg", "_pb").orderBy(*order_cols)
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    x = x.withColumn("_pincl", agg("_pv").over(local_w))
+    if inclusive:
+        x = x.withColumn("_plocal", F.col("_pincl"))
+    elif how == "sum":
+        x = x.withColumn("_plocal", F.col("_pincl") - F.coalesce(F.col("_pv"), F.lit(0)))
+    else:
+        before = (Window.partitionBy("_pg", "_pb").orderBy(*order_cols)
+                  .rowsBetween(Window.unboundedPreceding, -1))
+        x = x.withColumn("_plocal", F.max("_pv").over(before))
+    # A bucket's total is the largest running value in it (running sums of non-negative values
+    # only grow). Taking it from the windowed rows keeps one scan and one shuffle of the input.
+    totals = x.groupBy("_pg", "_pb").agg(F.max("_pincl").alias("_ptot"))
+    earlier = Window.partitionBy("_pg").orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pg", "_pb", agg("_ptot").over(earlier).alias("_poff"))
+    joined = x.join(offsets, ["_pg", "_pb"], "inner")
     if how == "sum":
         total = F.coalesce(F.col("_plocal"), F.lit(0)) + F.coalesce(F.col("_poff"), F.lit(0))
     else:
         total = F.greatest(F.col("_plocal"), F.col("_poff"))
-    return joined.withColumn(out_col, total).drop(*pnames, *bnames, "_pv", "_plocal", "_poff")
+    return joined.withColumn(out_col, total).drop("_pg", "_pb", "_pv", "_pincl", "_plocal",
+                                                  "_poff")
 
 
 def running_count(
