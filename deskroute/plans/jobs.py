@@ -7,10 +7,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskroute.operators import auditlog as A
+from deskroute.operators import changes as C
 from deskroute.operators import reports as Rep
 from deskroute.operators import routing as R
 from deskroute.plans import pipeline as P
-from deskroute.sources.tables import read_table
+from deskroute.sources.store import TableStore
+from deskroute.sources.tables import fresh_dir, read_table, table_path
 
 HOT_TICKET = 17
 
@@ -222,3 +225,105 @@ def routing_funnel(spark: SparkSession, root: str) -> DataFrame:
 def unmapped_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     p = _plan(spark, root)
     return Rep.unmapped_vocabulary(spark, p.unique_tickets, p.mapped_requests, p.pooled)
+
+
+# -- the change feed
+
+
+def _changes(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "assignment_changes")
+
+
+def _store(spark: SparkSession, root: str, *names: str) -> TableStore:
+    """A fresh store whose first commit adopts the named tables of `root` in place."""
+    store = TableStore(spark, fresh_dir(spark, "store"))
+    store.adopt({n: table_path(root, n) for n in names})
+    return store
+
+
+def dedupe_changes(spark: SparkSession, root: str) -> DataFrame:
+    return C.dedupe_changes(_changes(spark, root))
+
+
+def late_changes(spark: SparkSession, root: str) -> DataFrame:
+    return C.late_changes(_changes(spark, root))
+
+
+def audit_from_changes(spark: SparkSession, root: str) -> DataFrame:
+    return C.audit_from_changes(_changes(spark, root))
+
+
+def latest_ticket_status(spark: SparkSession, root: str) -> DataFrame:
+    """The current-status table after merging this feed into a fresh keyed table."""
+    store = TableStore(spark, fresh_dir(spark, "status"))
+    return P.merge_ticket_status(store, _changes(spark, root))
+
+
+def merged_assignments(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, root, "request_automation", "assignment_log")
+    P.apply_changes(store, _changes(spark, root))
+    return store.read("request_automation")
+
+
+def apply_assignment_changes(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, root, "request_automation", "assignment_log")
+    return P.apply_changes(store, _changes(spark, root))
+
+
+def audited_insert(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, root, "request_automation", "assignment_log")
+    return P.apply_changes(store, _changes(spark, root), ops=(C.INSERT,))
+
+
+def audited_update(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, root, "request_automation", "assignment_log")
+    return P.apply_changes(store, _changes(spark, root), ops=(C.UPDATE,))
+
+
+def audited_delete(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, root, "request_automation", "assignment_log")
+    return P.apply_changes(store, _changes(spark, root), ops=(C.DELETE,))
+
+
+def append_audit_log(spark: SparkSession, root: str) -> DataFrame:
+    """The rows appended to the stored log; a second run over the same feed appends none."""
+    store = _store(spark, root, "request_automation", "assignment_log")
+    log = C.change_log(store.read("request_automation"), _changes(spark, root))
+    return P.append_log(store, log)
+
+
+# -- the stored audit log
+
+
+def _log(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "assignment_log")
+
+
+def ticket_history(spark: SparkSession, root: str) -> DataFrame:
+    return A.ticket_history(_log(spark, root), HOT_TICKET)
+
+
+def update_log_status(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, root, "assignment_log")
+    corrected = A.set_ticket_status(store.read("assignment_log"), HOT_TICKET, "Not Assigned")
+    store.commit(replace={"assignment_log": corrected})
+    return store.read("assignment_log").select(*A.LOG_COLUMNS)
+
+
+def delete_log_rows(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, root, "assignment_log")
+    store.commit(replace={"assignment_log": A.delete_ticket_rows(store.read("assignment_log"),
+                                                                 HOT_TICKET)})
+    return store.read("assignment_log").select(*A.LOG_COLUMNS)
+
+
+def log_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return A.log_anomalies(_log(spark, root))
+
+
+def status_transition_counts(spark: SparkSession, root: str) -> DataFrame:
+    return A.status_transition_counts(_log(spark, root))
+
+
+def daily_log_activity(spark: SparkSession, root: str) -> DataFrame:
+    return A.daily_log_activity(_log(spark, root))

@@ -315,5 +315,7 @@ GROUP BY source, raw_value
 
 def all_sql() -> dict[str, str]:
     """Every reference query, keyed by the name of the query it states."""
-    return {name.lower(): sql for name, sql in globals().items()
-            if name.isupper() and not name.startswith("_") and isinstance(sql, str)}
+    from deskroute.plans import feed_oracles
+    own = {name.lower(): sql for name, sql in globals().items()
+           if name.isupper() and not name.startswith("_") and isinstance(sql, str)}
+    return {**own, **feed_oracles.all_sql()}

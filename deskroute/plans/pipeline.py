@@ -15,9 +15,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskroute.operators import changes as C
 from deskroute.operators import routing as R
 from deskroute.operators.normalize import map_pools, map_topics, unflagged_requests
-from deskroute.sources.tables import fresh_dir, read_table
+from deskroute.sources.schemas import ASSIGNMENTS, AUDIT_LOG
+from deskroute.sources.store import TableStore
+from deskroute.sources.tables import check_schema, fresh_dir, read_table
+
+AUDIT_COLUMNS = [f.name for f in AUDIT_LOG.fields]
 
 
 def read_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -162,3 +167,60 @@ def losses(plan: RoutingPlan, assignments: DataFrame | None = None) -> DataFrame
             .join(in_view.withColumn("_v", F.lit(1)), "ticket", "left")
             .join(matched.withColumn("_m", F.lit(1)), "ticket", "left")
             .select("ticket", "filed_against", reason.alias("reason")))
+
+
+# ---------------------------------------------------------------------------------------------
+# Applying the change feed to stored tables
+
+
+def _stored_log_ids(log: DataFrame) -> DataFrame:
+    """Change ids the stored log already holds (rows written by this library carry them)."""
+    if "change_id" not in log.columns:
+        return log.sparkSession.createDataFrame([], "change_id bigint")
+    return log.where(F.col("change_id").isNotNull()).select("change_id").distinct()
+
+
+def append_log(store: TableStore, log: DataFrame) -> DataFrame:
+    """Append trigger-log rows to the store's `assignment_log`, numbered after its highest log_id.
+
+    Rows of changes the log already holds are skipped, so a rerun over the same feed appends
+    nothing twice. Returns the appended rows (the log's six columns) as stored.
+    """
+    stored = store.read("assignment_log")
+    fresh = log.join(_stored_log_ids(stored), "change_id", "left_anti")
+    top = stored.agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("_m"))
+    numbered = C.number_log(fresh.crossJoin(F.broadcast(top)), F.col("_m")).drop("_m")
+    store.commit(append={"assignment_log": numbered.select("log_id", *C.LOG_COLUMNS)})
+    return _last_folder(store, "assignment_log").select(*AUDIT_COLUMNS)
+
+
+def _last_folder(store: TableStore, name: str) -> DataFrame:
+    return store.spark.read.parquet(store.manifest()[name][-1])
+
+
+def apply_changes(store: TableStore, changes: DataFrame,
+                  ops: tuple[str, ...] = C.ALL_OPS) -> DataFrame:
+    """Merge the feed's `ops` changes into the store's `request_automation` and log every
+    affected row, publishing the new table and the appended log in one commit.
+
+    The table is written as a new snapshot; the log gains one folder whose rows carry their
+    change_id and log ids after the highest stored one. Until the commit file is written
+    neither table changes, so a failed run leaves both as they were. Returns the log rows
+    (change_id, ticket, action_type, action_time, old_status, new_status) as stored.
+    """
+    table = check_schema(store.read("request_automation"), ASSIGNMENTS, "request_automation")
+    merged = C.merge_changes(table, changes, ops)
+    log = C.change_log(table, changes, ops)
+    stored = store.read("assignment_log")
+    top = stored.agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("_m"))
+    numbered = C.number_log(log.crossJoin(F.broadcast(top)), F.col("_m")).drop("_m")
+    store.commit(replace={"request_automation": merged},
+                 append={"assignment_log": numbered.select("log_id", *C.LOG_COLUMNS)})
+    return _last_folder(store, "assignment_log").select(*C.LOG_COLUMNS)
+
+
+def merge_ticket_status(store: TableStore, changes: DataFrame) -> DataFrame:
+    """Merge the feed's latest state per ticket into the store's keyed `ticket_status` table."""
+    current = store.read("ticket_status") if store.has("ticket_status") else None
+    store.commit(replace={"ticket_status": C.merge_latest(current, C.latest_ticket_status(changes))})
+    return store.read("ticket_status")
