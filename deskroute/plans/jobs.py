@@ -11,6 +11,7 @@ from deskroute.operators import auditlog as A
 from deskroute.operators import changes as C
 from deskroute.operators import reports as Rep
 from deskroute.operators import routing as R
+from deskroute.operators import validate as V
 from deskroute.plans import pipeline as P
 from deskroute.sources.store import TableStore
 from deskroute.sources.tables import fresh_dir, read_table, table_path
@@ -327,3 +328,37 @@ def status_transition_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_log_activity(spark: SparkSession, root: str) -> DataFrame:
     return A.daily_log_activity(_log(spark, root))
+
+
+# -- loading
+
+
+def load_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted tickets, written with their quarantine and load counts in one commit."""
+    store = TableStore(spark, fresh_dir(spark, "tickets"))
+    return P.load_tickets(store, read_table(spark, root, "helpdesk_tickets"))
+
+
+def load_requests(spark: SparkSession, root: str) -> DataFrame:
+    store = TableStore(spark, fresh_dir(spark, "requests"))
+    return P.load_requests(store, read_table(spark, root, "service_requests",
+                                             optional=("flag",)))
+
+
+def load_developers(spark: SparkSession, root: str) -> DataFrame:
+    store = TableStore(spark, fresh_dir(spark, "roster"))
+    return P.load_developers(store, read_table(spark, root, "developers",
+                                               optional=("n_issues",)))
+
+
+def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    return V.constraint_violations(read_table(spark, root, "helpdesk_tickets"))
+
+
+def sequence_ids(spark: SparkSession, root: str) -> DataFrame:
+    return P.sequence_requests(read_table(spark, root, "service_requests"), start=1)
+
+
+def backfill_matches(spark: SparkSession, root: str) -> DataFrame:
+    p = _plan(spark, root)
+    return P.backfill_primary(spark, p.view_core, p.pooled, fresh_dir(spark, "backfill"))

@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskroute.operators import changes as C
+from deskroute.functions.keys import batch_number
 from deskroute.operators import routing as R
+from deskroute.operators import validate as V
+from deskroute.operators.sequence import dense_ids, numeric_buckets
 from deskroute.operators.normalize import map_pools, map_topics, unflagged_requests
 from deskroute.sources.schemas import ASSIGNMENTS, AUDIT_LOG
 from deskroute.sources.store import TableStore
@@ -224,3 +227,120 @@ def merge_ticket_status(store: TableStore, changes: DataFrame) -> DataFrame:
     current = store.read("ticket_status") if store.has("ticket_status") else None
     store.commit(replace={"ticket_status": C.merge_latest(current, C.latest_ticket_status(changes))})
     return store.read("ticket_status")
+
+
+# ---------------------------------------------------------------------------------------------
+# Loading
+
+
+def load_tickets(store: TableStore, tickets: DataFrame) -> DataFrame:
+    """Write accepted tickets, their quarantine and the load counts in one commit; return the
+    accepted table as stored."""
+    accepted, rejected, counts = V.load_tickets(tickets)
+    store.commit(replace={"helpdesk_tickets": accepted, "ticket_quarantine": rejected,
+                          "ticket_load_counts": counts})
+    return store.read("helpdesk_tickets")
+
+
+def load_requests(store: TableStore, requests: DataFrame) -> DataFrame:
+    accepted, rejected = V.load_requests(requests)
+    store.commit(replace={"service_requests": accepted, "request_quarantine": rejected})
+    return store.read("service_requests")
+
+
+def load_developers(store: TableStore, developers: DataFrame) -> DataFrame:
+    accepted, rejected = V.load_developers(developers)
+    store.commit(replace={"developers": accepted, "developer_quarantine": rejected})
+    return store.read("developers")
+
+
+# Request ids per bucket when numbering requests.
+REQUEST_BUCKET = 1 << 14
+
+
+def sequence_requests(requests: DataFrame, start: int = 1) -> DataFrame:
+    """Dense seq_id from `start` in (ticket_id, ticket_content, topic_category, flag) order,
+    nulls first, as an auto-increment column gives; a later batch continues from max + 1."""
+    cols = ["ticket_id", "ticket_content", "topic_category", "flag"]
+    out = dense_ids(requests, "seq_id", order=[F.col(c).asc_nulls_first() for c in cols],
+                    buckets=[numeric_buckets("ticket_id", REQUEST_BUCKET)], start=start)
+    return out.select("seq_id", *cols, *[c for c in requests.columns if c not in cols])
+
+
+# ---------------------------------------------------------------------------------------------
+# Resumable backfill of the primary pass
+
+
+BATCH_SIZE = 1000
+
+
+def backfill_primary(spark: SparkSession, view: DataFrame, developers: DataFrame, out: str,
+                     batches_per_job: int = 256, stop_after_jobs: int | None = None) -> DataFrame:
+    """Write the primary-pass matches batch by batch under `out`, resumably.
+
+    Batch b holds tickets b*1000+1 .. (b+1)*1000. Each job writes a run of batches as their own
+    partitions (`batch=b`) with dynamic partition overwrite, so a batch written again replaces
+    its rows, then marks those batches complete. A restart skips complete batches and redoes the
+    rest. `stop_after_jobs` stops early, as an interrupted run would. Returns all written rows.
+    """
+    bounds = view.agg(F.max(batch_number("ticket", BATCH_SIZE)).alias("hi")).first()
+    done = _complete_batches(spark, out)
+    jobs = 0
+    hi = -1 if bounds.hi is None else bounds.hi
+    for lo in range(0, hi + 1, batches_per_job):
+        todo = [b for b in range(lo, min(lo + batches_per_job, hi + 1)) if b not in done]
+        if not todo:
+            continue
+        if stop_after_jobs is not None and jobs >= stop_after_jobs:
+            break
+        first, last = todo[0], todo[-1]
+        chunk = view.where((F.col("ticket") >= first * BATCH_SIZE + 1)
+                           & (F.col("ticket") <= (last + 1) * BATCH_SIZE))
+        rows = (R.match_primary(chunk, developers)
+                .withColumn("batch", batch_number("ticket", BATCH_SIZE))
+                .where(F.col("batch").isin(todo)))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(out))
+        _mark_complete(spark, out, todo)
+        jobs += 1
+    cols = ["batch", *R.PAIR_COLUMNS]
+    if not _exists(spark, out):
+        empty = R.match_primary(view.limit(0), developers)
+        return empty.withColumn("batch", batch_number("ticket", BATCH_SIZE)).select(*cols)
+    stored = spark.read.parquet(out)
+    return stored.withColumn("batch", F.col("batch").cast("bigint")).select(*cols)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def _complete_batches(spark: SparkSession, out: str) -> set[int]:
+    """Batches recorded complete: each marker file lists the batches one job finished."""
+    fs, p = _fs(spark, f"{out}/_complete")
+    if not fs.exists(p):
+        return set()
+    done: set[int] = set()
+    for status in fs.listStatus(p):
+        for part in status.getPath().getName().split("_"):
+            lo, _, hi = part.partition("-")
+            done.update(range(int(lo), int(hi or lo) + 1))
+    return done
+
+
+def _mark_complete(spark: SparkSession, out: str, batches: list[int]) -> None:
+    """One empty marker per job, named by the runs of batches it finished (e.g. 0-255)."""
+    runs, start = [], batches[0]
+    for a, b in zip(batches, batches[1:] + [None]):
+        if b != a + 1:
+            runs.append(f"{start}-{a}")
+            start = b
+    fs, p = _fs(spark, f"{out}/_complete/{'_'.join(runs)}")
+    fs.create(p, True).close()
