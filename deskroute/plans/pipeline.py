@@ -344,3 +344,10 @@ def _mark_complete(spark: SparkSession, out: str, batches: list[int]) -> None:
             start = b
     fs, p = _fs(spark, f"{out}/_complete/{'_'.join(runs)}")
     fs.create(p, True).close()
+
+
+def upgrade_log_schema(store: TableStore) -> DataFrame:
+    """Evolve the store's `assignment_log` to the declared log schema without rewriting it:
+    rows written before the change read old_status and new_status as null."""
+    store.evolve("assignment_log", AUDIT_LOG)
+    return store.read("assignment_log").select(*AUDIT_COLUMNS)

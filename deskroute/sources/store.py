@@ -13,6 +13,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 COMMITS = "_commits"
 
@@ -44,9 +45,16 @@ class TableStore:
 
     def manifest(self, version: int | None = None) -> dict[str, list[str]]:
         """Table name -> data folders at `version` (latest when None)."""
+        return self._commit_body(version)["tables"]
+
+    def schemas(self, version: int | None = None) -> dict[str, str]:
+        """Table name -> declared schema (JSON) for tables whose schema was evolved."""
+        return self._commit_body(version).get("schemas", {})
+
+    def _commit_body(self, version: int | None) -> dict:
         version = self.version() if version is None else version
         if version == 0:
-            return {}
+            return {"tables": {}}
         stream = self._fs.open(self._Path(f"{self.root}/{COMMITS}/{version:010d}.json"))
         try:
             reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
@@ -54,21 +62,34 @@ class TableStore:
             text = "".join(iter(reader.readLine, None))
         finally:
             stream.close()
-        return json.loads(text)["tables"]
+        return json.loads(text)
 
     def has(self, name: str) -> bool:
         return name in self.manifest()
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
+        """The table's rows; under its declared schema when one was set, so columns added by
+        an evolution read as null in files written before it."""
         folders = self.manifest(version)[name]
-        return self.spark.read.option("mergeSchema", "true").parquet(*folders)
+        declared = self.schemas(version).get(name)
+        reader = self.spark.read.option("mergeSchema", "true")
+        if declared:
+            reader = reader.schema(T.StructType.fromJson(json.loads(declared)))
+        return reader.parquet(*folders)
+
+    def evolve(self, name: str, schema: T.StructType) -> int:
+        """Publish `schema` as the table's declared schema; no data file is rewritten."""
+        base = self.version()
+        body = self._commit_body(base)
+        schemas = {**body.get("schemas", {}), name: schema.json()}
+        return self._publish(base + 1, body["tables"], schemas)
 
     def adopt(self, tables: dict[str, str]) -> int:
         """Publish existing folders or files as tables without copying them."""
         base = self.version()
-        merged = dict(self.manifest(base))
-        merged.update({name: [path] for name, path in tables.items()})
-        return self._publish(base + 1, merged)
+        body = self._commit_body(base)
+        merged = {**body["tables"], **{name: [path] for name, path in tables.items()}}
+        return self._publish(base + 1, merged, body.get("schemas", {}))
 
     def _write(self, name: str, df: DataFrame) -> str:
         folder = f"{self.root}/{name}/part-{uuid.uuid4().hex}"
@@ -84,18 +105,21 @@ class TableStore:
         publish the same version.
         """
         base = self.version()
-        tables = dict(self.manifest(base))
+        body = self._commit_body(base)
+        tables = dict(body["tables"])
         for name, df in (replace or {}).items():
             tables[name] = [self._write(name, df)]
         for name, df in (append or {}).items():
             tables[name] = tables.get(name, []) + [self._write(name, df)]
-        return self._publish(base + 1, tables)
+        return self._publish(base + 1, tables, body.get("schemas", {}))
 
-    def _publish(self, version: int, tables: dict[str, list[str]]) -> int:
+    def _publish(self, version: int, tables: dict[str, list[str]],
+                 schemas: dict[str, str] | None = None) -> int:
         self._fs.mkdirs(self._commit_dir())
         out = self._fs.create(self._Path(f"{self.root}/{COMMITS}/{version:010d}.json"), False)
         try:
-            out.write(bytearray(json.dumps({"version": version, "tables": tables}), "utf-8"))
+            body = {"version": version, "tables": tables, "schemas": schemas or {}}
+            out.write(bytearray(json.dumps(body), "utf-8"))
         finally:
             out.close()
         return version
