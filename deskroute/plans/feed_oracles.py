@@ -118,6 +118,11 @@ SELECT m.top + row_number() OVER (ORDER BY change_id, action_type, old_status NU
        ticket, action_type, action_time, old_status, new_status
 FROM log, m"""
 
+STREAM_AUDIT = f"""
+WITH q AS ({AUDIT_FROM_CHANGES})
+SELECT change_id, ticket, action_type, action_time, old_status, new_status FROM q"""
+STREAM_APPLY_CHANGES = APPLY_ASSIGNMENT_CHANGES
+
 TICKET_HISTORY = "SELECT * FROM assignment_log WHERE ticket = 17"
 
 UPDATE_LOG_STATUS = """

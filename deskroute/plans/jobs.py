@@ -13,8 +13,12 @@ from deskroute.operators import reports as Rep
 from deskroute.operators import routing as R
 from deskroute.operators import validate as V
 from deskroute.plans import pipeline as P
+from deskroute.sources.schemas import CHANGES, TICKETS
 from deskroute.sources.store import TableStore
 from deskroute.sources.tables import fresh_dir, read_table, table_path
+from deskroute.streaming import changes as SC
+from deskroute.streaming import routing as SR
+from deskroute.streaming.sources import stream_table
 
 HOT_TICKET = 17
 
@@ -362,3 +366,27 @@ def sequence_ids(spark: SparkSession, root: str) -> DataFrame:
 def backfill_matches(spark: SparkSession, root: str) -> DataFrame:
     p = _plan(spark, root)
     return P.backfill_primary(spark, p.view_core, p.pooled, fresh_dir(spark, "backfill"))
+
+
+# -- continuous jobs, run over everything available and then stopped
+
+
+def stream_audit(spark: SparkSession, root: str) -> DataFrame:
+    base = fresh_dir(spark, "stream-audit")
+    feed = stream_table(spark, root, "assignment_changes", CHANGES)
+    SC.stream_audit(feed, f"{base}/audit", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/audit")
+
+
+def stream_apply_changes(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, root, "request_automation", "assignment_log")
+    feed = stream_table(spark, root, "assignment_changes", CHANGES)
+    SC.stream_apply_changes(store, feed, fresh_dir(spark, "apply-checkpoint"))
+    return SC.final_log(store)
+
+
+def stream_ingest_tickets(spark: SparkSession, root: str) -> DataFrame:
+    store = TableStore(spark, fresh_dir(spark, "intake"))
+    SR.stream_ingest_tickets(store, stream_table(spark, root, "helpdesk_tickets", TICKETS),
+                             fresh_dir(spark, "intake-checkpoint"))
+    return store.read("helpdesk_tickets")

@@ -18,6 +18,8 @@ WITH ok AS (SELECT ticket FROM helpdesk_tickets WHERE ticket IS NOT NULL
 SELECT DISTINCT t.* FROM helpdesk_tickets t JOIN ok USING (ticket)
 WHERE NOT coalesce({_TICKET_LONG}, false)"""
 
+STREAM_INGEST_TICKETS = LOAD_TICKETS
+
 _LIMITS = [("requestor", 100), ("RequestorSeniority", 50), ("ITOwner", 100),
            ("FiledAgainst", 100), ("TicketType", 100), ("Severity", 50), ("Priority", 50),
            ("Satisfaction", 50)]

@@ -64,6 +64,10 @@ class TableStore:
             stream.close()
         return json.loads(text)
 
+    def meta(self, version: int | None = None) -> dict:
+        """Free-form values published with the commit (such as the last applied batch)."""
+        return self._commit_body(version).get("meta", {})
+
     def has(self, name: str) -> bool:
         return name in self.manifest()
 
@@ -97,7 +101,7 @@ class TableStore:
         return folder
 
     def commit(self, replace: dict[str, DataFrame] | None = None,
-               append: dict[str, DataFrame] | None = None) -> int:
+               append: dict[str, DataFrame] | None = None, meta: dict | None = None) -> int:
         """Write the given tables and publish them in one commit; return its number.
 
         `replace` tables get one new folder; `append` tables keep their folders and gain one. The
@@ -111,14 +115,16 @@ class TableStore:
             tables[name] = [self._write(name, df)]
         for name, df in (append or {}).items():
             tables[name] = tables.get(name, []) + [self._write(name, df)]
-        return self._publish(base + 1, tables, body.get("schemas", {}))
+        return self._publish(base + 1, tables, body.get("schemas", {}),
+                             {**body.get("meta", {}), **(meta or {})})
 
     def _publish(self, version: int, tables: dict[str, list[str]],
-                 schemas: dict[str, str] | None = None) -> int:
+                 schemas: dict[str, str] | None = None, meta: dict | None = None) -> int:
         self._fs.mkdirs(self._commit_dir())
         out = self._fs.create(self._Path(f"{self.root}/{COMMITS}/{version:010d}.json"), False)
         try:
-            body = {"version": version, "tables": tables, "schemas": schemas or {}}
+            body = {"version": version, "tables": tables, "schemas": schemas or {},
+                    "meta": meta if meta is not None else self.meta(version - 1)}
             out.write(bytearray(json.dumps(body), "utf-8"))
         finally:
             out.close()
