@@ -390,3 +390,15 @@ def stream_ingest_tickets(spark: SparkSession, root: str) -> DataFrame:
     SR.stream_ingest_tickets(store, stream_table(spark, root, "helpdesk_tickets", TICKETS),
                              fresh_dir(spark, "intake-checkpoint"))
     return store.read("helpdesk_tickets")
+
+
+def stream_route_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets routed on arrival; the requests table is read again for every batch."""
+    store = TableStore(spark, fresh_dir(spark, "stream-route"))
+    SR.stream_route_tickets(
+        store, stream_table(spark, root, "helpdesk_tickets", TICKETS),
+        lambda: read_table(spark, root, "service_requests"),
+        read_table(spark, root, "developers"), fresh_dir(spark, "stream-route-checkpoint"))
+    if not store.has("request_automation"):
+        return _plan(spark, root).assignments.limit(0)
+    return store.read("request_automation")

@@ -85,3 +85,44 @@ def stream_ingest_tickets(store: TableStore, tickets: DataFrame, checkpoint: str
                      meta={f"batch:{name}": batch_id})
 
     run_available(tickets, handle, checkpoint, name)
+
+
+def route_new(store: TableStore, tickets: DataFrame, requests: DataFrame,
+              developers: DataFrame, meta: dict | None = None) -> DataFrame:
+    """Route the tickets not routed before, continuing each pool's rotation.
+
+    The store keeps the routed ticket numbers, the dealt counts per queue and the assignment
+    table. New tickets (an anti join on the routed numbers) are matched in the three passes as
+    a routing run over them alone, and their matches are dealt after the queue's earlier ones.
+    One commit appends the assignments and routed numbers and replaces the counts. Returns the
+    rows this run assigned.
+    """
+    from deskroute.plans.pipeline import RoutingPlan
+
+    fresh = tickets
+    if store.has("routed_tickets"):
+        fresh = tickets.join(store.read("routed_tickets"), "ticket", "left_anti")
+    plan = RoutingPlan(fresh, requests, developers)
+    offsets = store.read("queue_counts") if store.has("queue_counts") else None
+    rows, counts = deal_batch(plan.match_table, offsets, fresh, plan.ranked_devs, plan.documents)
+    version = store.commit(replace={"queue_counts": counts},
+                           append={"request_automation": rows,
+                                   "routed_tickets": fresh.select("ticket").distinct()},
+                           meta=meta)
+    return store.spark.read.parquet(store.manifest(version)["request_automation"][-1])
+
+
+def stream_route_tickets(store: TableStore, tickets: DataFrame, read_requests,
+                         developers: DataFrame, checkpoint: str, name: str = "route") -> None:
+    """Route arriving ticket rows batch by batch with `route_new`.
+
+    `read_requests()` is called for every batch, so requests that arrived since the last batch
+    can change a queue's document for the tickets that follow.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= committed_batch(store, name):
+            return
+        route_new(store, batch, read_requests(), developers, meta={f"batch:{name}": batch_id})
+
+    run_available(tickets, handle, checkpoint, name)
