@@ -15,7 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskroute.operators.sequence import dense_ids, numeric_buckets, prefix_aggregate, running_count
+from deskroute.operators.sequence import (
+    dense_ids,
+    numeric_buckets,
+    prefix_aggregate,
+    prefix_aggregates,
+)
 from deskroute.sources.schemas import ASSIGNMENTS
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
@@ -194,14 +199,23 @@ def change_log(table: DataFrame, changes: DataFrame, ops: tuple[str, ...] = ALL_
         "change_id", "ticket", "_op", "status", "changed_at")
     if not set(ops) & {UPDATE, DELETE}:
         return ins_log
-    epoch = running_count(keyed, "_epoch", order=["change_id"], buckets=_buckets(),
-                          partition=["ticket"], where=F.col("_op") == DELETE, inclusive=False)
-    upd_id = F.when(F.col("_op") == UPDATE, F.col("change_id"))
-    with_upd = prefix_aggregate(epoch, upd_id, "_prev_upd", order=["change_id"],
-                                buckets=_buckets(), partition=["ticket", "_epoch"], how="max",
-                                inclusive=False)
-    ranked = running_count(with_upd, "_ins", order=["change_id"], buckets=_buckets(),
-                           partition=["ticket", "_epoch"], where=F.col("_op") == INSERT)
+    is_ins = F.when(F.col("_op") == INSERT, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
+    is_del = F.when(F.col("_op") == DELETE, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
+    run = prefix_aggregates(keyed, [
+        ("_epoch", is_del, "sum", False),
+        ("_ins_total", is_ins, "sum", True),
+        ("_upd_before", F.when(F.col("_op") == UPDATE, F.col("change_id")), "max", False),
+        ("_del_before", F.when(F.col("_op") == DELETE, F.col("change_id")), "max", False),
+    ], order=["change_id"], buckets=_buckets(), partition=["ticket"])
+    # Inserts before the epoch began: the running insert count at the delete that opened it.
+    at_delete = keyed.where(F.col("_op") == DELETE).select("change_id").join(
+        run.select("change_id", "_ins_total"), "change_id", "inner").select(
+        F.col("change_id").alias("_del_before"), F.col("_ins_total").alias("_ins_start"))
+    ranked = (run.join(at_delete, "_del_before", "left")
+              .withColumn("_ins", F.col("_ins_total") - F.coalesce(F.col("_ins_start"), F.lit(0)))
+              .withColumn("_prev_upd", F.when(
+                  F.col("_del_before").isNull() | (F.col("_upd_before") > F.col("_del_before")),
+                  F.col("_upd_before"))))
     upd_status = keyed.where(F.col("_op") == UPDATE).select(
         F.col("change_id").alias("_prev_upd"), F.col("status").alias("_prev_status"))
     acts = (ranked.where(F.col("_op").isin(UPDATE, DELETE))

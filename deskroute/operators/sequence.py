@@ -20,59 +20,86 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def prefix_aggregate(
+def prefix_aggregates(
     df: DataFrame,
-    value: Column | str,
-    out_col: str,
+    specs: list[tuple[str, Column | str, str, bool]],
     *,
     order: list[Column | str],
     buckets: list[Column],
     partition: list[Column | str] = (),
-    how: str = "sum",
-    inclusive: bool = True,
 ) -> DataFrame:
-    """Add `out_col` = the running `how` ('sum' or 'max') of `value` within each partition group.
+    """Add several running aggregates over the same groups and order in one pass.
 
-    Rows are taken in `order`; `inclusive` includes the row itself, otherwise only earlier rows
-    count (null when there are none for 'max', 0 for 'sum'). 'sum' takes non-negative values
-    (counts). `buckets` must be a prefix-compatible coarsening of `order` (ascending, nulls
-    first): a row never sorts before a row of an earlier bucket. Ties in `order` are broken
-    arbitrarily but consistently, as a ROWS frame does.
+    Each spec is (out_col, value, how, inclusive): the running `how` ('sum' or 'max') of `value`
+    within each partition group, rows taken in `order`; `inclusive` includes the row itself,
+    otherwise only earlier rows count (null when there are none for 'max', 0 for 'sum'). 'sum'
+    takes non-negative values (counts). `buckets` must be a prefix-compatible coarsening of
+    `order` (ascending, nulls first): a row never sorts before a row of an earlier bucket. Ties
+    in `order` are broken arbitrarily but consistently, as a ROWS frame does.
 
     The group and bucket keys are packed into two structs, which are never null and compare
     nulls as equal, so the join back to the bucket offsets is a plain equi-join on the keys the
     rows are already partitioned by: the big side is shuffled once, for the window.
     """
-    value = _as_col(value)
     parts = [_as_col(p) for p in partition]
     gkey = F.struct(*[p.alias(f"g{i}") for i, p in enumerate(parts)]) if parts else F.lit(0)
     bkey = F.struct(*[b.alias(f"b{i}") for i, b in enumerate(buckets)])
-    x = df.withColumns({"_pg": gkey, "_pb": bkey, "_pv": value})
-    agg = {"sum": F.sum, "max": F.max}[how]
+    x = df.withColumns({"_pg": gkey, "_pb": bkey,
+                        **{f"_pv{i}": _as_col(v) for i, (_, v, _, _) in enumerate(specs)}})
     order_cols = [_as_col(o) for o in order]
-    local_w = (Window.partitionBy("_pg", "_pb").orderBy(*order_cols)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    x = x.withColumn("_pincl", agg("_pv").over(local_w))
-    if inclusive:
-        x = x.withColumn("_plocal", F.col("_pincl"))
-    elif how == "sum":
-        x = x.withColumn("_plocal", F.col("_pincl") - F.coalesce(F.col("_pv"), F.lit(0)))
-    else:
-        before = (Window.partitionBy("_pg", "_pb").orderBy(*order_cols)
-                  .rowsBetween(Window.unboundedPreceding, -1))
-        x = x.withColumn("_plocal", F.max("_pv").over(before))
+    upto = (Window.partitionBy("_pg", "_pb").orderBy(*order_cols)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    before = (Window.partitionBy("_pg", "_pb").orderBy(*order_cols)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    aggs = {"sum": F.sum, "max": F.max}
+    local = {}
+    for i, (_, _, how, inclusive) in enumerate(specs):
+        local[f"_pi{i}"] = aggs[how](f"_pv{i}").over(upto)
+    x = x.withColumns(local)
+    local = {}
+    for i, (_, _, how, inclusive) in enumerate(specs):
+        if inclusive:
+            local[f"_pl{i}"] = F.col(f"_pi{i}")
+        elif how == "sum":
+            local[f"_pl{i}"] = F.col(f"_pi{i}") - F.coalesce(F.col(f"_pv{i}"), F.lit(0))
+        else:
+            local[f"_pl{i}"] = F.max(f"_pv{i}").over(before)
+    x = x.withColumns(local)
     # A bucket's total is the largest running value in it (running sums of non-negative values
-    # only grow). Taking it from the windowed rows keeps one scan and one shuffle of the input.
-    totals = x.groupBy("_pg", "_pb").agg(F.max("_pincl").alias("_ptot"))
+    # only grow). Taking it from the windowed rows keeps one shuffle of the input.
+    totals = x.groupBy("_pg", "_pb").agg(*[F.max(f"_pi{i}").alias(f"_pt{i}")
+                                           for i in range(len(specs))])
     earlier = Window.partitionBy("_pg").orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pg", "_pb", agg("_ptot").over(earlier).alias("_poff"))
+    offsets = totals.select("_pg", "_pb", *[aggs[how](f"_pt{i}").over(earlier).alias(f"_po{i}")
+                                            for i, (_, _, how, _) in enumerate(specs)])
     joined = x.join(offsets, ["_pg", "_pb"], "inner")
-    if how == "sum":
-        total = F.coalesce(F.col("_plocal"), F.lit(0)) + F.coalesce(F.col("_poff"), F.lit(0))
-    else:
-        total = F.greatest(F.col("_plocal"), F.col("_poff"))
-    return joined.withColumn(out_col, total).drop("_pg", "_pb", "_pv", "_pincl", "_plocal",
-                                                  "_poff")
+    outs = {}
+    for i, (out_col, _, how, _) in enumerate(specs):
+        if how == "sum":
+            outs[out_col] = (F.coalesce(F.col(f"_pl{i}"), F.lit(0))
+                             + F.coalesce(F.col(f"_po{i}"), F.lit(0)))
+        else:
+            outs[out_col] = F.greatest(F.col(f"_pl{i}"), F.col(f"_po{i}"))
+    temp = ["_pg", "_pb"] + [f"{t}{i}" for i in range(len(specs))
+                             for t in ("_pv", "_pi", "_pl", "_po")]
+    return joined.withColumns(outs).drop(*temp)
+
+
+def prefix_aggregate(
+    df: DataFrame,
+    value: Column | str,
+    out_col: str,
+    *,
+    order: list[Column | str],
+    buckets: list[Column],
+    partition: list[Column | str] = (),
+    how: str = "sum",
+    inclusive: bool = True,
+) -> DataFrame:
+    """Add `out_col` = the running `how` of `value` within each partition group; see
+    `prefix_aggregates`."""
+    return prefix_aggregates(df, [(out_col, value, how, inclusive)], order=order,
+                             buckets=buckets, partition=partition)
 
 
 def running_count(
