@@ -23,7 +23,7 @@ from deskroute.operators.sequence import dense_ids, numeric_buckets
 from deskroute.operators.normalize import map_pools, map_topics, unflagged_requests
 from deskroute.sources.schemas import ASSIGNMENTS, AUDIT_LOG
 from deskroute.sources.store import TableStore
-from deskroute.sources.tables import check_schema, fresh_dir, read_table
+from deskroute.sources.tables import check_schema, fresh_dir, read_table, scratch_root
 
 AUDIT_COLUMNS = [f.name for f in AUDIT_LOG.fields]
 
@@ -190,7 +190,8 @@ def append_log(store: TableStore, log: DataFrame) -> DataFrame:
     nothing twice. Returns the appended rows (the log's six columns) as stored.
     """
     stored = store.read("assignment_log")
-    fresh = log.join(_stored_log_ids(stored), "change_id", "left_anti")
+    scratch_root(store.spark)
+    fresh = log.join(_stored_log_ids(stored), "change_id", "left_anti").checkpoint()
     top = stored.agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("_m"))
     numbered = C.number_log(fresh.crossJoin(F.broadcast(top)), F.col("_m")).drop("_m")
     store.commit(append={"assignment_log": numbered.select("log_id", *C.LOG_COLUMNS)})
@@ -213,7 +214,10 @@ def apply_changes(store: TableStore, changes: DataFrame,
     """
     table = check_schema(store.read("request_automation"), ASSIGNMENTS, "request_automation")
     merged = C.merge_changes(table, changes, ops)
-    log = C.change_log(table, changes, ops)
+    # Numbering reads the log twice (window and bucket totals); a reliable checkpoint in the
+    # shared folder computes it once and cuts the lineage back to the feed.
+    scratch_root(store.spark)
+    log = C.change_log(table, changes, ops).checkpoint()
     stored = store.read("assignment_log")
     top = stored.agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("_m"))
     numbered = C.number_log(log.crossJoin(F.broadcast(top)), F.col("_m")).drop("_m")
