@@ -13,13 +13,17 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 VOCABULARY = "word_bpe_49k.json"
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -154,33 +158,51 @@ def _open(path: str | None) -> Codec:
 
 
 # Characters of text that are encoded together at most, besides one text of any length.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 2_000_000
 
 
-def batches(texts: list[str], most: int = BATCH_CHARS) -> list[list[str]]:
-    """Texts in order, cut into runs of at most `most` characters or of one text."""
-    out, size = [[]], 0
-    for text in texts:
-        if out[-1] and size + len(text) > most:
-            out.append([])
-            size = 0
-        out[-1].append(text)
-        size += len(text)
-    return out
+def slices(texts: pa.Array, most: int = BATCH_CHARS) -> Iterator[tuple[int, int]]:
+    """Runs of texts as (start, end), each of at most `most` bytes or of one text."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
+    start = size = 0
+    for i, n in enumerate(sizes):
+        if i > start and size + n > most:
+            yield start, i
+            start, size = i, 0
+        size += n
+    if start < len(sizes):
+        yield start, len(sizes)
 
 
-def encoded(text: Column, path: str | None = None) -> Column:
-    """The token ids (array of int) of a text column. Null is encoded as an empty text.
+def _flat(arrays: list[np.ndarray]) -> pa.Array:
+    """Arrays of ids as one column of lists."""
+    offsets = np.concatenate([[0], np.cumsum([len(x) for x in arrays])]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(arrays).astype(np.int32))
 
-    `path` is a vocabulary file that every executor can open; by default the word vocabulary in the
-    folder that TOKENIZER_DIR names there.
+
+def encode(docs: DataFrame, path: str | None = None, with_decoded: bool = False) -> DataFrame:
+    """One row per row of `docs`: doc_id and token_ids (array of int). Null is encoded as empty.
+
+    `with_decoded` adds the text that the ids decode to, as `decoded`. `path` is a vocabulary file
+    that every executor can open; by default the word vocabulary in the folder that TOKENIZER_DIR
+    names there. Texts are encoded and handed on in runs of bounded size.
     """
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
+    fields = [docs.select("doc_id").schema[0], T.StructField("token_ids", T.ArrayType(T.IntegerType()))]
+    names = ["doc_id", "token_ids"] + ["decoded"] * with_decoded
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         use = _open(path)
-        return pd.Series([x for part in batches([t or "" for t in texts]) for x in use.encode(part)], dtype=object)
+        for batch in batches:
+            for start, end in slices(batch.column("text")):
+                part = batch.slice(start, end - start)
+                ids = use.encode([t or "" for t in part.column("text").to_pylist()])
+                columns = [part.column("doc_id"), _flat(ids)]
+                if with_decoded:
+                    columns.append(pa.array([use.decode(x) for x in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
-    return ids(text)
+    schema = T.StructType(fields + [T.StructField("decoded", T.StringType())] * with_decoded)
+    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(encoded, schema)
 
 
 def decoded(token_ids: Column, path: str | None = None) -> Column:
@@ -191,8 +213,3 @@ def decoded(token_ids: Column, path: str | None = None) -> Column:
         return pd.Series([None if x is None else use.decode(x) for x in ids], dtype=object)
 
     return text(token_ids)
-
-
-def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """One row per row of `docs`: doc_id and token_ids."""
-    return docs.select("doc_id", encoded(F.col("text"), path).alias("token_ids"))

@@ -59,12 +59,11 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token counts of every document, with digests of its token ids and of the text decoded from them."""
-    encoded = bpe.encode(read(spark, root, "documents"))
     ids = F.col("token_ids")
-    both = encoded.select("doc_id", "token_ids", bpe.decoded(ids).alias("text"))
-    return both.select("doc_id", F.size(ids).cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-                       F.sha2("text", 256).alias("decoded_sha256"))
+    return bpe.encode(read(spark, root, "documents"), with_decoded=True).select(
+        "doc_id", F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"), 
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def secrets_found(spark: SparkSession, root: str) -> DataFrame:
