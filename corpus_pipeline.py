@@ -39,8 +39,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document, and the text that they decode to."""
-    ids = F.col("token_ids")
-    return bpe.encode(docs).select("doc_id", ids, F.size(ids).alias("n_tokens"), bpe.decoded(ids).alias("decoded"))
+    return bpe.encode(docs, with_decoded=True).withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [
