@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 SAMPLE = 20_000
 BRANCHES = 8
 # Sampled vectors in a leaf at most, unless they are all alike.
-LEAF = 40
+LEAF = 200
 # Vectors that are searched exhaustively for calibration, about, and the share of neighbours to find.
 CALIBRATED = 200
 RECALL = 0.97
@@ -46,7 +46,8 @@ class Tree:
     def _split(self, node: int, vectors: np.ndarray) -> None:
         if len(vectors) <= LEAF:
             return
-        centres = vectors[self.random.choice(len(vectors), BRANCHES, replace=False)]
+        branches = min(BRANCHES, -(-len(vectors) // LEAF))  # so that leaves stay about as large on every level
+        centres = vectors[self.random.choice(len(vectors), branches, replace=False)]
         for _ in range(10):
             near = (vectors @ centres.T).argmax(1)
             sums = np.zeros_like(centres)
