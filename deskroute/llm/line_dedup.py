@@ -136,7 +136,8 @@ def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     place = F.xxhash64("doc", "first")
     repeated = (places.groupBy("run").agg(F.min(place).alias("a"), F.max(place).alias("b"))
                 .where("a != b").select("run"))
-    matched = places.join(repeated, "run")
+    # Written out, so that the rows of a very common run need not stay together for what follows.
+    matched = places.join(repeated, "run").checkpoint()
     first = (matched.groupBy("run").agg(F.min(F.struct("doc_id", "first", "doc", "before", "after")).alias("source")))
     later = matched.join(first, "run").where((F.col("doc") != F.col("source.doc")) | (F.col("first") != F.col("source.first")))
     return later.select("doc", "doc_id",
