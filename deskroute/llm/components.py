@@ -22,7 +22,7 @@ def components(links: DataFrame) -> DataFrame:
         before = _signature(edges)
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         stars = _hang(both, F.col("v") > F.col("u"))
-        edges = _hang(stars, F.lit(True)).checkpoint()
+        edges = _hang(stars, F.lit(True)).distinct().checkpoint()
         if _signature(edges) == before:
             break
     nodes = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
@@ -33,7 +33,7 @@ def _hang(edges: DataFrame, moved) -> DataFrame:
     """Link each node's neighbours that are `moved`, and the node itself, to its smallest neighbour."""
     least = edges.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
     neighbours = edges.where(moved).join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return neighbours.union(least.select("u", F.col("m").alias("v"))).where("u != v").distinct()
+    return neighbours.union(least.select("u", F.col("m").alias("v"))).where("u != v")
 
 
 def _signature(edges: DataFrame) -> tuple:

@@ -6,7 +6,7 @@ order and hashes them in text order. Two documents share a sketch with a probabi
 both missing and moved text. SKETCHES sketches make a miss at the similarity sought very unlikely.
 
 Documents with a common sketch are compared with one of them, not with each other: first with the
-likely original, then, while that finds links, with others. Each pair is aligned exactly within the
+likely original, then with another. Each pair is aligned exactly within the
 band that the similarity allows. Links between similar documents are joined to groups.
 """
 
@@ -28,6 +28,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # At a similarity of 0.8 about half of all sketches agree; that none of 20 does has odds of one in a million.
 SKETCHES, LEAST = 20, 3
+# How often the texts behind a sketch are compared with one of them.
+ROUNDS = 2
 KEPT_WORDS = 500_000
 
 
@@ -131,9 +133,9 @@ def shared_sketches(texts: DataFrame) -> DataFrame:
 def similar_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Groups of different texts that are linked by similarity: node (`xxhash64(text)`) and component.
 
-    In the first round, the texts behind each sketch are compared with the one that weighs most. As
-    long as links are found, further rounds compare what is still in different groups behind one
-    sketch with a text drawn anew. Rounds cost at most one comparison per text and sketch.
+    In the first round, the texts behind each sketch are compared with the one that weighs most. Further
+    rounds compare what is not linked to the same text with a text drawn anew. A round costs at most one comparison per text and sketch. A text
+    that is similar to none of the texts drawn, but to others behind its sketches, stays apart.
     """
     @F.pandas_udf("double")
     def aligned(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -141,26 +143,23 @@ def similar_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
                           for a, b in zip(left, right, strict=True)], dtype=float)
 
     texts = docs.where("text is not null").select(F.xxhash64("text").alias("node"), "text")
-    shared = shared_sketches(texts).withColumn("component", F.col("node")).checkpoint()
+    shared = shared_sketches(texts).withColumn("group", F.col("node")).checkpoint()
     kept = (texts.join(shared.select("node").distinct(), "node").groupBy("node").agg(F.first("text").alias("text"))
             .checkpoint())
-    links, turn = None, 0
-    while True:
+    links = None
+    for turn in range(ROUNDS):
         order = F.struct(-F.col("weight"), "node") if turn == 0 else F.struct(F.xxhash64("node", F.lit(turn)), "node")
-        leaders = (shared.groupBy("sketch").agg(F.min(F.struct(order.alias("order"), "node", "component")).alias("leader"))
-                   .select("sketch", F.col("leader.node").alias("other"), F.col("leader.component").alias("other_component")))
-        pairs = (shared.join(leaders, "sketch").where("component != other_component")
-                 .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-        left, right = (kept.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
-        found = (pairs.join(left, "a").join(right, "b").where(aligned("text_a", "text_b") >= similarity)
-                 .select("a", "b").checkpoint())
+        leaders = (shared.groupBy("sketch").agg(F.min(F.struct(order.alias("order"), "node", "group")).alias("leader"))
+                   .select("sketch", F.col("leader.node").alias("other"), F.col("leader.group").alias("other_group")))
+        pairs = shared.join(leaders, "sketch").where("group != other_group").select("node", "other").distinct()
+        left, right = (kept.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in ("node", "other"))
+        found = (pairs.join(left, "node").join(right, "other").where(aligned("text_node", "text_other") >= similarity)
+                 .select("node", "other").checkpoint())
         links = found if links is None else links.union(found)
-        groups = components(links)
-        if found.isEmpty():
-            return groups
-        shared = (shared.drop("component").join(groups, "node", "left")
-                  .withColumn("component", F.coalesce("component", "node")).checkpoint())
-        turn += 1
+        if turn + 1 < ROUNDS:
+            linked = found.groupBy("node").agg(F.min("other").alias("leader"))
+            shared = shared.join(linked, "node", "left").withColumn("group", F.coalesce("leader", "group")).drop("leader")
+    return components(links.toDF("a", "b"))
 
 
 def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
