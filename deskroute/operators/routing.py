@@ -163,7 +163,7 @@ def match_pool(view: DataFrame, pooled: DataFrame, carry: list[str] = ()) -> Dat
     return _pool_pairs(view, pooled, list(carry)).select(*PAIR_COLUMNS, *carry)
 
 
-def cap_matches(view: DataFrame, pooled: DataFrame, cap: int | None = DEFAULT_CAP,
+def cap_matches(view: DataFrame, pooled: DataFrame, cap: int | None = None,
                 carry: list[str] = ()) -> DataFrame:
     """The first `cap` pool pairs in (ticket, dev_id) order; the cap counts pairs, not tickets.
 
@@ -209,7 +209,7 @@ def exclude_matched(view: DataFrame, assigned: DataFrame) -> DataFrame:
             .where(F.coalesce(F.col("_hn"), F.lit(0)) == 0).drop("_hn"))
 
 
-def match_cascade(view: DataFrame, pooled: DataFrame, cap: int | None = DEFAULT_CAP,
+def match_cascade(view: DataFrame, pooled: DataFrame, cap: int | None = None,
                   as_of: _dt.datetime | None = None, carry: list[str] = ()) -> DataFrame:
     """All matches: primary pass, capped pool pass, then the skill pass for tickets that neither
     earlier pass matched; numbered 1, 2, ... by (pass, ticket, dev_id) and time-stamped.

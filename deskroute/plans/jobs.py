@@ -24,7 +24,7 @@ HOT_TICKET = 17
 
 
 def _plan(spark: SparkSession, root: str) -> P.RoutingPlan:
-    return P.RoutingPlan.from_root(spark, root)
+    return P.RoutingPlan.from_root(spark, root, cap=R.DEFAULT_CAP)
 
 
 # -- vocabularies and the ticket view
@@ -158,7 +158,7 @@ def balance_by_workload(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_tickets(spark: SparkSession, root: str) -> DataFrame:
-    return P.route_tickets(spark, root)
+    return P.route_tickets(spark, root, cap=R.DEFAULT_CAP)
 
 
 def empty_input_notice(spark: SparkSession, root: str) -> DataFrame:

@@ -1,13 +1,9 @@
-"""Reference SQL: what each routing query returns, stated in plain DuckDB SQL.
+"""Reference SQL: what the vocabulary, ticket view and report queries return, in plain DuckDB SQL.
 
 Each constant is a DuckDB query over the raw tables registered as views under their own names
 (helpdesk_tickets, service_requests, developers, request_automation, assignment_changes,
-assignment_log). The SQL is written in the plainest form — either-key OR joins, whole-table
-windows, a row-by-row slot listing — so that it checks the scalable rewrites of the DataFrame
-plans instead of repeating them. Tests compare each query with its SQL as a multiset of rows.
-
-Queries whose result depends on the clock (match_cascade's match_time), on an estimate
-(approx_assigned_summary) or on files written by the job have no SQL here.
+assignment_log). Tests compare each query with its SQL as a multiset of rows. Matching, ranking and
+dealing have no SQL here: their tests state expected rows worked out by hand.
 """
 
 from __future__ import annotations
@@ -54,63 +50,8 @@ vw AS (
          t.Severity AS severity, t.Priority AS priority, t.daysOpen AS days_open, d.document
   FROM uniq t JOIN docs d ON lower(t.FiledAgainst) = lower(d.category))"""
 
-_PASSES = _BASE + """,
-p1 AS (
-  SELECT v.ticket, v.requestor, v.filed_against, v.ticket_type, d.dev_id, d.task_description,
-         d.category, d.skill,
-         CASE WHEN lower(v.filed_against) = lower(d.category) THEN 'FiledAgainst matches Category'
-              WHEN lower(v.ticket_type) = lower(d.skill) THEN 'TicketType matches Skill'
-              ELSE 'Partial/Other match' END AS match_reason
-  FROM vw v JOIN developers d
-    ON lower(trim(v.filed_against, ' ')) = lower(trim(d.category, ' '))
-    OR lower(trim(v.ticket_type, ' ')) = lower(trim(d.skill, ' '))
-  WHERE v.ticket >= 1),
-pool_all AS (
-  SELECT v.ticket, v.requestor, v.filed_against, v.ticket_type, p.dev_id, p.task_description,
-         p.category, p.skill, 'FiledAgainst matches mapped_filed_against' AS match_reason
-  FROM vw v JOIN pools p
-    ON lower(trim(v.filed_against, ' ')) = lower(trim(p.mapped_filed_against, ' '))),
-p2 AS (SELECT * FROM pool_all ORDER BY ticket, dev_id LIMIT 5000),
-skill_all AS (
-  SELECT v.ticket, v.requestor, v.filed_against, v.ticket_type, d.dev_id, d.task_description,
-         d.category, d.skill, 'TicketType matches Skill' AS match_reason
-  FROM vw v JOIN developers d ON lower(trim(v.ticket_type, ' ')) = lower(trim(d.skill, ' '))),
-p3 AS (
-  SELECT * FROM skill_all
-  WHERE ticket NOT IN (SELECT ticket FROM p1 UNION ALL SELECT ticket FROM p2)),
-allm AS (
-  SELECT 1 AS match_pass, * FROM p1 UNION ALL SELECT 2, * FROM p2 UNION ALL SELECT 3, * FROM p3),
-matches AS (
-  SELECT row_number() OVER (ORDER BY match_pass, ticket, dev_id) AS match_id, * FROM allm),
-enriched AS (
-  SELECT m.match_id, m.ticket, t.requestor, t.FiledAgainst AS filed_against,
-         t.TicketType AS ticket_type, t.Priority AS priority, t.Severity AS severity,
-         t.daysOpen AS days_open
-  FROM matches m JOIN uniq t ON m.ticket = t.ticket),
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY lower(filed_against) ORDER BY match_id) AS ticket_rank
-  FROM enriched),
-rdevs AS (
-  SELECT *,
-         row_number() OVER (PARTITION BY mapped_filed_against
-                            ORDER BY n_issues NULLS FIRST, dev_id) AS dev_rank,
-         count(*) OVER (PARTITION BY mapped_filed_against) AS dev_count
-  FROM pools),
-dealt AS (
-  SELECT r.*, d.dev_id, d.task_description, d.category, d.skill, d.n_issues, d.dev_rank
-  FROM ranked r JOIN rdevs d
-    ON lower(r.filed_against) = lower(d.mapped_filed_against)
-   AND d.dev_rank = (r.ticket_rank - 1) % d.dev_count + 1),
-assigned AS (
-  SELECT a.ticket, a.requestor, a.filed_against, a.ticket_type, a.priority, a.severity,
-         a.days_open, a.dev_id, a.task_description, a.category, a.skill, a.n_issues, v.document,
-         'Assigned' AS status
-  FROM dealt a JOIN vw v ON a.ticket = v.ticket),
-queues AS (
-  SELECT * FROM (VALUES ('Hardware'), ('Access/Login'), ('Systems'), ('Software')) q(queue))"""
-
 
-def _with(body: str, base: str = _PASSES) -> str:
+def _with(body: str, base: str = _BASE) -> str:
     return f"WITH {base.strip()}\n{body.strip()}\n"
 
 
@@ -141,90 +82,9 @@ EXCLUDE_MATCHED = _with("""
 SELECT * FROM vw WHERE ticket NOT IN (SELECT ticket FROM request_automation)
 """, _BASE)
 
-# -- matching ---------------------------------------------------------------------------------
-
-MATCH_PRIMARY = _with("SELECT * FROM p1")
-BACKFILL_MATCHES = _with("SELECT CAST(floor((ticket - 1) / 1000) AS BIGINT) AS batch, * FROM p1")
-MATCH_CATEGORY_OR_SKILL = _with("""
-SELECT v.ticket, d.dev_id,
-       coalesce(lower(trim(v.filed_against, ' ')) = lower(trim(d.category, ' ')), false)
-         AS by_category,
-       coalesce(lower(trim(v.ticket_type, ' ')) = lower(trim(d.skill, ' ')), false) AS by_skill
-FROM vw v JOIN developers d
-  ON lower(trim(v.filed_against, ' ')) = lower(trim(d.category, ' '))
-  OR lower(trim(v.ticket_type, ' ')) = lower(trim(d.skill, ' '))
-""")
-MATCH_POOL = _with("SELECT * FROM pool_all")
-CAP_MATCHES = _with("SELECT * FROM p2")
-MATCH_SKILL = _with("SELECT * FROM skill_all WHERE ticket NOT IN (SELECT ticket FROM p2)")
-REASON_BREAKDOWN = _with("""
-SELECT CAST(match_pass AS INTEGER) AS match_pass, match_reason, count(*) AS n_matches,
-       count(DISTINCT ticket) AS n_tickets, count(DISTINCT dev_id) AS n_developers
-FROM matches GROUP BY match_pass, match_reason
-""")
-
-# -- ranking and dealing ----------------------------------------------------------------------
-
-ENRICH_MATCHES = _with("SELECT * FROM enriched")
-RANK_MATCHES = _with("SELECT * FROM ranked")
-RANK_DEVELOPERS = _with("SELECT * FROM rdevs")
-ROUND_ROBIN_JOIN = _with("SELECT match_id, ticket, ticket_rank, dev_id, dev_rank FROM dealt")
-JOIN_DOCUMENT = _with("""
-SELECT d.match_id, d.ticket, d.dev_id, v.document FROM dealt d JOIN vw v ON d.ticket = v.ticket
-""")
-ASSIGN_ROUND_ROBIN = _with("SELECT * FROM assigned")
-ROUTE_TICKETS = ASSIGN_ROUND_ROBIN
-EMPTY_INPUT_NOTICE = _with("""
-SELECT 'No data in tmp_ranked_tickets' AS message WHERE (SELECT count(*) FROM ranked) = 0
-""")
-
-_KEPT = """,
-kept AS (
-  SELECT * FROM enriched
-  WHERE match_id IN (SELECT min(match_id) FROM enriched GROUP BY ticket))"""
-
-ASSIGN_ONCE = _with("""
-SELECT r.ticket, r.requestor, r.filed_against, r.ticket_type, r.priority, r.severity,
-       r.days_open, d.dev_id, d.task_description, d.category, d.skill, d.n_issues, v.document,
-       'Assigned' AS status
-FROM (SELECT *, row_number() OVER (PARTITION BY lower(filed_against) ORDER BY match_id) AS k
-      FROM kept) r
-JOIN rdevs d ON lower(r.filed_against) = lower(d.mapped_filed_against)
-            AND d.dev_rank = (r.k - 1) % d.dev_count + 1
-JOIN vw v ON r.ticket = v.ticket
-""", _PASSES + _KEPT)
-
-# Greedy least-load dealing, stated by listing every developer's load slots one by one: the
-# greedy choice always takes the smallest (load, dev_id) slot still free, so the k-th ticket of
-# a pool takes the k-th smallest slot.
-BALANCE_BY_WORKLOAD = _with("""
-SELECT t.ticket, t.queue, s.dev_id, s.level AS load_before
-FROM (SELECT k.ticket, p.queue,
-             row_number() OVER (PARTITION BY p.queue ORDER BY k.match_id) AS pos
-      FROM kept k JOIN (SELECT DISTINCT mapped_filed_against AS queue FROM pools) p
-        ON lower(k.filed_against) = lower(p.queue)) t
-JOIN (SELECT d.mapped_filed_against AS queue, d.dev_id, d.base + g.j AS level,
-             row_number() OVER (PARTITION BY d.mapped_filed_against
-                                ORDER BY d.base + g.j, d.dev_id) AS pos
-      FROM (SELECT *, coalesce(n_issues, 0) AS base FROM pools) d
-      JOIN (SELECT lower(filed_against) AS q, count(*) AS n FROM kept GROUP BY 1) c
-        ON lower(d.mapped_filed_against) = c.q
-      CROSS JOIN LATERAL (SELECT unnest(range(0, c.n)) AS j) g) s
-  ON t.queue = s.queue AND t.pos = s.pos
-""", _PASSES + _KEPT)
 
 # -- reports over the run ---------------------------------------------------------------------
 
-STAGE_COUNTS = _with("""
-SELECT 'requests' AS stage, (SELECT count(*) FROM service_requests) AS n_rows
-UNION ALL SELECT 'ticket_view', (SELECT count(*) FROM vw)
-UNION ALL SELECT 'pass_1', (SELECT count(*) FROM p1)
-UNION ALL SELECT 'pass_2', (SELECT count(*) FROM p2)
-UNION ALL SELECT 'pass_3', (SELECT count(*) FROM p3)
-UNION ALL SELECT 'matches', (SELECT count(*) FROM matches)
-UNION ALL SELECT 'ranked_matches', (SELECT count(*) FROM ranked)
-UNION ALL SELECT 'assignments', (SELECT count(*) FROM assigned)
-""")
 
 DISTINCT_VALUES = _with("""
 SELECT column_name, spelling, n_rows FROM (
@@ -247,58 +107,6 @@ SELECT min(category) AS category, min(flag) AS flag, count(*) AS n_rows
 FROM mreq GROUP BY lower(category), lower(flag)
 """, _BASE)
 
-ASSIGNED_SUMMARY = _with("""
-SELECT q.queue, count(*) AS n_assignments, count(DISTINCT a.ticket) AS n_tickets,
-       count(DISTINCT a.dev_id) AS n_developers
-FROM assigned a JOIN queues q ON lower(a.filed_against) = lower(q.queue)
-GROUP BY q.queue
-""")
-
-REPEAT_ASSIGNMENTS = _with("""
-SELECT ticket, count(*) AS n_assignments, count(DISTINCT dev_id) AS n_developers,
-       count(DISTINCT dev_id) < count(*) AS same_developer_twice
-FROM assigned GROUP BY ticket HAVING count(*) >= 2
-""")
-
-DEVELOPER_WORKLOAD = _with("""
-SELECT p.dev_id, p.mapped_filed_against, p.n_issues AS prior_load,
-       coalesce(c.n, 0) AS new_assignments,
-       coalesce(p.n_issues, 0) + coalesce(c.n, 0) AS total_load
-FROM pools p LEFT JOIN (SELECT dev_id, count(*) AS n FROM assigned GROUP BY dev_id) c
-  ON p.dev_id = c.dev_id
-""")
-
-POOL_FAIRNESS = _with("""
-SELECT p.mapped_filed_against AS queue, count(*) AS dev_count,
-       sum(coalesce(c.n, 0)) AS assignments,
-       min(coalesce(c.n, 0)) AS min_new, max(coalesce(c.n, 0)) AS max_new
-FROM pools p LEFT JOIN (SELECT dev_id, count(*) AS n FROM assigned GROUP BY dev_id) c
-  ON p.dev_id = c.dev_id
-WHERE p.mapped_filed_against IN (SELECT queue FROM queues)
-GROUP BY p.mapped_filed_against
-""")
-
-UNMATCHED_TICKETS = _with("""
-SELECT t.ticket, t.FiledAgainst AS filed_against,
-       CASE WHEN t.ticket NOT IN (SELECT ticket FROM vw) THEN 'no_document'
-            WHEN t.ticket NOT IN (SELECT ticket FROM matches) THEN 'no_match'
-            ELSE 'no_pool' END AS reason
-FROM uniq t WHERE t.ticket NOT IN (SELECT ticket FROM assigned)
-""")
-
-ROUTING_FUNNEL = _with("""
-SELECT q.queue,
-       count(DISTINCT t.ticket) AS n_filed,
-       count(DISTINCT CASE WHEN t.ticket IN (SELECT ticket FROM vw) THEN t.ticket END)
-         AS n_with_document,
-       count(DISTINCT CASE WHEN t.ticket IN (SELECT ticket FROM matches) THEN t.ticket END)
-         AS n_matched,
-       count(DISTINCT CASE WHEN t.ticket IN (SELECT ticket FROM assigned) THEN t.ticket END)
-         AS n_assigned,
-       (SELECT count(*) FROM pools p WHERE p.mapped_filed_against = q.queue) AS pool_size
-FROM queues q LEFT JOIN uniq t ON lower(t.FiledAgainst) = lower(q.queue)
-GROUP BY q.queue
-""")
 
 UNMAPPED_VOCABULARY = _with("""
 SELECT source, raw_value, count(*) AS n_rows FROM (

@@ -38,12 +38,12 @@ def read_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, D
 class RoutingPlan:
     """All stages of one routing run over given inputs.
 
-    `cap` limits the pool pass to its first `cap` pairs (None lifts it); `as_of` fixes the time
+    `cap` limits the pool pass to its first `cap` pairs (None, the default, keeps all); `as_of` fixes the time
     stamped on matches, which otherwise is the time the plan is built.
     """
 
     def __init__(self, tickets: DataFrame, requests: DataFrame, developers: DataFrame,
-                 cap: int | None = R.DEFAULT_CAP, as_of: _dt.datetime | None = None):
+                 cap: int | None = None, as_of: _dt.datetime | None = None):
         self.tickets = tickets
         self.requests = requests
         self.developers = developers
@@ -130,7 +130,7 @@ class RoutingPlan:
 
 
 def route_tickets(spark: SparkSession, root: str, out_root: str | None = None,
-                  cap: int | None = R.DEFAULT_CAP,
+                  cap: int | None = None,
                   as_of: _dt.datetime | None = None) -> DataFrame:
     """Run the whole routing job over the tables in `root` and write its outputs.
 

@@ -121,11 +121,21 @@ class TableStore:
     def _publish(self, version: int, tables: dict[str, list[str]],
                  schemas: dict[str, str] | None = None, meta: dict | None = None) -> int:
         self._fs.mkdirs(self._commit_dir())
-        out = self._fs.create(self._Path(f"{self.root}/{COMMITS}/{version:010d}.json"), False)
+        final = self._Path(f"{self.root}/{COMMITS}/{version:010d}.json")
+        draft = self._Path(f"{self.root}/{COMMITS}/{version:010d}.{uuid.uuid4().hex}.draft")
+        out = self._fs.create(draft, False)
         try:
             body = {"version": version, "tables": tables, "schemas": schemas or {},
                     "meta": meta if meta is not None else self.meta(version - 1)}
             out.write(bytearray(json.dumps(body), "utf-8"))
         finally:
             out.close()
+        self._rename(draft, final)
         return version
+
+    def _rename(self, draft, final) -> None:
+        """Give a finished commit its number; fails if another writer took that first."""
+        sc = self.spark.sparkContext
+        fs = sc._jvm.org.apache.hadoop.fs
+        context = fs.FileContext.getFileContext(self._fs.getUri(), sc._jsc.hadoopConfiguration())
+        context.rename(draft, final, sc._gateway.new_array(fs.Options.Rename, 0))

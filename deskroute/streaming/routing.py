@@ -89,25 +89,28 @@ def stream_ingest_tickets(store: TableStore, tickets: DataFrame, checkpoint: str
 
 def route_new(store: TableStore, tickets: DataFrame, requests: DataFrame,
               developers: DataFrame, meta: dict | None = None) -> DataFrame:
-    """Route the tickets not routed before, continuing each pool's rotation.
+    """Route the tickets not assigned before, continuing each pool's rotation.
 
-    The store keeps the routed ticket numbers, the dealt counts per queue and the assignment
-    table. New tickets (an anti join on the routed numbers) are matched in the three passes as
-    a routing run over them alone, and their matches are dealt after the queue's earlier ones.
-    One commit appends the assignments and routed numbers and replaces the counts. Returns the
-    rows this run assigned.
+    The store keeps the assigned ticket numbers, the tickets still waiting, the dealt counts per
+    queue and the assignment table. New and waiting tickets are matched in the three passes as a
+    routing run over them alone, and their matches are dealt after the queue's earlier ones. A
+    ticket that nobody could take, say because its queue has no open request yet, waits for the next
+    run. One commit publishes all tables together. Returns the rows this run assigned.
     """
     from deskroute.plans.pipeline import RoutingPlan
 
     fresh = tickets
+    if store.has("waiting_tickets"):
+        fresh = fresh.unionByName(store.read("waiting_tickets").select(tickets.columns)).distinct()
     if store.has("routed_tickets"):
-        fresh = tickets.join(store.read("routed_tickets"), "ticket", "left_anti")
+        fresh = fresh.join(store.read("routed_tickets"), "ticket", "left_anti")
     plan = RoutingPlan(fresh, requests, developers)
     offsets = store.read("queue_counts") if store.has("queue_counts") else None
     rows, counts = deal_batch(plan.match_table, offsets, fresh, plan.ranked_devs, plan.documents)
-    version = store.commit(replace={"queue_counts": counts},
-                           append={"request_automation": rows,
-                                   "routed_tickets": fresh.select("ticket").distinct()},
+    assigned = rows.select("ticket").distinct().checkpoint()
+    version = store.commit(replace={"queue_counts": counts,
+                                    "waiting_tickets": fresh.join(assigned, "ticket", "left_anti")},
+                           append={"request_automation": rows, "routed_tickets": assigned},
                            meta=meta)
     return store.spark.read.parquet(store.manifest(version)["request_automation"][-1])
 
