@@ -94,9 +94,10 @@ def route_new(store: TableStore, tickets: DataFrame, requests: DataFrame,
     The store keeps the assigned ticket numbers, the tickets still waiting, the dealt counts per
     queue and the assignment table. New and waiting tickets are matched in the three passes as a
     routing run over them alone, and their matches are dealt after the queue's earlier ones. A
-    ticket that nobody could take, say because its queue has no open request yet, waits for the next
-    run. One commit publishes all tables together. Returns the rows this run assigned.
+    ticket that nobody could take, because its queue has no open request yet or the pool pass had
+    reached its limit, waits for the next run. One commit publishes all tables together. Returns the rows this run assigned.
     """
+    from deskroute.operators.routing import DEFAULT_CAP
     from deskroute.plans.pipeline import RoutingPlan
 
     fresh = tickets
@@ -104,10 +105,12 @@ def route_new(store: TableStore, tickets: DataFrame, requests: DataFrame,
         fresh = fresh.unionByName(store.read("waiting_tickets").select(tickets.columns)).distinct()
     if store.has("routed_tickets"):
         fresh = fresh.join(store.read("routed_tickets"), "ticket", "left_anti")
-    plan = RoutingPlan(fresh, requests, developers)
+    plan = RoutingPlan(fresh, requests, developers, cap=DEFAULT_CAP)
     offsets = store.read("queue_counts") if store.has("queue_counts") else None
-    rows, counts = deal_batch(plan.match_table, offsets, fresh, plan.ranked_devs, plan.documents)
-    assigned = rows.select("ticket").distinct().checkpoint()
+    matches = plan.match_table.checkpoint()  # the dealing reads it several times
+    rows, counts = deal_batch(matches, offsets, fresh, plan.ranked_devs, plan.documents)
+    rows = rows.checkpoint()
+    assigned = rows.select("ticket").distinct()
     version = store.commit(replace={"queue_counts": counts,
                                     "waiting_tickets": fresh.join(assigned, "ticket", "left_anti")},
                            append={"request_automation": rows, "routed_tickets": assigned},

@@ -61,11 +61,14 @@ def test_tickets_wait_for_a_document(spark, tmp_path):
     assert {r.ticket for r in second.collect()} == {2, 3}
 
 
-def test_no_ticket_is_cut_off(spark, tmp_path):
+def test_no_ticket_is_lost_to_the_limit(spark, tmp_path):
+    """One run deals 5,000 pool matches; the next takes the tickets that are left."""
     store = TableStore(spark, str(tmp_path / "store"))
     tickets = rows(spark, "helpdesk_tickets", *[ticket(n, "Systems", "Change") for n in range(7000)])
-    found = route_new(store, tickets, rows(spark, "service_requests", *REQUESTS), rows(spark, "developers", *DEVELOPERS))
-    assert found.select("ticket").distinct().count() == 7000
+    others = rows(spark, "service_requests", *REQUESTS), rows(spark, "developers", *DEVELOPERS)
+    route_new(store, tickets, *others)
+    route_new(store, tickets.limit(0), *others)
+    assert store.read("request_automation").select("ticket").distinct().count() == 7000
 
 
 def test_unfinished_commit_is_not_seen(spark, tmp_path, monkeypatch):
