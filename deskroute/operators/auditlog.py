@@ -59,10 +59,3 @@ def daily_log_activity(log: DataFrame) -> DataFrame:
     return (log.withColumn("log_date", F.to_date(utc))
             .groupBy("log_date", "action_type")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("ticket").alias("n_tickets")))
-
-
-def upgrade_log_schema(old_log: DataFrame) -> DataFrame:
-    """A log stored before the status columns existed, read with them: null on every old row."""
-    have = set(old_log.columns)
-    return old_log.select(*[F.col(f.name) if f.name in have else
-                            F.lit(None).cast(f.dataType).alias(f.name) for f in AUDIT_LOG.fields])

@@ -203,6 +203,3 @@ def preview(df: DataFrame, n: int = 10, order_by: list[str | Column] = ("ticket"
 def key_range(df: DataFrame, key: str, lo: int, hi: int) -> DataFrame:
     """Rows whose key lies in [lo, hi], both ends included; the filter reaches the file scan."""
     return df.where(F.col(key).between(lo, hi))
-
-
-MESSAGE_SCHEMA = T.StructType([T.StructField("message", T.StringType(), True)])

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from deskroute.functions.keys import fold_case, normalize_key, round_robin_slot, stamp_time
 from deskroute.functions.vocab import (
-    QUEUES,
     REASON_CATEGORY,
     REASON_PARTIAL,
     REASON_POOL,
@@ -58,16 +57,16 @@ def queue_documents(mapped_requests: DataFrame) -> DataFrame:
     """Per queue, the open request whose text every ticket of the queue receives.
 
     The winner has the lowest `ticket_id` (nulls first), then the lowest `ticket_content` in
-    code-point order (nulls first). One partial aggregate per queue, so at most four rows leave
-    the map side.
+    code-point order (nulls first). The lowest ids are found first, so only the texts that share
+    one are compared.
     """
-    key = F.struct(
-        F.col("ticket_id").isNotNull().alias("a"), F.col("ticket_id").alias("b"),
-        F.col("ticket_content").isNotNull().alias("c"), F.col("ticket_content").alias("d"),
-    )
-    return (mapped_requests.where(open_request() & F.col("category").isNotNull())
-            .groupBy("category").agg(F.min(key).alias("w"))
-            .select("category", F.col("w.b").alias("ticket_id"), F.col("w.d").alias("document")))
+    found = mapped_requests.where(open_request() & F.col("category").isNotNull())
+    number = F.struct(F.col("ticket_id").isNotNull().alias("a"), F.col("ticket_id").alias("b"))
+    text = F.struct(F.col("ticket_content").isNotNull().alias("a"), F.col("ticket_content").alias("b"))
+    lowest = F.broadcast(found.groupBy(F.col("category").alias("_c")).agg(F.min(number).alias("_n")))
+    first = found.join(lowest, (F.col("category") == F.col("_c")) & F.col("ticket_id").eqNullSafe(F.col("_n.b")))
+    return (first.groupBy("category").agg(F.first("ticket_id").alias("ticket_id"), F.min(text).alias("_t"))
+            .select("category", "ticket_id", F.col("_t.b").alias("document")))
 
 
 def ticket_view_core(tickets: DataFrame, documents: DataFrame) -> DataFrame:
@@ -209,10 +208,10 @@ def exclude_matched(view: DataFrame, assigned: DataFrame) -> DataFrame:
             .where(F.coalesce(F.col("_hn"), F.lit(0)) == 0).drop("_hn"))
 
 
-def match_cascade(view: DataFrame, pooled: DataFrame, cap: int | None = None,
-                  as_of: _dt.datetime | None = None, carry: list[str] = ()) -> DataFrame:
-    """All matches: primary pass, capped pool pass, then the skill pass for tickets that neither
-    earlier pass matched; numbered 1, 2, ... by (pass, ticket, dev_id) and time-stamped.
+def match_passes(view: DataFrame, pooled: DataFrame, cap: int | None = None,
+                 carry: list[str] = ()) -> DataFrame:
+    """All matches with their `match_pass`: 1 the primary pass, 2 the pool pass (its first `cap`
+    pairs), 3 the skill pass for tickets that neither earlier pass matched.
 
     The primary pass already pairs every ticket numbered 1 or above with every developer of the
     same skill, so the skill pass can only add tickets numbered below 1; it is computed for those
@@ -224,9 +223,15 @@ def match_cascade(view: DataFrame, pooled: DataFrame, cap: int | None = None,
     low = view.where(F.col("ticket") < 1)
     p3 = match_skill(low, pooled, p2.select("ticket"), carry,
                      prior_is_small=cap is not None).withColumn("match_pass", F.lit(3))
-    allp = p1.unionByName(p2).unionByName(p3)
+    return p1.unionByName(p2).unionByName(p3)
+
+
+def match_cascade(view: DataFrame, pooled: DataFrame, cap: int | None = None,
+                  as_of: _dt.datetime | None = None, carry: list[str] = ()) -> DataFrame:
+    """The matches of all passes, numbered 1, 2, ... by (pass, ticket, dev_id) and time-stamped."""
+    carry = list(carry)
     numbered = dense_ids(
-        allp, "match_id", order=["match_pass", "ticket", "dev_id"],
+        match_passes(view, pooled, cap, carry), "match_id", order=["match_pass", "ticket", "dev_id"],
         buckets=[F.col("match_pass"), numeric_buckets("ticket", TICKET_BUCKET)])
     return numbered.withColumn("match_time", stamp_time(as_of)).select(
         *MATCH_COLUMNS, "match_pass", *carry)
@@ -292,11 +297,15 @@ def round_robin_join(ranked: DataFrame, ranked_devs: DataFrame) -> DataFrame:
         "match_id", "ticket", "ticket_rank", "dev_id", "dev_rank")
 
 
+def attach_dealt_documents(dealt: DataFrame, documents: DataFrame) -> DataFrame:
+    """Dealt matches with the document of their queue."""
+    return attach_documents(dealt, documents.withColumn("category", F.lower("category")), "_pk")
+
+
 def assignments_from_dealt(dealt: DataFrame, documents: DataFrame) -> DataFrame:
     """The 14 assignment columns with the queue's document and status 'Assigned'."""
-    withdoc = attach_documents(dealt.withColumn("_q", F.col("_pk")), documents.withColumn(
-        "category", F.lower("category")), "_q")
-    return withdoc.withColumn("status", F.lit("Assigned")).select(*ASSIGNMENT_COLUMNS)
+    return (attach_dealt_documents(dealt, documents).withColumn("status", F.lit("Assigned"))
+            .select(*ASSIGNMENT_COLUMNS))
 
 
 def keep_first_match(matches: DataFrame) -> DataFrame:
@@ -315,48 +324,37 @@ def balance_by_workload(kept: DataFrame, pooled: DataFrame) -> DataFrame:
     """Deal tickets one at a time, in match_id order within each pool, to the developer with the
     smallest current load (ties to the lowest dev_id), loads starting at n_issues (null as 0).
 
-    Greedy least-load dealing takes the developers' load "slots" (developer i has one at every
-    level L_i, L_i + 1, ...) in increasing (level, dev_id) order, so the k-th ticket of a pool
-    gets the k-th smallest slot. Below the pool's highest starting load M the slots are listed
-    explicitly (at most roster size times load spread, and at most the pool's ticket count per
-    developer); from level M + 1 on every developer has a slot at each level and the k-th slot
-    follows by arithmetic. Both cases are equi-joins on (pool, position); nothing is sequential.
+    Dealing to the least loaded fills the pool level by level. Between two neighbouring starting
+    loads the same developers take one ticket each per level, in dev_id order, so the load and the
+    developer of a pool's k-th ticket follow from k by arithmetic. The tables joined hold at most
+    one row per developer and distinct starting load of a pool, however large the loads are.
 
     `kept` holds one match per ticket with match_id and filed_against. Output: ticket, queue,
     dev_id, load_before.
     """
-    devs = pooled.select(F.col("mapped_filed_against").alias("queue"),
-                         F.lower("mapped_filed_against").alias("_pk"), "dev_id",
+    devs = pooled.select(F.col("mapped_filed_against").alias("queue"), "dev_id",
                          F.coalesce(F.col("n_issues"), F.lit(0)).cast("bigint").alias("_load"))
-    stats = devs.groupBy("_pk", "queue").agg(
-        F.max("_load").alias("_maxl"), F.count(F.lit(1)).alias("_n"), F.sum("_load").alias("_suml"))
-    stats = stats.withColumn("_fill", F.col("_n") * (F.col("_maxl") + 1) - F.col("_suml"))
-    # The roster is a dimension: its slot list holds at most roster size times load spread rows.
-    d = devs.join(stats.select("_pk", "_maxl"), "_pk", "inner")
-    fill = broadcast_if_small(
-        d.select("_pk", "dev_id", F.explode(F.sequence(F.col("_load"), F.col("_maxl")))
-                 .alias("_level"))
-        .select("_pk", F.row_number().over(Window.partitionBy("_pk").orderBy("_level", "dev_id"))
-                .cast("bigint").alias("_k"), F.col("dev_id").alias("_fill_dev"),
-                F.col("_level").alias("_fill_level")))
-    positions = broadcast_if_small(d.select(
-        "_pk", F.row_number().over(Window.partitionBy("_pk").orderBy("dev_id"))
-        .cast("bigint").alias("_want"), F.col("dev_id").alias("_rot_dev")))
-    tickets = kept.join(F.broadcast(stats.select("_pk", "queue", "_fill", "_n", "_maxl")),
-                        F.lower("filed_against") == F.col("_pk"), "inner")
-    ranked = running_count(tickets.select("ticket", "match_id", "_pk", "queue", "_fill", "_n",
-                                          "_maxl"),
-                           "_k", order=["match_id"],
-                           buckets=[numeric_buckets("match_id", MATCH_BUCKET)], partition=["_pk"])
-    q = F.col("_k") - F.col("_fill") - F.lit(1)
-    beyond = F.col("_k") > F.col("_fill")
-    slotted = ranked.withColumn("_want", F.when(beyond, F.pmod(q, F.col("_n")) + F.lit(1)))
-    out = (slotted.join(fill, ["_pk", "_k"], "left").join(positions, ["_pk", "_want"], "left"))
-    return out.select(
-        "ticket", "queue",
-        F.when(beyond, F.col("_rot_dev")).otherwise(F.col("_fill_dev")).alias("dev_id"),
-        F.when(beyond, F.col("_maxl") + F.lit(1) + F.floor(q / F.col("_n")))
-        .otherwise(F.col("_fill_level")).cast("bigint").alias("load_before"))
-
-
-QUEUE_NAMES = list(QUEUES)
+    by_load = Window.partitionBy("queue").orderBy("_level")
+    levels = (devs.groupBy("queue", F.col("_load").alias("_level")).agg(F.count(F.lit(1)).alias("_joining"))
+              .withColumn("_active", F.sum("_joining").over(by_load))
+              .withColumn("_room", F.col("_active") * (F.lead("_level").over(by_load) - F.col("_level")))
+              .withColumn("_before", F.coalesce(F.sum("_room").over(
+                  by_load.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    steps = levels.groupBy("queue").agg(
+        F.sort_array(F.collect_list(F.struct("_before", "_level", "_active"))).alias("_steps"))
+    turns = broadcast_if_small(
+        devs.join(levels.select("queue", "_level"), "queue").where(F.col("_load") <= F.col("_level"))
+        .select("queue", "_level", "dev_id", F.row_number().over(
+            Window.partitionBy("queue", "_level").orderBy("dev_id")).cast("bigint").alias("_turn")))
+    tickets = kept.select("ticket", "match_id", "filed_against").join(
+        F.broadcast(steps), F.lower("filed_against") == F.lower("queue")).drop("filed_against", "_steps")
+    ranked = running_count(tickets, "_k", order=["match_id"],
+                           buckets=[numeric_buckets("match_id", MATCH_BUCKET)], partition=["queue"])
+    placed = (ranked.join(F.broadcast(steps), "queue")
+              .withColumn("_step", F.element_at(F.filter("_steps", lambda s: s["_before"] < F.col("_k")), -1))
+              .select("ticket", "queue", F.col("_step._level").alias("_level"),
+                      F.col("_step._active").alias("_active"),
+                      (F.col("_k") - 1 - F.col("_step._before")).alias("_nth")))
+    return (placed.withColumn("_turn", F.expr("_nth % _active + 1"))
+            .join(turns, ["queue", "_level", "_turn"])
+            .select("ticket", "queue", "dev_id", F.expr("_level + _nth div _active").alias("load_before")))

@@ -27,6 +27,12 @@ def _plan(spark: SparkSession, root: str) -> P.RoutingPlan:
     return P.RoutingPlan.from_root(spark, root, cap=R.DEFAULT_CAP)
 
 
+def _matched(spark: SparkSession, root: str) -> tuple[TableStore, P.RoutingPlan]:
+    """A run whose matches are computed once and stored, and the store that holds them."""
+    store = TableStore(spark, fresh_dir(spark, "matching"))
+    return store, _plan(spark, root).staged(store)
+
+
 # -- vocabularies and the ticket view
 
 
@@ -108,23 +114,26 @@ def match_skill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_cascade(spark: SparkSession, root: str) -> DataFrame:
-    return _plan(spark, root).match_table
+    """The match table, written as `matched_tickets` and read back."""
+    store, _ = _matched(spark, root)
+    store.commit()
+    return store.read("matched_tickets").select(*R.MATCH_COLUMNS)
 
 
 def reason_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return Rep.reason_breakdown(_plan(spark, root).matches)
+    p = _plan(spark, root)
+    return Rep.reason_breakdown(R.match_passes(p.view_core, p.pooled, p.cap))
 
 
 # -- ranking and dealing
 
 
 def enrich_matches(spark: SparkSession, root: str) -> DataFrame:
-    p = _plan(spark, root)
-    return R.enrich_matches(p.match_table, p.tickets)
+    return _matched(spark, root)[1].enriched
 
 
 def rank_matches(spark: SparkSession, root: str) -> DataFrame:
-    return _plan(spark, root).ranked
+    return _matched(spark, root)[1].ranked
 
 
 def rank_developers(spark: SparkSession, root: str) -> DataFrame:
@@ -132,27 +141,30 @@ def rank_developers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def round_robin_join(spark: SparkSession, root: str) -> DataFrame:
-    p = _plan(spark, root)
+    _, p = _matched(spark, root)
     return R.round_robin_join(p.ranked, p.ranked_devs)
 
 
 def join_document(spark: SparkSession, root: str) -> DataFrame:
-    p = _plan(spark, root)
-    dealt = R.round_robin_join(p.ranked, p.ranked_devs)
-    view = p.view.select("ticket", "document")
-    return dealt.join(view, "ticket", "inner").select("match_id", "ticket", "dev_id", "document")
+    _, p = _matched(spark, root)
+    return R.attach_dealt_documents(p.dealt, p.documents).select("match_id", "ticket", "dev_id", "document")
 
 
 def assign_round_robin(spark: SparkSession, root: str) -> DataFrame:
-    return _plan(spark, root).assignments
+    """One assignment per match, written as `request_automation` and read back; the notice if there is no match."""
+    store, p = _matched(spark, root)
+    return P.publish_assignments(store, p, p.assignments)
 
 
 def assign_once(spark: SparkSession, root: str) -> DataFrame:
-    return _plan(spark, root).assignments_once()
+    """One assignment per matched ticket, written as `request_automation` and read back."""
+    store, p = _matched(spark, root)
+    store.commit(replace={"request_automation": p.assignments_once()})
+    return store.read("request_automation")
 
 
 def balance_by_workload(spark: SparkSession, root: str) -> DataFrame:
-    p = _plan(spark, root)
+    _, p = _matched(spark, root)
     kept = R.keep_first_match(p.enriched)
     return R.balance_by_workload(kept, p.pooled)
 
@@ -162,14 +174,15 @@ def route_tickets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def empty_input_notice(spark: SparkSession, root: str) -> DataFrame:
-    return Rep.empty_input_notice(spark, _plan(spark, root).ranked)
+    p = _plan(spark, root)
+    return Rep.empty_input_notice(spark, R.match_passes(p.view_core, p.pooled, p.cap))
 
 
 # -- reports over the run
 
 
 def stage_counts(spark: SparkSession, root: str) -> DataFrame:
-    p = _plan(spark, root)
+    _, p = _matched(spark, root)
     m = p.matches
     return Rep.stage_counts({
         "requests": p.requests,
@@ -196,34 +209,34 @@ def distinct_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assigned_summary(spark: SparkSession, root: str) -> DataFrame:
-    return Rep.assigned_summary(spark, _plan(spark, root).assignments)
+    return Rep.assigned_summary(spark, _matched(spark, root)[1].assignments)
 
 
 def approx_assigned_summary(spark: SparkSession, root: str) -> DataFrame:
-    return Rep.approx_assigned_summary(spark, _plan(spark, root).assignments)
+    return Rep.approx_assigned_summary(spark, _matched(spark, root)[1].assignments)
 
 
 def repeat_assignments(spark: SparkSession, root: str) -> DataFrame:
-    return Rep.repeat_assignments(_plan(spark, root).dealt)
+    return Rep.repeat_assignments(_matched(spark, root)[1].dealt)
 
 
 def developer_workload(spark: SparkSession, root: str) -> DataFrame:
-    p = _plan(spark, root)
+    _, p = _matched(spark, root)
     return Rep.developer_workload(p.pooled, p.dealt)
 
 
 def pool_fairness(spark: SparkSession, root: str) -> DataFrame:
-    p = _plan(spark, root)
+    _, p = _matched(spark, root)
     return Rep.pool_fairness(spark, p.pooled, p.dealt)
 
 
 def unmatched_tickets(spark: SparkSession, root: str) -> DataFrame:
-    p = _plan(spark, root)
+    _, p = _matched(spark, root)
     return P.losses(p, p.dealt)
 
 
 def routing_funnel(spark: SparkSession, root: str) -> DataFrame:
-    p = _plan(spark, root)
+    _, p = _matched(spark, root)
     return Rep.routing_funnel(spark, p.unique_tickets, p.view_core, p.matches, p.dealt, p.pooled)
 
 
@@ -265,9 +278,7 @@ def latest_ticket_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merged_assignments(spark: SparkSession, root: str) -> DataFrame:
-    store = _store(spark, root, "request_automation", "assignment_log")
-    P.apply_changes(store, _changes(spark, root))
-    return store.read("request_automation")
+    return P.merge_assignments(_store(spark, root, "request_automation"), _changes(spark, root))
 
 
 def apply_assignment_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """The routing run: every stage from the three raw inputs to the assignment rows.
 
 `RoutingPlan` builds each stage once, as a lazy DataFrame, so that reports and checks can reuse
-the very plans the run writes. `route_tickets` is the batch job: it writes the mapped inputs, the
-match table and the assignment table, each read back before the next stage so that the lineage of
-one stage never reaches back into the raw exports twice.
+the very plans the run writes. `staged` writes the queue documents, the ticket view and the match
+table once, and every later stage reads them there instead of the raw exports. `route_tickets` is the
+batch job.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from deskroute.operators import changes as C
 from deskroute.functions.keys import batch_number
+from deskroute.operators import reports as Rep
 from deskroute.operators import routing as R
 from deskroute.operators import validate as V
 from deskroute.operators.sequence import dense_ids, numeric_buckets
@@ -79,7 +80,7 @@ class RoutingPlan:
 
     @cached_property
     def view(self) -> DataFrame:
-        return R.build_ticket_view(self.tickets, self.documents)
+        return R.attach_documents(self.view_core, self.documents).select(*R.VIEW_COLUMNS)
 
     @cached_property
     def view_core(self) -> DataFrame:
@@ -98,6 +99,13 @@ class RoutingPlan:
     def match_table(self) -> DataFrame:
         return self.matches.select(*R.MATCH_COLUMNS)
 
+    def staged(self, store: TableStore) -> "RoutingPlan":
+        """This plan with documents, ticket view and matches computed now, once, into `store`."""
+        self.documents = store.stage("queue_documents", self.documents)
+        self.view_core = store.stage("ticket_view", self.view_core)
+        self.matches = store.stage("matched_tickets", self.matches)
+        return self
+
     # -- ranking and dealing
 
     @cached_property
@@ -129,28 +137,36 @@ class RoutingPlan:
         return R.assignments_from_dealt(dealt, self.documents)
 
 
+def publish_assignments(store: TableStore, plan: RoutingPlan, assignments: DataFrame) -> DataFrame:
+    """Publish a run's assignments together with all that it staged, and return them as stored.
+
+    Without any match there is nothing to assign: nothing is published, and the notice is returned.
+    """
+    if plan.matches.isEmpty():
+        return Rep.empty_input_notice(store.spark, plan.matches)
+    store.commit(replace={"request_automation": assignments})
+    return store.read("request_automation")
+
+
 def route_tickets(spark: SparkSession, root: str, out_root: str | None = None,
                   cap: int | None = None,
                   as_of: _dt.datetime | None = None) -> DataFrame:
-    """Run the whole routing job over the tables in `root` and write its outputs.
-
-    Writes, under `out_root` (a fresh folder under the session's checkpoint folder when not
-    given): `service_requests` with their queue, `developers` with their pool, `matched_tickets`
-    and `request_automation`, each replacing an earlier copy. Matches are written and read back
-    before dealing, so ranking reads a stored table and not the matching plan. No audit rows are
-    written for this bulk load. Returns the assignment table as read back.
+    """Run the whole routing job over the tables in `root` and publish its outputs together.
+
+    The table store at `out_root` (a fresh folder under the session's checkpoint folder when not
+    given) receives `service_requests` with their queue, `developers` with their pool,
+    `queue_documents`, `ticket_view`, `matched_tickets`, `request_automation` and
+    `unmatched_tickets`, the tickets lost and the stage that lost them. A rerun replaces them all in
+    one commit. No audit rows are written for this bulk load. Returns the assignments as stored, or
+    the notice that there is nothing to assign.
     """
-    out_root = out_root or fresh_dir(spark, "route")
-    plan = RoutingPlan.from_root(spark, root, cap=cap, as_of=as_of)
-    plan.mapped_requests.write.mode("overwrite").parquet(os.path.join(out_root, "service_requests"))
-    plan.pooled.write.mode("overwrite").parquet(os.path.join(out_root, "developers"))
-    match_path = os.path.join(out_root, "matched_tickets")
-    plan.matches.write.mode("overwrite").parquet(match_path)
-    stored = spark.read.parquet(match_path)
-    plan.matches = stored  # later stages read the stored table
-    out = os.path.join(out_root, "request_automation")
-    plan.assignments.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    store = TableStore(spark, out_root or fresh_dir(spark, "route"))
+    plan = RoutingPlan.from_root(spark, root, cap=cap, as_of=as_of).staged(store)
+    store.stage("service_requests", plan.mapped_requests)
+    store.stage("developers", plan.pooled)
+    assigned = store.stage("request_automation", plan.assignments)
+    store.stage("unmatched_tickets", losses(plan, assigned))
+    return publish_assignments(store, plan, assigned)
 
 
 def losses(plan: RoutingPlan, assignments: DataFrame | None = None) -> DataFrame:
@@ -202,6 +218,12 @@ def _last_folder(store: TableStore, name: str) -> DataFrame:
     return store.spark.read.parquet(store.manifest()[name][-1])
 
 
+def merge_assignments(store: TableStore, changes: DataFrame) -> DataFrame:
+    """Merge the feed into the store's `request_automation` alone, without logging; returns the new table."""
+    store.commit(replace={"request_automation": C.merge_changes(store.read("request_automation"), changes)})
+    return store.read("request_automation")
+
+
 def apply_changes(store: TableStore, changes: DataFrame,
                   ops: tuple[str, ...] = C.ALL_OPS) -> DataFrame:
     """Merge the feed's `ops` changes into the store's `request_automation` and log every
@@ -264,10 +286,14 @@ REQUEST_BUCKET = 1 << 14
 
 def sequence_requests(requests: DataFrame, start: int = 1) -> DataFrame:
     """Dense seq_id from `start` in (ticket_id, ticket_content, topic_category, flag) order,
-    nulls first, as an auto-increment column gives; a later batch continues from max + 1."""
+    nulls first, as an auto-increment column gives; a later batch continues from max + 1.
+
+    Requests without a number may be many, so their buckets go by the start of the text."""
     cols = ["ticket_id", "ticket_content", "topic_category", "flag"]
     out = dense_ids(requests, "seq_id", order=[F.col(c).asc_nulls_first() for c in cols],
-                    buckets=[numeric_buckets("ticket_id", REQUEST_BUCKET)], start=start)
+                    buckets=[numeric_buckets("ticket_id", REQUEST_BUCKET),
+                             F.when(F.col("ticket_id").isNull(), F.substring("ticket_content", 1, 3))],
+                    start=start)
     return out.select("seq_id", *cols, *[c for c in requests.columns if c not in cols])
 
 

@@ -39,11 +39,6 @@ AUDIT_LOG = _schema(
 )
 
 # Log rows keyed by the change that produced them, before log ids are given.
-CHANGE_LOG = _schema(
-    ("change_id", L), ("ticket", L), ("action_type", S), ("action_time", TS), ("old_status", S),
-    ("new_status", S),
-)
-
 TABLES = {
     "helpdesk_tickets": TICKETS,
     "service_requests": REQUESTS,

@@ -28,6 +28,7 @@ class TableStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(
             spark.sparkContext._jsc.hadoopConfiguration())
+        self._staged: dict[str, list[str]] = {}
 
     # -- commits
 
@@ -100,9 +101,15 @@ class TableStore:
         df.write.mode("errorifexists").parquet(folder)
         return folder
 
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Write the next version of a table and return it as stored, so that later steps of a run
+        read it instead of computing it again. The next commit publishes it."""
+        self._staged[name] = [self._write(name, df)]
+        return self.spark.read.parquet(*self._staged[name])
+
     def commit(self, replace: dict[str, DataFrame] | None = None,
                append: dict[str, DataFrame] | None = None, meta: dict | None = None) -> int:
-        """Write the given tables and publish them in one commit; return its number.
+        """Write the given tables and publish them, with all staged ones, in one commit; return its number.
 
         `replace` tables get one new folder; `append` tables keep their folders and gain one. The
         commit file is created only if no other commit took its number, so two writers never
@@ -110,13 +117,15 @@ class TableStore:
         """
         base = self.version()
         body = self._commit_body(base)
-        tables = dict(body["tables"])
+        tables = {**body["tables"], **self._staged}
         for name, df in (replace or {}).items():
             tables[name] = [self._write(name, df)]
         for name, df in (append or {}).items():
             tables[name] = tables.get(name, []) + [self._write(name, df)]
-        return self._publish(base + 1, tables, body.get("schemas", {}),
-                             {**body.get("meta", {}), **(meta or {})})
+        version = self._publish(base + 1, tables, body.get("schemas", {}),
+                                {**body.get("meta", {}), **(meta or {})})
+        self._staged = {}
+        return version
 
     def _publish(self, version: int, tables: dict[str, list[str]],
                  schemas: dict[str, str] | None = None, meta: dict | None = None) -> int:

@@ -84,26 +84,28 @@ def stream_apply_changes(store: TableStore, changes: DataFrame, checkpoint: str,
                          name: str = "apply_changes") -> None:
     """Merge each micro-batch of the feed into the store's assignment table and log.
 
-    Change ids increase with arrival, so a change at or below the highest applied id is a
-    redelivery and is dropped. Each batch publishes the new table, the appended log rows, the
-    batch id and the highest applied id in one commit; a replayed batch is skipped.
+    The store remembers the ids of all applied changes, so a redelivery is dropped and a change that
+    arrives after a later one is still applied. Each batch publishes the new table, the appended log
+    rows, the applied ids and the batch id in one commit; a replayed batch is skipped.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= committed_batch(store, name):
             return
-        through = store.meta().get("applied_through")
-        fresh = batch if through is None else batch.where(F.col("change_id") > F.lit(through))
+        fresh = batch
+        if store.has("applied_changes"):
+            lowest = batch.agg(F.min("change_id")).first()[0]
+            applied = store.read("applied_changes").where(F.col("change_id") >= F.lit(lowest))
+            fresh = batch.join(applied, "change_id", "left_anti")
         table = store.read("request_automation")
         stored_log = store.read("assignment_log")
         top = stored_log.agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("_m"))
         log = C.change_log(table, fresh)
         numbered = C.number_log(log.crossJoin(F.broadcast(top)), F.col("_m")).drop("_m")
-        high = fresh.agg(F.max("change_id")).first()[0]
         store.commit(replace={"request_automation": C.merge_changes(table, fresh)},
-                     append={"assignment_log": numbered.select("log_id", *C.LOG_COLUMNS)},
-                     meta={f"batch:{name}": batch_id,
-                           "applied_through": through if high is None else high})
+                     append={"assignment_log": numbered.select("log_id", *C.LOG_COLUMNS),
+                             "applied_changes": fresh.select("change_id").distinct()},
+                     meta={f"batch:{name}": batch_id})
 
     run_available(changes, handle, checkpoint, name)
 

@@ -19,47 +19,43 @@ from deskroute.sources.store import TableStore
 from deskroute.streaming.sources import committed_batch, run_available
 
 
-def deal_batch(matches: DataFrame, offsets: DataFrame | None, tickets: DataFrame,
-               ranked_devs: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(assignments, dealt counts) for one batch of matches after `offsets` earlier ones.
+def deal_batch(arrived: DataFrame, offsets: DataFrame | None, ranked_devs: DataFrame,
+               order: str = "match_id") -> tuple[DataFrame, DataFrame]:
+    """(dealt rows, dealt counts) for one batch of matches or tickets after `offsets` earlier ones.
 
-    Each match's ticket_rank is its position in match_id order within its case-folded queue,
-    after the queue's earlier matches; dealing then follows assign_round_robin.
+    Each row's ticket_rank is its position by `order` within its case-folded queue, after the
+    queue's earlier rows; dealing then goes round the pool.
     """
-    enriched = R.enrich_matches(matches, tickets)
-    local = running_count(enriched, "_local", order=["match_id"],
-                          buckets=[numeric_buckets("match_id", R.MATCH_BUCKET)],
+    local = running_count(arrived, "_local", order=[order],
+                          buckets=[numeric_buckets(order, R.MATCH_BUCKET)],
                           partition=[fold_case("filed_against")])
     keyed = local.withColumn("_q", fold_case("filed_against"))
-    if offsets is not None:
-        keyed = keyed.join(F.broadcast(offsets.withColumnRenamed("dealt", "_off")), "_q", "left")
+    counts = keyed.groupBy("_q").agg(F.count(F.lit(1)).alias("dealt"))
+    if offsets is None:
+        keyed = keyed.withColumn("_off", F.lit(0))
     else:
-        keyed = keyed.withColumn("_off", F.lit(0).cast("bigint"))
+        keyed = keyed.join(F.broadcast(offsets.withColumnRenamed("dealt", "_off")), "_q", "left")
+        counts = counts.unionByName(offsets).groupBy("_q").agg(F.sum("dealt").alias("dealt"))
     ranked = keyed.withColumn("ticket_rank", F.col("_local") + F.coalesce(F.col("_off"), F.lit(0)))
-    counts = ranked.groupBy("_q").agg(F.count(F.lit(1)).alias("dealt"))
-    if offsets is not None:
-        counts = (counts.join(offsets.withColumnRenamed("dealt", "_old"), "_q", "full")
-                  .select("_q", (F.coalesce("dealt", F.lit(0)) + F.coalesce("_old", F.lit(0)))
-                          .cast("bigint").alias("dealt")))
-    dealt = R.round_robin_deal(ranked.drop("_local", "_off", "_q"), ranked_devs)
-    return R.assignments_from_dealt(dealt, documents), counts
-
-
-def stream_assign(store: TableStore, matches: DataFrame, tickets: DataFrame,
-                  ranked_devs: DataFrame, documents: DataFrame, checkpoint: str,
-                  name: str = "assign") -> None:
+    return R.round_robin_deal(ranked.drop("_local", "_off", "_q"), ranked_devs), counts
+
+
+def stream_assign(store: TableStore, matches: DataFrame, ranked_devs: DataFrame, documents: DataFrame,
+                  checkpoint: str, name: str = "assign") -> None:
     """Deal a stream of matches into the store's `request_automation`, one commit per batch.
 
-    The dealt counts per queue (one row per queue spelling) are the only state; the roster and
-    the documents are fixed while the stream runs.
+    Matches carry their ticket's fields, so no batch reads the ticket table. The dealt counts per
+    queue (one row per queue spelling) are the only state; the roster and the documents are fixed
+    while the stream runs.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= committed_batch(store, name):
             return
         offsets = store.read("queue_counts") if store.has("queue_counts") else None
-        rows, counts = deal_batch(batch, offsets, tickets, ranked_devs, documents)
-        store.commit(replace={"queue_counts": counts}, append={"request_automation": rows},
+        dealt, counts = deal_batch(batch.select(*R.ENRICHED_COLUMNS), offsets, ranked_devs)
+        store.commit(replace={"queue_counts": counts},
+                     append={"request_automation": R.assignments_from_dealt(dealt, documents)},
                      meta={f"batch:{name}": batch_id})
 
     run_available(matches, handle, checkpoint, name)
@@ -89,32 +85,33 @@ def stream_ingest_tickets(store: TableStore, tickets: DataFrame, checkpoint: str
 
 def route_new(store: TableStore, tickets: DataFrame, requests: DataFrame,
               developers: DataFrame, meta: dict | None = None) -> DataFrame:
-    """Route the tickets not assigned before, continuing each pool's rotation.
+    """Route the tickets not assigned before, each once, continuing each pool's rotation.
 
     The store keeps the assigned ticket numbers, the tickets still waiting, the dealt counts per
-    queue and the assignment table. New and waiting tickets are matched in the three passes as a
-    routing run over them alone, and their matches are dealt after the queue's earlier ones. A
-    ticket that nobody could take, because its queue has no open request yet or the pool pass had
-    reached its limit, waits for the next run. One commit publishes all tables together. Returns the rows this run assigned.
+    queue and the assignment table. A ticket goes to the pool of its queue, with the queue's
+    document, in order of ticket numbers. Every ticket whose queue has both is matched by the pool
+    pass of a full run, so no pairs with developers need to be listed first. A ticket whose queue
+    lacks either waits for a later run. One commit publishes all tables together. Returns the rows
+    this run assigned.
     """
-    from deskroute.operators.routing import DEFAULT_CAP
     from deskroute.plans.pipeline import RoutingPlan
 
     fresh = tickets
     if store.has("waiting_tickets"):
-        fresh = fresh.unionByName(store.read("waiting_tickets").select(tickets.columns)).distinct()
+        fresh = fresh.unionByName(store.read("waiting_tickets").select(tickets.columns))
     if store.has("routed_tickets"):
         fresh = fresh.join(store.read("routed_tickets"), "ticket", "left_anti")
-    plan = RoutingPlan(fresh, requests, developers, cap=DEFAULT_CAP)
+    plan = RoutingPlan(fresh, requests, developers)
+    plan.documents = store.stage("queue_documents", plan.documents)
     offsets = store.read("queue_counts") if store.has("queue_counts") else None
-    matches = plan.match_table.checkpoint()  # the dealing reads it several times
-    rows, counts = deal_batch(matches, offsets, fresh, plan.ranked_devs, plan.documents)
-    rows = rows.checkpoint()
-    assigned = rows.select("ticket").distinct()
-    version = store.commit(replace={"queue_counts": counts,
-                                    "waiting_tickets": fresh.join(assigned, "ticket", "left_anti")},
-                           append={"request_automation": rows, "routed_tickets": assigned},
-                           meta=meta)
+    dealt, counts = deal_batch(store.stage("arrived_tickets", plan.view_core), offsets, plan.ranked_devs, "ticket")
+    pools = plan.pooled.select(fold_case("mapped_filed_against").alias("_q")).distinct()
+    assigned = dealt.select("ticket")
+    version = store.commit(
+        replace={"queue_counts": counts.join(F.broadcast(pools), "_q", "left_semi"),
+                 "waiting_tickets": R.dedupe_tickets(fresh).join(assigned, "ticket", "left_anti")},
+        append={"request_automation": R.assignments_from_dealt(dealt, plan.documents), "routed_tickets": assigned},
+        meta=meta)
     return store.spark.read.parquet(store.manifest(version)["request_automation"][-1])
 
 

@@ -4,6 +4,7 @@ doubled. The feeds are made up for the test."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -56,3 +57,18 @@ def test_stream_apply_changes_survives_a_restart(spark, tmp_path):
             == Counter(tuple(r) for r in C.merge_changes(tdf, fdf).collect()))
     commits = [f for f in os.listdir(str(tmp_path / "store" / "_commits")) if f.endswith(".json")]
     assert len(commits) == 5
+
+
+def test_changes_in_any_file_order_are_applied(spark, tmp_path):
+    """Change 4 arrives after change 5, which is then delivered again: both act once."""
+    src, ck = str(tmp_path / "src"), str(tmp_path / "ck")
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.commit(replace={"request_automation": spark.createDataFrame([], ASSIGNMENTS),
+                          "assignment_log": spark.createDataFrame([], "log_id bigint")})
+    at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    late, early = [{"change_id": n, "ticket": n, "op": "insert", "status": "Assigned", "changed_at": at} for n in (5, 4)]
+    for part in ([late], [early, late]):
+        spark.createDataFrame(part, CHANGES).coalesce(1).write.mode("append").parquet(src)
+        SC.stream_apply_changes(store, stream_files(spark, src, CHANGES), ck)
+    assert sorted(r.change_id for r in SC.final_log(store).collect()) == [4, 5]
+    assert sorted(r.ticket for r in store.read("request_automation").collect()) == [4, 5]
