@@ -22,7 +22,8 @@ from deskroute.operators import routing as R
 from deskroute.operators import validate as V
 from deskroute.operators.sequence import dense_ids, numeric_buckets
 from deskroute.operators.normalize import map_pools, map_topics, unflagged_requests
-from deskroute.sources.schemas import ASSIGNMENTS, AUDIT_LOG
+from deskroute.sources.delimited import read_delimited
+from deskroute.sources.schemas import ASSIGNMENTS, AUDIT_LOG, TABLES
 from deskroute.sources.store import TableStore
 from deskroute.sources.tables import check_schema, fresh_dir, read_table, scratch_root
 
@@ -259,6 +260,16 @@ def merge_ticket_status(store: TableStore, changes: DataFrame) -> DataFrame:
 # Loading
 
 
+def import_text(store: TableStore, path: str, name: str) -> DataFrame:
+    """Import the delimited-text export of a declared table, such as `helpdesk_tickets`.
+
+    Publishes the rows as `name` and the lines that do not parse as `<name>_unparsed`; returns the rows.
+    """
+    rows, bad = read_delimited(store.spark, path, TABLES[name])
+    store.commit(replace={name: rows, f"{name}_unparsed": bad})
+    return store.read(name)
+
+
 def load_tickets(store: TableStore, tickets: DataFrame) -> DataFrame:
     """Write accepted tickets, their quarantine and the load counts in one commit; return the
     accepted table as stored."""

@@ -57,7 +57,9 @@ def read_delimited(spark: SparkSession, path: str,
 
     The quarantine holds each record that failed to parse: the fields that did parse and its raw
     text (`line`). Every file's
-    header is also checked by the reader itself (enforceSchema off), not only the first one.
+    header is also checked by the reader itself (enforceSchema off), not only the first one. A file
+    is read by one task, since a quote anywhere may change what a later line break means; large
+    exports come as several files.
     """
     check_header(spark, path, schema)
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
@@ -69,7 +71,9 @@ def read_delimited(spark: SparkSession, path: str,
           .option("nullValue", None)
           .option("ignoreTrailingWhiteSpace", "false")
           .schema(with_corrupt).csv(path))
-    rows = df.where(F.col(CORRUPT).isNull()).select(*[f.name for f in schema.fields])
+    # The reader judges only the columns that a query needs, so the test for good rows needs them all.
+    parsed = F.length(F.concat_ws("", *[F.col(f.name).cast("string") for f in schema.fields])) >= 0
+    rows = df.where(F.col(CORRUPT).isNull() & parsed).select(*[f.name for f in schema.fields])
     bad = df.where(F.col(CORRUPT).isNotNull()).withColumnRenamed(CORRUPT, "line")
     return rows, bad
 

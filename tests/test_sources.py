@@ -7,7 +7,8 @@ from collections import Counter
 import pytest
 
 from deskroute.sources.delimited import HeaderMismatch, read_delimited, write_delimited
-from deskroute.sources.schemas import AUDIT_LOG, REQUESTS
+from deskroute.plans.pipeline import import_text
+from deskroute.sources.schemas import AUDIT_LOG, REQUESTS, TABLES
 from deskroute.sources.store import TableStore
 
 ROWS = [(1, 'two\nlines, "quoted"', "Storage ", "false"), (2, "", None, "true"),
@@ -37,6 +38,21 @@ def test_unparsable_rows_are_quarantined(spark, tmp_path):
     rows, bad = read_delimited(spark, str(path), REQUESTS)
     assert [r.ticket_id for r in rows.collect()] == [1]
     assert [r.line for r in bad.collect()] == ["not-a-number,x,Storage,false"]
+    assert rows.count() == 1
+    assert [r.topic_category for r in rows.select("topic_category").collect()] == ["Storage"]
+
+
+@pytest.mark.parametrize("name, good", [
+    ("helpdesk_tickets", "7,7001,Junior,12,Systems,Issue,Major,High,3,Good"),
+    ("developers", "7,backend work,cloud,sql,3")])
+def test_text_exports_of_other_tables(spark, tmp_path, name, good):
+    """Made-up exports: one good row and one whose number is none."""
+    path, store = tmp_path / "export.csv", TableStore(spark, str(tmp_path / "store"))
+    bad = "x" + good
+    header = ",".join(f.name for f in TABLES[name].fields)
+    path.write_text(f"{header}\n{good}\n{bad}\n")
+    assert [",".join(map(str, r)) for r in import_text(store, str(path), name).collect()] == [good]
+    assert [r.line for r in store.read(f"{name}_unparsed").collect()] == [bad]
 
 
 def test_evolved_log_reads_new_columns_as_null(spark, tmp_path):
