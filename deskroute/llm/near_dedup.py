@@ -5,14 +5,18 @@ occurred before, so no label repeats. A sketch takes the LEAST smallest shingles
 order and hashes them in text order. Two documents share a sketch with a probability that falls with
 both missing and moved text. SKETCHES sketches make a miss at the similarity sought very unlikely.
 
-Documents with a common sketch are compared with one of them, not with each other: first with the
-likely original, then with another. Each pair is aligned exactly within the
-band that the similarity allows. Links between similar documents are joined to groups.
+Documents with a common sketch are first compared with one of them, the likely original, so a large
+family of copies costs one comparison each. Behind a sketch that still joins several groups, all pairs
+between groups are compared if few documents have it. The documents behind the others, such as those
+with a very common passage, get more and longer sketches, which fewer unlike documents share, and go
+through the same steps until no sketch is left. Each pair is aligned exactly within the band that the
+similarity allows. Links between similar documents are joined to groups.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -27,9 +31,11 @@ from deskroute.sources.tables import fresh_dir
 SHINGLE = 5
 SIMILARITY = 0.8
 # At a similarity of 0.8 about half of all sketches agree; that none of 20 does has odds of one in a million.
+# Sketches that replace too common ones take LEAST more shingles and are twice as many, so a miss stays as unlikely as
+# one in 100,000.
 SKETCHES, LEAST = 20, 3
-# How often the texts behind a sketch are compared with one of them.
-ROUNDS = 2
+# Documents behind one sketch that are compared in pairs.
+FEW = 50
 KEPT_WORDS = 500_000
 
 
@@ -44,7 +50,12 @@ class WordHashes(dict):
 
 
 WORDS = WordHashes()
-ODD = np.random.default_rng(5).integers(0, 2**63, SKETCHES + SHINGLE, np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+@cache
+def odd_numbers(n: int) -> np.ndarray:
+    """The first n of a fixed series of random odd numbers."""
+    return np.random.default_rng(5).integers(0, 2**63, n, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def labelled_shingles(text: str | None) -> np.ndarray:
@@ -56,9 +67,9 @@ def labelled_shingles(text: str | None) -> np.ndarray:
     hashed = np.fromiter(map(WORDS.__getitem__, words), np.uint64, len(words))
     size = min(SHINGLE, len(words))
     n = len(words) - size + 1 if words else 0
-    shingles = np.zeros(n, np.uint64)
+    shingles, odd = np.zeros(n, np.uint64), odd_numbers(SHINGLE)
     for k in range(size):
-        shingles += hashed[k:k + n] * ODD[k]
+        shingles += hashed[k:k + n] * odd[k]
         shingles ^= shingles >> np.uint64(31)
     order = np.argsort(shingles, kind="stable")
     fresh = np.concatenate([[True], np.diff(shingles[order]) != 0])[:n]
@@ -69,20 +80,20 @@ def labelled_shingles(text: str | None) -> np.ndarray:
     return shingles
 
 
-def sketches(shingles: np.ndarray) -> np.ndarray:
+def sketches(shingles: np.ndarray, count: int = SKETCHES, least: int = LEAST) -> np.ndarray:
     """The order min-hash sketches of a sequence of labelled shingles."""
-    n, out = len(shingles), []
+    n, out, odd = len(shingles), [], odd_numbers(count + least)
     rows = max(1, 2_000_000 // max(n, 1))  # bounds the memory that a very long text takes
-    for at in range(0, SKETCHES, rows):
-        weights = ODD[SHINGLE + at:SHINGLE + min(at + rows, SKETCHES), None]
+    for at in range(0, count, rows):
+        weights = odd[least + at:least + min(at + rows, count), None]
         ranks = shingles[None, :] * weights
         ranks ^= ranks >> np.uint64(32)
         ranks *= weights
-        least = np.argpartition(ranks, LEAST - 1, axis=1)[:, :LEAST] if n > LEAST else np.tile(np.arange(n), (len(weights), 1))
-        chosen = shingles[np.sort(least, axis=1)]
+        lowest = np.argpartition(ranks, least - 1, axis=1)[:, :least] if n > least else np.tile(np.arange(n), (len(weights), 1))
+        chosen = shingles[np.sort(lowest, axis=1)]
         mixed = np.arange(at, at + len(weights), dtype=np.uint64)
         for k in range(chosen.shape[1]):
-            mixed = (mixed ^ chosen[:, k]) * ODD[k]
+            mixed = (mixed ^ chosen[:, k]) * odd[k]
             mixed ^= mixed >> np.uint64(29)
         out.append(mixed)
     return np.concatenate(out).view(np.int64)
@@ -111,55 +122,90 @@ def alignment_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY
     return common / (len(a) + len(b) - common)
 
 
-def shared_sketches(texts: DataFrame) -> DataFrame:
-    """The sketches that several texts have: sketch, node and weight, from rows of node and text.
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """The rows, written to the shared folder and read back, so that their size is known to what follows."""
+    path = fresh_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
 
-    The weight of a text counts the texts behind all its sketches. The text that a family of copies
-    was made from has the sketches that most of them kept, so it weighs most.
+def shared_sketches(texts: DataFrame, count: int = SKETCHES, least: int = LEAST) -> DataFrame:
+    """The sketches that several texts have: sketch, node, length and weight, from rows of node and text.
+
+    The length is in shingles. The weight of a text counts the texts behind all its sketches. The text
+    that a family of copies was made from has the sketches that most of them kept, so it weighs most.
     """
-    @F.pandas_udf("array<long>")
-    def sketched(texts: pd.Series) -> pd.Series:
-        return pd.Series([sketches(s) if len(s := labelled_shingles(t)) else None for t in texts], dtype=object)
-
-    spark = texts.sparkSession
-    path = fresh_dir(spark, "sketches")
-    texts.select("node", F.explode(sketched("text")).alias("sketch")).write.parquet(path)
-    members = spark.read.parquet(path).distinct()
-    sizes = members.groupBy("sketch").agg(F.count("*").alias("size")).where("size > 1")
-    shared = members.join(sizes, "sketch").checkpoint()
-    return shared.join(shared.groupBy("node").agg(F.sum("size").alias("weight")), "node").select("sketch", "node", "weight")
+    @F.pandas_udf("length int, sketches array<long>")
+    def sketched(texts: pd.Series) -> pd.DataFrame:
+        rows = [(len(s), sketches(s, count, least) if len(s) else None) for s in map(labelled_shingles, texts)]
+        return pd.DataFrame(rows, columns=["length", "sketches"])
 
+    found = texts.select("node", sketched("text").alias("s"))
+    members = stored(found.select("node", "s.length", F.explode("s.sketches").alias("sketch")), "sketches").distinct()
+    sizes = members.groupBy("sketch").agg(F.count("*").alias("size")).where("size > 1")
+    shared = stored(members.join(sizes, "sketch"), "shared")
+    return shared.join(shared.groupBy("node").agg(F.sum("size").alias("weight")), "node").drop("size")
 
-def similar_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Groups of different texts that are linked by similarity: node (`xxhash64(text)`) and component.
 
-    In the first round, the texts behind each sketch are compared with the one that weighs most. Further
-    rounds compare what is not linked to the same text with a text drawn anew. A round costs at most one comparison per text and sketch. A text
-    that is similar to none of the texts drawn, but to others behind its sketches, stays apart.
-    """
+def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs (a, b) of nodes whose texts are similar."""
     @F.pandas_udf("double")
     def aligned(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series([alignment_similarity(labelled_shingles(a), labelled_shingles(b), similarity)
                           for a, b in zip(left, right, strict=True)], dtype=float)
 
+    # Pairs are few bytes but much work, so they are dealt to all tasks.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = stored(pairs.repartition(tasks, "a", "b").distinct(), "pairs")
+    left, right = (texts.join(pairs.select(F.col(x).alias("node")), "node", "left_semi")
+                   .select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
+    return stored(pairs.join(left, "a").join(right, "b").where(aligned("text_a", "text_b") >= similarity)
+                  .select("a", "b"), "links")
+
+
+def similar_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Groups of different texts that are linked by similarity: node (`xxhash64(text)`) and component."""
+    def in_groups(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
+        if groups is None:
+            return rows.withColumn("group", F.col("node"))
+        return rows.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+
+    def across(one: DataFrame, other: DataFrame) -> DataFrame:
+        """Pairs behind a sketch that are in different groups and near enough in length to be similar."""
+        other = other.select("sketch", *[F.col(c).alias(f"other_{c}") for c in ("node", "length", "group")])
+        near = F.least("length", "other_length") >= similarity * F.greatest("length", "other_length")
+        return (one.join(other, "sketch").where((F.col("group") != F.col("other_group")) & near)
+                .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")))
+
     texts = docs.where("text is not null").select(F.xxhash64("text").alias("node"), "text")
-    shared = shared_sketches(texts).withColumn("group", F.col("node")).checkpoint()
-    kept = (texts.join(shared.select("node").distinct(), "node").groupBy("node").agg(F.first("text").alias("text"))
-            .checkpoint())
-    links = None
-    for turn in range(ROUNDS):
-        order = F.struct(-F.col("weight"), "node") if turn == 0 else F.struct(F.xxhash64("node", F.lit(turn)), "node")
-        leaders = (shared.groupBy("sketch").agg(F.min(F.struct(order.alias("order"), "node", "group")).alias("leader"))
-                   .select("sketch", F.col("leader.node").alias("other"), F.col("leader.group").alias("other_group")))
-        pairs = shared.join(leaders, "sketch").where("group != other_group").select("node", "other").distinct()
-        left, right = (kept.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in ("node", "other"))
-        found = (pairs.join(left, "node").join(right, "other").where(aligned("text_node", "text_other") >= similarity)
-                 .select("node", "other").checkpoint())
-        links = found if links is None else links.union(found)
-        if turn + 1 < ROUNDS:
-            linked = found.groupBy("node").agg(F.min("other").alias("leader"))
-            shared = shared.join(linked, "node", "left").withColumn("group", F.coalesce("leader", "group")).drop("leader")
-    return components(links.toDF("a", "b"))
+    count, least, kept, groups = SKETCHES, LEAST, None, None
+    while True:
+        shared = stored(in_groups(shared_sketches(texts, count, least), groups), "members")
+        if kept is None:
+            kept = stored(texts.join(shared.select("node").distinct(), "node").groupBy("node")
+                          .agg(F.first("text").alias("text")), "texts")
+        # Longer sketches are compared with a member drawn anew, since the likely original was tried before.
+        order = -F.col("weight") if least == LEAST else F.xxhash64("node", "sketch")
+        leaders = (shared.groupBy("sketch").agg(F.min(F.struct(order.alias("order"), "node", "length", "group")).alias("leader"))
+                   .select("sketch", "leader.node", "leader.length", "leader.group"))
+        found = similar_pairs(across(shared, leaders), kept, similarity)
+        groups = components(found if groups is None else groups.union(found))
+
+        placed = in_groups(shared.drop("group"), groups)
+        open_sketches = (placed.groupBy("sketch").agg(F.count("*").alias("size"), F.min("group").alias("low"),
+                                                      F.max("group").alias("high"))
+                         .where("low != high").select("sketch", "size"))
+        rest = stored(placed.join(open_sketches, "sketch"), "rest")
+        if rest.isEmpty():
+            return groups
+        few = rest.where(F.col("size") <= FEW)
+        found = similar_pairs(across(few, few), kept, similarity)
+        if not found.isEmpty():
+            groups = components(groups.union(found))
+        common = rest.where(F.col("size") > FEW).select("node").distinct()
+        if common.isEmpty():
+            return groups
+        texts, count, least = kept.join(common, "node", "left_semi"), 2 * count, least + LEAST
 
 
 def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
