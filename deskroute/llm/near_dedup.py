@@ -189,7 +189,7 @@ def similar_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         leaders = (shared.groupBy("sketch").agg(F.min(F.struct(order.alias("order"), "node", "length", "group")).alias("leader"))
                    .select("sketch", "leader.node", "leader.length", "leader.group"))
         found = similar_pairs(across(shared, leaders), kept, similarity)
-        groups = components(found if groups is None else groups.union(found))
+        groups = components(found if groups is None else found.union(groups))
 
         placed = in_groups(shared.drop("group"), groups)
         open_sketches = (placed.groupBy("sketch").agg(F.count("*").alias("size"), F.min("group").alias("low"),
@@ -201,7 +201,7 @@ def similar_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         few = rest.where(F.col("size") <= FEW)
         found = similar_pairs(across(few, few), kept, similarity)
         if not found.isEmpty():
-            groups = components(groups.union(found))
+            groups = components(found.union(groups))
         common = rest.where(F.col("size") > FEW).select("node").distinct()
         if common.isEmpty():
             return groups
