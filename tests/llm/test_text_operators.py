@@ -127,3 +127,15 @@ def test_near_duplicates(spark):
     kept = near_dedup.drop_near_duplicates(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 3, 4, 5, 6, 7]
     assert near_dedup.duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_near_duplicates_link_by_link(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "FEW", 4)  # so that a few texts make a sketch too common
+    words = [f"w{i}" for i in range(100)]
+    chain = [" ".join(["changed" if w % 9 == 4 and w // 9 < n else words[w] for w in range(100)]) for n in range(11)]
+    passage = " ".join(f"p{i}" for i in range(60))
+    apart = [f"{passage} " + " ".join(f"own{n}x{i}" for i in range(60)) for n in range(8)]
+    shingles = [near_dedup.labelled_shingles(t) for t in chain]
+    assert near_dedup.alignment_similarity(shingles[0], shingles[1]) >= 0.8 > near_dedup.alignment_similarity(shingles[0], shingles[5])
+    groups = {i: r.group_id for i, r in by_id(near_dedup.duplicate_groups(documents(spark, *chain, *apart))).items()}
+    assert groups == {i: 0 if i < len(chain) else i for i in range(len(chain) + len(apart))}
