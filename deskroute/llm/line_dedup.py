@@ -2,13 +2,14 @@
 
 Lines also end after sentences, so that a passage is found wherever it was pasted. From each line on,
 the shortest run of LEAST_WORDS words or more is hashed. Among every WINDOW neighbouring hashes the
-smallest is a fingerprint. Two texts that share a run with that many hashes therefore share a
-fingerprint, while far fewer rows than lines are compared.
+smallest is a fingerprint. Where fewer hashes than that lie within SURE_WORDS words, as in long lines,
+the smallest of those few is one. Two texts that share lines of SURE_WORDS words or more, or lines with
+WINDOW hashes, therefore share a fingerprint, while far fewer rows than lines are compared.
 
 Every fingerprint is joined with its first place in the corpus. From there the match is extended line
 by line in both directions, as far as the next fingerprint can be. Where matches touch they form one
-run, which is deleted. So every repeated run of LEAST_WORDS words and WINDOW - 1 lines more is found
-whole; nothing shorter than LEAST_WORDS words is ever deleted.
+run, which is deleted. So every such repeat is found, but for fewer than LEAST_WORDS words that can be
+left at its end; nothing shorter than LEAST_WORDS words is ever deleted.
 
 Only hashes are exchanged. A passage that very many documents share is reduced to its first place
 before rows meet, and never forms pairs of documents.
@@ -26,6 +27,8 @@ from deskroute.sources.tables import fresh_dir
 
 LEAST_WORDS = 16
 WINDOW = 3
+# Lines that repeat so many words always have a fingerprint, however few lines they are.
+SURE_WORDS = 50
 # Neighbouring lines are compared by hashes of this many bits, three to a number.
 LANE_BITS = 21
 
@@ -68,14 +71,17 @@ def fingerprints(texts: list[str], least_words: int = LEAST_WORDS) -> list[tuple
     run = (prefix[end] - prefix[first]) * back[first]
     run = (run ^ (run >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
-    # Window minima; the runs of a text lie at its front, and a short text has one window.
+    # Window minima; the runs of a text lie at its front, and a short text has one window. A window ends
+    # with the line that completes SURE_WORDS words, so it depends on no line beyond them.
     run = np.where(whole, run, np.iinfo(np.uint64).max)
     chosen = np.zeros(len(line), bool)
     runs_end = np.repeat(edges[:-1] + np.add.reduceat(np.append(whole, False), edges[:-1]) if len(line) else edges[:-1],
                          sizes)
-    starts = np.flatnonzero(whole & ((first + WINDOW <= runs_end) | (first == np.repeat(edges[:-1], sizes))))
+    sure = np.searchsorted(total, total[:-1] + max(SURE_WORDS, least_words))
+    window_end = np.minimum(np.searchsorted(last, np.minimum(sure, text_end), "right"), np.minimum(first + WINDOW, runs_end))
+    starts = np.flatnonzero(whole & ((sure <= text_end) | (first + WINDOW <= runs_end) | (first == np.repeat(edges[:-1], sizes))))
     if len(starts):
-        near = np.minimum(starts[:, None] + np.arange(WINDOW), runs_end[starts][:, None] - 1)
+        near = np.minimum(starts[:, None] + np.arange(WINDOW), window_end[starts][:, None] - 1)
         chosen[near[np.arange(len(starts)), run[near].argmin(1)]] = True
 
     # Up to three lines on either side, nearest first; 0 beyond the text.

@@ -119,6 +119,20 @@ def test_repeated_lines(spark):
     assert line_dedup.dedup_lines(docs.limit(0)).count() == 0
 
 
+def test_repeated_long_lines():
+    random = np.random.default_rng(3)
+
+    def lines(*sizes):
+        return [" ".join(f"w{x}" for x in random.integers(0, 10**9, n)) for n in sizes]
+
+    for sizes in ((50,), (25, 25), (49, 1), (1, 49), (15, 15, 20), (17, 17, 17), (8,) * 7):
+        for _ in range(20):  # whatever stands around them, the same lines have a fingerprint in common
+            shared = lines(*sizes)
+            texts = ["\n".join(lines(*random.integers(1, 40, 4)) + shared + lines(*random.integers(1, 40, 4))) for _ in "ab"]
+            one, other = (set(found[0].tolist()) for found in line_dedup.fingerprints(texts))
+            assert one & other
+
+
 def test_near_duplicates(spark):
     text = " ".join(PROSE[:10])
     docs = documents(spark, text, text.replace("kara3", "other"), text.upper(), " ".join(PROSE[20:30]), None, "", "...", "...")
