@@ -2,10 +2,10 @@
 
 Three kinds of secret are sought in the text as it stands: assignments such as `password = ...`,
 access keys, and long hexadecimal strings. Then the text is unwrapped: percent and Unicode escapes
-are decoded in place, and base64 strings, also of compressed data, become layers of their own. Each
-layer is scanned and unwrapped in turn until nothing new appears. A layer seen before is skipped, so
-texts that decode to themselves end. Every finding is mapped back to the characters of the text that
-it comes from.
+are decoded in place, and base64 strings, also of compressed data, become layers of their own. Base64
+that is wrapped into lines is joined first. Each layer is scanned and unwrapped in turn until nothing
+new appears. A layer seen before is skipped, so texts that decode to themselves end. Every finding is
+mapped back to the characters of the text that it comes from.
 
 Each row is scanned by itself; no rows are exchanged.
 """
@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import re
 import zlib
-from collections import deque
+from collections.abc import Iterator
 from hashlib import sha256
 
 import pandas as pd
@@ -35,8 +36,10 @@ ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 ESCAPED_UNIT = re.compile(r"\\[ux]([0-9A-Fa-f]+)")
 # Shorter base64 strings can't hold an assignment or a key.
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-# A compressed layer that grows beyond this is not text with a secret but a decompression bomb.
-MOST_INFLATED = 16 << 20
+NEXT_LINE = re.compile(r"[\x20\t]*\r?\n[\x20\t]*([A-Za-z0-9+/_-]+={0,2})")
+# Bytes of a compressed layer that are held at once. Larger layers are scanned in pieces that overlap by half.
+PIECE = 16 << 20
+INSIDE_CHARACTER = bytes(range(0x80, 0xC0))
 
 Span = tuple[str, int, int]
 FOUND = "struct<kind: string, start: int, end: int, depth: int>"
@@ -61,32 +64,74 @@ def _escape(match: str) -> str | None:
     return b"".join(u.to_bytes(2, "little") for u in units).decode("utf-16-le", "replace")
 
 
-def _as_text(data: bytes) -> str | None:
-    """The data as text, or null if it is none."""
+def _as_text(data: bytes, part: bool = False) -> str | None:
+    """The data as text, or null if it is none. A part of a text may begin and end within a character."""
     try:
-        text = data.decode("utf-8")
+        text = codecs.utf_8_decode(data.lstrip(INSIDE_CHARACTER) if part else data, "strict", not part)[0]
     except UnicodeDecodeError:
         return None
     return text if text.replace("\n", "").replace("\t", "").replace("\r", "").isprintable() else None
 
 
-def _base64(match: str) -> str | None:
-    """The text that a base64 string holds, plain or compressed; null if it holds none."""
+def _inflated(data: bytes) -> Iterator[str | None]:
+    """The texts of compressed streams that follow one another, large ones in overlapping pieces."""
+    while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+        inflate = zlib.decompressobj(wbits=47)
+        try:
+            held, part = inflate.decompress(data, PIECE), False
+            while len(held) == PIECE and not inflate.eof:
+                part = True
+                yield _as_text(held, part)
+                held = held[PIECE // 2:] + inflate.decompress(inflate.unconsumed_tail, PIECE // 2)
+        except zlib.error:
+            break  # plain text can begin with the same byte
+        if not inflate.eof:
+            return
+        yield _as_text(held, part)
+        data = inflate.unused_data
+    yield _as_text(data)
+
+
+def _base64(match: str) -> Iterator[str]:
+    """The texts that a base64 string holds, plain or compressed."""
     bare = match.rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
     if len(bare) % 4 == 1:
-        return None
+        return
     try:
         data = base64.b64decode(bare + "=" * (-len(bare) % 4))
     except binascii.Error:
-        return None
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        try:
-            inflate = zlib.decompressobj(wbits=47)
-            data = inflate.decompress(data, MOST_INFLATED)
-            return _as_text(data) if inflate.eof else None
-        except zlib.error:
-            return None
-    return _as_text(data)
+        return
+    yield from filter(None, _inflated(data))
+
+
+def _wrapped_lines(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """The spans of a base64 string and of the lines that go on with it: all as long as it, but for the last."""
+    lines, width = [(start, end)], end - start
+    while end - start == width and text[end - 1] != "=" and (m := NEXT_LINE.match(text, end)) and len(m[1]) <= width:
+        start, end = m.span(1)
+        lines.append((start, end))
+    return lines
+
+
+def unwrapped_base64(text: str) -> Iterator[tuple[str, int, int]]:
+    """The texts in the base64 strings of a text, each with the span of its string over all lines."""
+    at = 0
+    while m := BASE64.search(text, at):
+        lines = _wrapped_lines(text, *m.span())
+        at = 0
+        # The last line can also be a word after the string. Lines that make no text together may do so singly.
+        for n in range(len(lines), max(len(lines) - 2, 0), -1):
+            for plain in _base64("".join(text[a:b] for a, b in lines[:n])):
+                at = lines[n - 1][1]
+                yield plain, m.start(), at
+            if at:
+                break
+        if not at and len(lines) > 1:
+            for a, b in lines[:-1]:
+                for plain in _base64(text[a:b]):
+                    yield plain, a, b
+            at = lines[-1][0]
+        at = at or m.end()
 
 
 class Layer:
@@ -137,17 +182,14 @@ class Layer:
         keep(at, len(self.text))
         return Layer("".join(parts), pieces, self.depth + 1)
 
-    def unwrap(self) -> list[Layer]:
+    def unwrap(self) -> Iterator[Layer]:
         """The layers directly below this one."""
-        below = []
-        if "%" in self.text:
-            below.append(self.in_place(PERCENT, _percent))
-        if "\\" in self.text:
-            below.append(self.in_place(ESCAPE, _escape))
-        for m in BASE64.finditer(self.text):
-            if plain := _base64(m[0]):
-                below.append(Layer(plain, [(0, *self.origin(*m.span()))], self.depth + 1))
-        return [x for x in below if x is not None]
+        if "%" in self.text and (below := self.in_place(PERCENT, _percent)):
+            yield below
+        if "\\" in self.text and (below := self.in_place(ESCAPE, _escape)):
+            yield below
+        for plain, start, end in unwrapped_base64(self.text):
+            yield Layer(plain, [(0, *self.origin(start, end))], self.depth + 1)
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
@@ -158,17 +200,21 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     if not text:
         return []
     found: dict[Span, int] = {}
-    seen, work = set(), deque([Layer(text, [(0, 0, None)], 0)])
+    # Layers are unwrapped one at a time, so only those that lead to the present one are held.
+    seen, work = {}, [iter([Layer(text, [(0, 0, None)], 0)])]
     while work:
-        layer = work.popleft()
+        if not (layer := next(work[-1], None)):
+            work.pop()
+            continue
         # The same text can stand at several places, so a layer is known by its place too.
         key = (sha256(layer.text.encode("utf-8", "surrogatepass")).digest(), layer.origin(0, 1)) if layer.depth else b""
-        if key in seen:
+        if seen.get(key, layer.depth + 1) <= layer.depth:
             continue
-        seen.add(key)
+        seen[key] = layer.depth
         for kind, start, end in scan_layer(layer.text):
-            found.setdefault((kind, *layer.origin(start, end)), layer.depth)
-        work += layer.unwrap()
+            span = (kind, *layer.origin(start, end))
+            found[span] = min(found.get(span, layer.depth), layer.depth)
+        work.append(layer.unwrap())
     return sorted(((k, a, b, depth) for (k, a, b), depth in found.items()),
                   key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 

@@ -76,6 +76,28 @@ def test_secrets_through_layers(spark):
     assert spans[7] == [("assign", 0, len(texts[7]), 1)]
 
 
+def test_secrets_in_wrapped_base64():
+    # The passwords are made up for the test.
+    random = np.random.default_rng(4)
+    filler = " ".join(f"w{x}" for x in random.integers(0, 10**9, 60))
+    plain = base64.b64encode(f"{'x' * 40} password = hunter22 {filler}".encode()).decode()
+    packed = base64.b64encode(gzip.compress(f"{filler} password = hunter22".encode())).decode()
+    for encoded in (plain, packed):
+        for width, line_break in ((64, "\n"), (76, "\r\n"), (76, "\n  ")):
+            block = line_break.join(encoded[i:i + width] for i in range(0, len(encoded), width))
+            for text in (block, f"see: {block}\nGoodbye then"):
+                start = text.index(block)
+                assert secret_scan.find_secrets(text) == [("assign", start, start + len(block), 1)]
+
+
+def test_secrets_in_large_layers(monkeypatch):
+    monkeypatch.setattr(secret_scan, "PIECE", 1 << 12)
+    words = " ".join(f"é{i}" for i in range(5000))
+    for text in (f"password = hunter22 {words}", f"{words} password = hunter22", f"{words} password = hunter22 {words}"):
+        packed = base64.b64encode(gzip.compress(text.encode())).decode()
+        assert ("assign", 0, len(packed), 1) in secret_scan.find_secrets(packed)
+
+
 def test_licenses(spark):
     notice = licenses.NOTICES[0][0]
     changed = notice.replace("free of charge", "entirely free of charge")
