@@ -4,6 +4,7 @@ The tree is fitted on a bounded sample of the vectors; every vector is then file
 query visits leaves best bin first: a priority queue holds the branches seen so far, and the one with
 the nearest centre is opened next. How many leaves to visit is calibrated: some vectors are searched
 exhaustively, and visits are widened until the tree finds the wanted share of their true neighbours.
+A query whose leaves hold too few vectors for a full result visits more.
 
 Leaves and queries meet in blocks of bounded size, so a crowded leaf is spread over many tasks. Of
 equal vectors only as many are kept as a result can name.
@@ -86,6 +87,16 @@ class Tree:
             for child, near in zip(below, self.centre[below] @ vector if below else (), strict=True):
                 heapq.heappush(queue, (-float(near), child))
 
+    def visited(self, vector: np.ndarray, leaves: int, sizes: dict[int, int], least: int) -> list[int]:
+        """The first leaves for a vector: so many, and more until they hold `least` vectors."""
+        found, held = [], 0
+        for leaf in self.best_bins(vector):
+            if len(found) >= leaves and held >= least:
+                break
+            found.append(leaf)
+            held += sizes.get(leaf, 0)
+        return found
+
 
 def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -149,10 +160,11 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, recall: float = REC
 
     filed = kept.select("vec_id", "vector", leaf("vector").alias("leaf")).checkpoint()
     visits = _calibrate(filed, tree, _sampled(kept.where("n = 1"), CALIBRATED, total, "recall"), k, recall)
+    leaf_sizes = {r["leaf"]: r["count"] for r in filed.groupBy("leaf").count().collect()}  # one row per leaf
 
     @F.pandas_udf("array<long>")
     def bins(column: pd.Series) -> pd.Series:
-        return pd.Series([[x for x, _ in zip(tree.value.best_bins(v), range(visits))] for v in unit(matrix(column))]
+        return pd.Series([tree.value.visited(v, visits, leaf_sizes, k + 1) for v in unit(matrix(column))]
                          if len(column) else [], dtype=object)
 
     # Equal queries are searched once.

@@ -53,3 +53,11 @@ def test_neighbours(spark):
         hits += len({*mine} & {*true.tolist()})
     assert hits >= 0.9 * 40
     assert neighbours.search(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_neighbours_from_small_leaves(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF", 3)  # so that one leaf never holds a full result
+    vectors = np.random.default_rng(2).normal(size=(60, 8))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.search(df, F.lit(True), recall=0.0).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in found} == dict.fromkeys(range(len(vectors)), 5)
