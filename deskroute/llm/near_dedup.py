@@ -9,14 +9,17 @@ Documents with a common sketch are first compared with one of them, the likely o
 family of copies costs one comparison each. Behind a sketch that still joins several groups, all pairs
 between groups are compared if few documents have it. The documents behind the others, such as those
 with a very common passage, get more and longer sketches, which fewer unlike documents share, and go
-through the same steps until no sketch is left. Each pair is aligned exactly within the band that the
-similarity allows. Links between similar documents are joined to groups.
+through the same steps until no sketch is left. A short document has too few shingles for longer
+sketches. Short documents are instead joined on their rarest shingles, of which similar ones always share
+one. Each pair is aligned exactly within the band that the similarity allows. Links between similar
+documents are joined to groups.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from functools import cache
+from math import ceil, floor
 
 import numpy as np
 import pandas as pd
@@ -32,11 +35,18 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # At a similarity of 0.8 about half of all sketches agree; that none of 20 does has odds of one in a million.
 # Sketches that replace too common ones take LEAST more shingles and are twice as many, so a miss stays as unlikely as
-# one in 100,000.
+# one in 100,000. That holds for texts of AMPLE times the square of a sketch's shingles or more.
 SKETCHES, LEAST = 20, 3
+AMPLE = 2.5
 # Documents behind one sketch that are compared in pairs.
 FEW = 50
 KEPT_WORDS = 500_000
+# Shingles are counted by this many bits of their hash, to put the rare ones first.
+COUNT_BITS = 18
+# The least lengths of classes of texts, each about a twentieth longer than the one before.
+LENGTHS = [1]
+while LENGTHS[-1] < 1 << 31:
+    LENGTHS.append(max(LENGTHS[-1] + 1, LENGTHS[-1] * 21 // 20))
 
 
 class WordHashes(dict):
@@ -163,6 +173,81 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> Data
                   .select("a", "b"), "links")
 
 
+def rare_shingle_keys(shingles: np.ndarray, counts: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which two similar texts share one, and the side of each: 0 meets 0, and 1 meets 2.
+
+    Two texts that must have c shingles in common share one of the first n - c + 1 of each, in any order
+    that is the same for both. As c depends on both lengths, there are keys for every class of lengths
+    that a similar text can have. With rare shingles first, a common passage is a key only of texts that
+    it makes up enough of.
+    """
+    n = len(shingles)
+    ordered = shingles[np.lexsort((shingles, counts[shingles >> np.uint64(64 - COUNT_BITS)]))]
+    shortest, longest = ceil(similarity * n - 1e-9), floor(n / similarity + 1e-9)
+    own, keys, sides = bisect_right(LENGTHS, n), [], []
+    for other in range(bisect_right(LENGTHS, shortest), bisect_right(LENGTHS, longest) + 1):
+        common = ceil(similarity / (1 + similarity) * (n + max(shortest, LENGTHS[other - 1])) - 1e-9)
+        mixed = (ordered[:n - common + 1] ^ np.uint64(min(own, other) << 16 | max(own, other))) * odd_numbers(1)[0]
+        keys.append(mixed ^ (mixed >> np.uint64(32)))
+        sides.append(np.full(len(mixed), 0 if own == other else 1 if own < other else 2))
+    return np.concatenate(keys).view(np.int64), np.concatenate(sides)
+
+
+def linked_by_rare_shingles(texts: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """The groups, joined by all links between the texts, which are rows of node and text."""
+    def counted(frames):
+        total = np.zeros(1 << COUNT_BITS, np.int64)
+        for frame in frames:
+            for text in frame["text"]:
+                np.add.at(total, labelled_shingles(text) >> np.uint64(64 - COUNT_BITS), 1)
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"slot": used, "n": total[used]})
+
+    slots = texts.select("text").mapInPandas(counted, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts[slots["slot"]] = slots["n"]
+    shared_counts = texts.sparkSession.sparkContext.broadcast(counts)
+
+    @F.pandas_udf("length int, keys array<long>, sides array<int>")
+    def keyed(column: pd.Series) -> pd.DataFrame:
+        rows = [(len(s), *rare_shingle_keys(s, shared_counts.value, similarity)) for s in map(labelled_shingles, column)]
+        return pd.DataFrame(rows, columns=["length", "keys", "sides"])
+
+    def open_keys(members: DataFrame) -> DataFrame:
+        """The members of keys that several groups have, with their groups."""
+        placed = (members.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component"))
+        several = (placed.groupBy("key").agg(F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high"))
+                   .where("low != high").select("key", "size"))
+        return stored(placed.join(several, "key"), "members")
+
+    def near_pairs(met: DataFrame) -> DataFrame:
+        near = F.least("length", "other_length") >= similarity * F.greatest("length", "other_length")
+        return (met.where(near)
+                .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")))
+
+    def as_other(rows: DataFrame) -> DataFrame:
+        return rows.select("key", *[F.col(c).alias(f"other_{c}") for c in ("side", "node", "length", "group")])
+
+    found = texts.select("node", keyed("text").alias("k"))
+    members = stored(found.select("node", "k.length", F.inline(F.arrays_zip(F.col("k.keys").alias("key"), F.col("k.sides").alias("side")))), "keys")
+    rest = open_keys(members)
+    # Many texts behind one key are mostly one family, which a comparison with one of them joins.
+    many = rest.where(F.col("size") > FEW)
+    if not many.isEmpty():
+        member = F.struct(F.xxhash64("node", "key").alias("order"), "side", "node", "length", "group")
+        leaders = many.where("side < 2").groupBy("key").agg(F.min(member).alias("m")).select("key", "m.side", "m.node", "m.length", "m.group")
+        met = many.join(as_other(leaders), "key").where("group != other_group and side = if(other_side = 0, 0, 2)")
+        groups = components(similar_pairs(near_pairs(met), texts, similarity).union(groups))
+        rest = open_keys(members)
+    # Groups meet before their members do, so that no pair within a group is formed.
+    sets = rest.select("key", "side", "group").distinct()
+    meeting = (sets.join(sets.select("key", F.col("side").alias("other_side"), F.col("group").alias("other_group")), "key")
+               .where("side = 0 and other_side = 0 and group < other_group or side = 1 and other_side = 2 and group != other_group"))
+    met = rest.join(meeting, ["key", "side", "group"]).join(as_other(rest), ["key", "other_side", "other_group"])
+    links = similar_pairs(near_pairs(met), texts, similarity)
+    return groups if links.isEmpty() else components(links.union(groups))
+
+
 def similar_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Groups of different texts that are linked by similarity: node (`xxhash64(text)`) and component."""
     def in_groups(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
@@ -202,10 +287,18 @@ def similar_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         found = similar_pairs(across(few, few), kept, similarity)
         if not found.isEmpty():
             groups = components(found.union(groups))
-        common = rest.where(F.col("size") > FEW).select("node").distinct()
+        common = rest.where(F.col("size") > FEW).select("node", "length").distinct()
         if common.isEmpty():
             return groups
-        texts, count, least = kept.join(common, "node", "left_semi"), 2 * count, least + LEAST
+        count, least = 2 * count, least + LEAST
+        # Texts a little longer than the short ones can be similar to them, so they go both ways.
+        ample = AMPLE * least ** 2
+        short = stored(kept.join(common.where(F.col("length") < ample / similarity), "node", "left_semi"), "short")
+        if not short.isEmpty():
+            groups = linked_by_rare_shingles(short, groups, similarity)
+        texts = kept.join(common.where(F.col("length") >= ample), "node", "left_semi")
+        if texts.isEmpty():
+            return groups
 
 
 def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -175,3 +175,24 @@ def test_near_duplicates_link_by_link(spark, monkeypatch):
     assert near_dedup.alignment_similarity(shingles[0], shingles[1]) >= 0.8 > near_dedup.alignment_similarity(shingles[0], shingles[5])
     groups = {i: r.group_id for i, r in by_id(near_dedup.duplicate_groups(documents(spark, *chain, *apart))).items()}
     assert groups == {i: 0 if i < len(chain) else i for i in range(len(chain) + len(apart))}
+
+
+def test_similar_short_texts_share_a_rare_key():
+    random = np.random.default_rng(6)
+    counts = random.integers(0, 5, 1 << near_dedup.COUNT_BITS)
+    for _ in range(300):
+        n = int(random.integers(5, 120))
+        words = [f"w{x}" for x in random.integers(0, 10**9, n + 4)]
+        cut = words[int(random.integers(0, n // 8 + 1)):] + [f"v{x}" for x in range(int(random.integers(0, n // 8 + 1)))]
+        one, other = (near_dedup.labelled_shingles(" ".join(t)) for t in (words, cut))
+        if near_dedup.alignment_similarity(one, other) >= 0.8:
+            a, b = (dict(zip(*map(np.ndarray.tolist, near_dedup.rare_shingle_keys(s, counts, 0.8)))) for s in (one, other))
+            assert any((a[k], b[k]) in ((0, 0), (1, 2), (2, 1)) for k in a.keys() & b.keys())
+
+
+def test_near_duplicates_among_short_texts_of_one_template(spark):
+    template = " ".join(f"t{i}" for i in range(20))
+    texts = [f"{template} " + " ".join(f"own{n}x{i}" for i in range(5)) for n in range(20_000)]
+    pairs = [f"{template} p{n} q{n}" for n in range(2)]
+    groups = near_dedup.duplicate_groups(documents(spark, *pairs, *texts)).where("group_id != doc_id").collect()
+    assert [(r.doc_id, r.group_id) for r in groups] == [(1, 0)]
