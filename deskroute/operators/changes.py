@@ -78,12 +78,12 @@ def _keyed_changes(changes: DataFrame) -> DataFrame:
             .where(F.col("_kind").isNotNull()))
 
 
-def audit_from_changes(changes: DataFrame) -> DataFrame:
-    """The keyed audit log: INSERT, UPDATE or DELETE per change as the ticket's state dictates.
+def keyed_log(changes: DataFrame) -> DataFrame:
+    """The keyed audit log without log ids: INSERT, UPDATE or DELETE per change as the ticket's state dictates.
 
     A ticket's state before a change is set by its previous upsert or delete: live with that
     upsert's status, or not live. That previous change is found by a bucketed running maximum of
-    change_id and joined back on change_id. Log ids number the logged rows in change_id order.
+    change_id and joined back on change_id.
     """
     keyed = _keyed_changes(changes)
     prev = prefix_aggregate(keyed, "change_id", "_prev", order=["change_id"], buckets=_buckets(),
@@ -97,10 +97,14 @@ def audit_from_changes(changes: DataFrame) -> DataFrame:
               .when(live, F.lit("DELETE")))
     old = F.when(live, F.col("_prev_status"))
     new = F.when(F.col("_kind") == "U", F.col("status"))
-    logged = s.select("change_id", "ticket", action.alias("action_type"),
-                      F.col("changed_at").alias("action_time"), old.alias("old_status"),
-                      new.alias("new_status")).where(F.col("action_type").isNotNull())
-    numbered = dense_ids(logged, "log_id", order=["change_id"], buckets=_buckets())
+    return s.select("change_id", "ticket", action.alias("action_type"),
+                    F.col("changed_at").alias("action_time"), old.alias("old_status"),
+                    new.alias("new_status")).where(F.col("action_type").isNotNull())
+
+
+def audit_from_changes(changes: DataFrame) -> DataFrame:
+    """`keyed_log` with log ids that number its rows in change_id order."""
+    numbered = dense_ids(keyed_log(changes), "log_id", order=["change_id"], buckets=_buckets())
     return numbered.select("log_id", *LOG_COLUMNS)
 
 

@@ -22,10 +22,10 @@ from deskroute.operators import routing as R
 from deskroute.operators import validate as V
 from deskroute.operators.sequence import dense_ids, numeric_buckets
 from deskroute.operators.normalize import map_pools, map_topics, unflagged_requests
-from deskroute.sources.delimited import read_delimited
+from deskroute.sources.delimited import read_records
 from deskroute.sources.schemas import ASSIGNMENTS, AUDIT_LOG, TABLES
 from deskroute.sources.store import TableStore
-from deskroute.sources.tables import check_schema, fresh_dir, read_table, scratch_root
+from deskroute.sources.tables import check_schema, fresh_dir, read_table, scratch_root, written
 
 AUDIT_COLUMNS = [f.name for f in AUDIT_LOG.fields]
 
@@ -263,10 +263,12 @@ def merge_ticket_status(store: TableStore, changes: DataFrame) -> DataFrame:
 def import_text(store: TableStore, path: str, name: str) -> DataFrame:
     """Import the delimited-text export of a declared table, such as `helpdesk_tickets`.
 
-    Publishes the rows as `name` and the lines that do not parse as `<name>_unparsed`; returns the rows.
+    Publishes the rows as `name` and the records that do not fit, with the reason, as `<name>_unparsed`;
+    returns the rows.
     """
-    rows, bad = read_delimited(store.spark, path, TABLES[name])
-    store.commit(replace={name: rows, f"{name}_unparsed": bad})
+    records = written(read_records(store.spark, path, TABLES[name]), "records")
+    store.commit(replace={name: records.where("reason is null").select(*TABLES[name].names),
+                          f"{name}_unparsed": records.where("reason is not null").select("line", "reason", "column_name")})
     return store.read(name)
 
 

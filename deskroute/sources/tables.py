@@ -91,3 +91,30 @@ def scratch_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the scratch root, for one run's outputs."""
     return os.path.join(scratch_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """The rows, written once under the scratch root and read back, for results that several steps use."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_together(out: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write several tables by one job to the folder `out`, in place of what is there, and return them as stored.
+
+    They form one dataset partitioned by table name, so a run that fails publishes none of them. Columns of
+    the same name must have the same type. `out` must not be a folder that the tables are read from.
+    """
+    rows = None
+    for name, df in tables.items():
+        named = df.withColumn("table", F.lit(name))
+        rows = named if rows is None else rows.unionByName(named, allowMissingColumns=True)
+    rows.write.mode("overwrite").partitionBy("table").parquet(out)
+    return {name: read_together(df.sparkSession, out, name, df.schema) for name, df in tables.items()}
+
+
+def read_together(spark: SparkSession, out: str, name: str, schema: T.StructType) -> DataFrame:
+    """One of the tables that `write_together` wrote to `out`."""
+    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField("table", T.StringType())])).parquet(out)
+    return stored.where(F.col("table") == name).drop("table")
