@@ -386,7 +386,7 @@ def stream_audit(spark: SparkSession, root: str) -> DataFrame:
     base = fresh_dir(spark, "stream-audit")
     feed = stream_table(spark, root, "assignment_changes", CHANGES)
     SC.stream_audit(feed, f"{base}/audit", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/audit")
+    return spark.read.parquet(f"{base}/audit").drop("batch")
 
 
 def stream_apply_changes(spark: SparkSession, root: str) -> DataFrame:

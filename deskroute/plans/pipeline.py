@@ -321,72 +321,29 @@ def backfill_primary(spark: SparkSession, view: DataFrame, developers: DataFrame
                      batches_per_job: int = 256, stop_after_jobs: int | None = None) -> DataFrame:
     """Write the primary-pass matches batch by batch under `out`, resumably.
 
-    Batch b holds tickets b*1000+1 .. (b+1)*1000. Each job writes a run of batches as their own
-    partitions (`batch=b`) with dynamic partition overwrite, so a batch written again replaces
-    its rows, then marks those batches complete. A restart skips complete batches and redoes the
-    rest. `stop_after_jobs` stops early, as an interrupted run would. Returns all written rows.
+    Batch b holds tickets b*1000+1 .. (b+1)*1000. Each job writes a run of batches to a folder of its own,
+    in place of what an interrupted job left there, so a run without matches leaves none. A restart with
+    the same `batches_per_job` skips the folders that Spark has marked as finished. `stop_after_jobs`
+    stops early, as an interrupted run would. Returns all written rows.
     """
-    bounds = view.agg(F.max(batch_number("ticket", BATCH_SIZE)).alias("hi")).first()
-    done = _complete_batches(spark, out)
-    jobs = 0
-    hi = -1 if bounds.hi is None else bounds.hi
-    for lo in range(0, hi + 1, batches_per_job):
-        todo = [b for b in range(lo, min(lo + batches_per_job, hi + 1)) if b not in done]
-        if not todo:
-            continue
-        if stop_after_jobs is not None and jobs >= stop_after_jobs:
-            break
-        first, last = todo[0], todo[-1]
-        chunk = view.where((F.col("ticket") >= first * BATCH_SIZE + 1)
-                           & (F.col("ticket") <= (last + 1) * BATCH_SIZE))
-        rows = (R.match_primary(chunk, developers)
-                .withColumn("batch", batch_number("ticket", BATCH_SIZE))
-                .where(F.col("batch").isin(todo)))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(out))
-        _mark_complete(spark, out, todo)
-        jobs += 1
-    cols = ["batch", *R.PAIR_COLUMNS]
-    if not _exists(spark, out):
-        empty = R.match_primary(view.limit(0), developers)
-        return empty.withColumn("batch", batch_number("ticket", BATCH_SIZE)).select(*cols)
-    stored = spark.read.parquet(out)
-    return stored.withColumn("batch", F.col("batch").cast("bigint")).select(*cols)
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+    hi = view.agg(F.max(batch_number("ticket", BATCH_SIZE))).first()[0]
+    folders = {lo: f"{out}/{batches_per_job}-from-{lo}" for lo in range(0, (-1 if hi is None else hi) + 1, batches_per_job)}
+    open_runs = [lo for lo, folder in folders.items() if not _exists(spark, f"{folder}/_SUCCESS")]
+    for lo in open_runs[:stop_after_jobs]:
+        chunk = view.where(F.col("ticket").between(lo * BATCH_SIZE + 1, (lo + batches_per_job) * BATCH_SIZE))
+        rows = R.match_primary(chunk, developers).withColumn("batch", batch_number("ticket", BATCH_SIZE))
+        rows.select("batch", *R.PAIR_COLUMNS).write.mode("overwrite").parquet(folders[lo])
+    left = [] if stop_after_jobs is None else open_runs[stop_after_jobs:]
+    done = [folder for lo, folder in folders.items() if lo not in left]
+    if not done:
+        empty = R.match_primary(view.limit(0), developers).withColumn("batch", batch_number("ticket", BATCH_SIZE))
+        return empty.select("batch", *R.PAIR_COLUMNS)
+    return spark.read.parquet(*done)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
-def _complete_batches(spark: SparkSession, out: str) -> set[int]:
-    """Batches recorded complete: each marker file lists the batches one job finished."""
-    fs, p = _fs(spark, f"{out}/_complete")
-    if not fs.exists(p):
-        return set()
-    done: set[int] = set()
-    for status in fs.listStatus(p):
-        for part in status.getPath().getName().split("_"):
-            lo, _, hi = part.partition("-")
-            done.update(range(int(lo), int(hi or lo) + 1))
-    return done
-
-
-def _mark_complete(spark: SparkSession, out: str, batches: list[int]) -> None:
-    """One empty marker per job, named by the runs of batches it finished (e.g. 0-255)."""
-    runs, start = [], batches[0]
-    for a, b in zip(batches, batches[1:] + [None]):
-        if b != a + 1:
-            runs.append(f"{start}-{a}")
-            start = b
-    fs, p = _fs(spark, f"{out}/_complete/{'_'.join(runs)}")
-    fs.create(p, True).close()
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def upgrade_log_schema(store: TableStore) -> DataFrame:

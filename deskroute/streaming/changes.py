@@ -1,83 +1,56 @@
 """Continuous versions of the change-feed jobs.
 
-`stream_audit` keeps each ticket's state (live, status, last change) in Spark's state store and
-turns every arriving change into its keyed audit row; the sink is a file sink, exactly once
-across restarts. `stream_apply_changes` merges each micro-batch into the stored assignment
-table with the batch operators and publishes table and log in one commit per batch.
+Both work batch by batch with the batch operators, so a ticket that holds a large share of the feed is
+spread over tasks as it is there. `stream_audit` keeps each ticket's last state as a table and writes
+every batch's audit rows as a partition of their own, which a replayed batch replaces.
+`stream_apply_changes` merges each micro-batch into the stored assignment table and publishes table and
+log in one commit per batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from deskroute.operators import changes as C
+from deskroute.operators.common import join_hot
 from deskroute.sources.store import TableStore
 from deskroute.streaming.sources import committed_batch, run_available
 
-# The state function is shipped to the Python workers by value, so executors need no copy of
-# this package to run it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-LOG_SCHEMA = ("change_id bigint, ticket bigint, action_type string, action_time timestamp, "
-              "old_status string, new_status string")
-STATE_SCHEMA = "live boolean, status string, last_change_id bigint"
-
 
-def _keyed_audit_group(key: tuple, batches: Iterator[pd.DataFrame],
-                       state: GroupState) -> Iterator[pd.DataFrame]:
-    """One ticket's changes of a micro-batch, applied after its stored state.
+def audit_batch(batch: DataFrame, state: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """(audit rows, new state) of a batch of changes, after the `state` that earlier ones left.
 
-    Changes not above the last applied change_id are redeliveries and are skipped. The audit
-    rows follow from each change and the one before it (vectorized shifts), the stored state
-    standing before the first.
+    The state is that of `latest_ticket_status`. Each ticket's last change stands before its new ones as if it
+    came again. Changes not above it are redeliveries and are skipped.
     """
-    live, status, last = state.get if state.exists else (False, None, None)
-    df = pd.concat(list(batches), ignore_index=True)
-    if last is not None:
-        df = df[df["change_id"] > last]
-    df = df.drop_duplicates("change_id").sort_values("change_id", kind="stable")
-    if df.empty:
-        return
-    kinds = df["_kind"].to_numpy(dtype=object)
-    statuses = df["status"].to_numpy(dtype=object)
-    prev_kind = np.concatenate([np.array(["U" if live else "D"], dtype=object), kinds[:-1]])
-    prev_status = np.concatenate([np.array([status], dtype=object), statuses[:-1]])
-    was_live, upsert = prev_kind == "U", kinds == "U"
-    none = np.full(len(kinds), None, dtype=object)
-    actions = np.where(upsert, np.where(was_live, "UPDATE", "INSERT"),
-                       np.where(was_live, "DELETE", none))
-    olds = np.where(was_live, prev_status, none)
-    news = np.where(upsert, statuses, none)
-    end_live = kinds[-1] == "U"
-    state.update((end_live, statuses[-1] if end_live else None, int(df["change_id"].iloc[-1])))
-    out = pd.DataFrame({"change_id": df["change_id"].to_numpy(), "ticket": key[0],
-                        "action_type": actions, "action_time": df["changed_at"].to_numpy(),
-                        "old_status": olds, "new_status": news})
-    yield out[out["action_type"].notna()]
-
-
-def stream_audit(changes: DataFrame, sink: str, checkpoint: str) -> None:
-    """Append the keyed audit rows of a change stream to the Parquet table at `sink`."""
-    keyed = changes.select(
-        "change_id", "ticket", "status", "changed_at",
-        F.when(C.op_kind("op").isin(C.INSERT, C.UPDATE), F.lit("U"))
-        .when(C.op_kind("op") == C.DELETE, F.lit("D")).alias("_kind")).where(
-        F.col("_kind").isNotNull())
-    rows = keyed.groupBy("ticket").applyInPandasWithState(
-        _keyed_audit_group, LOG_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    q = (rows.writeStream.format("parquet").option("path", sink)
-         .option("checkpointLocation", checkpoint).outputMode("append")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    latest = C.latest_ticket_status
+    if state is None:
+        return C.keyed_log(batch), latest(batch)
+    last = state.select("ticket", F.col("last_change_id").alias("_last"))
+    fresh = (join_hot(batch, last, "ticket", "change_id", "left")
+             .where(F.col("_last").isNull() | (F.col("change_id") > F.col("_last"))).select(batch.columns))
+    known = state.join(fresh.select("ticket").distinct(), "ticket", "left_semi").select(
+        F.col("last_change_id").alias("change_id"), "ticket", F.when(F.col("is_live"), C.UPDATE).otherwise(C.DELETE).alias("op"),
+        "status", F.col("last_changed_at").alias("changed_at"))
+    log = C.keyed_log(fresh.unionByName(known, allowMissingColumns=True))
+    return log.join(known.select("change_id"), "change_id", "left_anti"), C.merge_latest(state, latest(fresh))
+
+
+def stream_audit(changes: DataFrame, sink: str, checkpoint: str, name: str = "audit") -> None:
+    """Write the keyed audit rows of a change stream to the Parquet table at `sink`, partitioned by batch.
+
+    The state stands beside the table, at `<sink>_state`, in two places that batches write in turn: a batch
+    reads what the one before it wrote, also when it is replayed.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        places = [f"{sink}_state/{i}" for i in range(2)]
+        state = batch.sparkSession.read.parquet(places[(batch_id - 1) % 2]) if batch_id else None
+        log, after = audit_batch(batch, state)
+        log.select(*C.LOG_COLUMNS).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        after.write.mode("overwrite").parquet(places[batch_id % 2])
+
+    run_available(changes, handle, checkpoint, name)
 
 
 def stream_apply_changes(store: TableStore, changes: DataFrame, checkpoint: str,

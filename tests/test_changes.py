@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 
 from deskroute.operators import changes as C
+from deskroute.operators import common
 from deskroute.sources.schemas import ASSIGNMENTS, CHANGES
 from deskroute.sources.store import TableStore
 
@@ -90,7 +91,11 @@ def test_small_buckets_give_the_same_log(spark, monkeypatch):
     fdf = spark.createDataFrame(feed, CHANGES)
     tdf = spark.createDataFrame(table, ASSIGNMENTS)
     monkeypatch.setattr(C, "CHANGE_BUCKET", 8)
-    _, want_log = simulate(table, feed)
+    # Tickets with many changes are spread over tasks, with the same result.
+    monkeypatch.setattr(common, "HOT_ROWS", 5)
+    monkeypatch.setattr(common, "SALTS", 3)
+    want_rows, want_log = simulate(table, feed)
+    assert Counter(tuple(r) for r in C.merge_changes(tdf, fdf).collect()) == want_rows
     assert Counter(tuple(r) for r in C.change_log(tdf, fdf).collect()) == want_log
 
 

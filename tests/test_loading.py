@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -73,4 +75,10 @@ def test_backfill_resumes_without_repeats(spark, small_dir):
     want = Counter(tuple(r) for r in primary.withColumn(
         "batch", F.floor((F.col("ticket") - 1) / 1000)).select("batch", *full.columns[1:]).collect())
     assert Counter(tuple(r) for r in full.collect()) == want
-    assert again.count() == full.count()
+    n_all, n_first = full.count(), partial.count()
+    assert again.count() == n_all
+    # A run that an interrupted job left unfinished is written anew, also where nothing matches any more.
+    first = min(glob.glob(f"{out}/*"))
+    os.remove(f"{first}/_SUCCESS")
+    gone = P.backfill_primary(spark, plan.view_core, plan.pooled.limit(0), out, batches_per_job=2)
+    assert gone.count() == n_all - n_first

@@ -32,7 +32,7 @@ def test_stream_audit_survives_a_restart(spark, tmp_path):
     SC.stream_audit(stream_files(spark, src, CHANGES), sink, ck)
     _write_parts(spark, feed[250:], CHANGES, src, 2)
     SC.stream_audit(stream_files(spark, src, CHANGES), sink, ck)
-    got = Counter(tuple(r) for r in spark.read.parquet(sink).collect())
+    got = Counter(tuple(r) for r in spark.read.parquet(sink).drop("batch").collect())
     fdf = spark.createDataFrame(feed, CHANGES)
     want = Counter(tuple(r)[1:] for r in C.audit_from_changes(fdf).collect())
     assert got == want
