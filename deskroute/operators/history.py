@@ -7,7 +7,7 @@ by running counts over ranges of durations, never by sorting a whole group in on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskroute.functions.vocab import QUEUES
@@ -61,16 +61,19 @@ def exact_quantiles(rows: DataFrame, value: str, by: list[str], shares: dict[str
         for name, (above, below) in shares.items()])
 
 
+def with_queue(history: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Stints with `queue`, that of their ticket, compared ignoring case but not spaces; null if there is none."""
+    queue = F.element_at(F.create_map(*[F.lit(x) for q in QUEUES for x in (q.lower(), q)]), F.lower("FiledAgainst"))
+    queues = tickets.select("ticket", queue.alias("queue")).where("queue is not null").distinct()
+    return join_hot(history, queues, "ticket", "step", "left")
+
+
 def status_dwell_times(history: DataFrame, tickets: DataFrame) -> DataFrame:
     """Per queue and status, how many stints have ended and how long they lasted.
 
-    A stint's queue is that of its ticket, compared ignoring case but not spaces, and null if there is
-    none. Columns: queue, status, n_stints, n_tickets, median_us, p90_us, max_us.
+    Columns: queue, status, n_stints, n_tickets, median_us, p90_us, max_us.
     """
-    queue = F.element_at(F.create_map(*[F.lit(x) for q in QUEUES for x in (q.lower(), q)]), F.lower("FiledAgainst"))
-    queues = tickets.select("ticket", queue.alias("queue")).where("queue is not null").distinct()
-    ended = join_hot(history.where("duration_us is not null"), queues, "ticket", "step", "left").select(
-        "queue", "status", "ticket", "duration_us")
+    ended = with_queue(history.where("duration_us is not null"), tickets).select("queue", "status", "ticket", "duration_us")
     by = ["queue", "status"]
     per_ticket = ended.groupBy(*by, "ticket").agg(F.count(F.lit(1)).alias("n"), F.max("duration_us").alias("longest"))
     sizes = per_ticket.groupBy(*by).agg(F.sum("n").alias("n_stints"), F.count(F.lit(1)).alias("n_tickets"),
@@ -81,6 +84,28 @@ def status_dwell_times(history: DataFrame, tickets: DataFrame) -> DataFrame:
         *by, "n_stints", "n_tickets", "median_us", "p90_us", "max_us")
 
 
+def daily_status_flow(history: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Per UTC day, queue and status, the stints that began, ended and stood open at the day's end.
+
+    Days run from the first start to the last start or end; days without changes still show what is open.
+    Stints are first counted per day, so what is summed up over the days is small.
+    """
+    by = ["queue", "status"]
+    stints = with_queue(history, tickets)
+    moves = [stints.select(*by, F.to_date(F.to_utc_timestamp(when, F.current_timezone())).alias("day"), F.lit(began).alias("began"), F.lit(1 - began).alias("over"))
+             for when, began in (("started_at", 1), ("ended_at", 0))]
+    counts = moves[0].unionByName(moves[1]).where("day is not null").groupBy(*by, "day").agg(
+        F.sum("began").alias("n_entered"), F.sum("over").alias("n_left"))
+    last = F.broadcast(counts.agg(F.max("day").alias("last")))
+    days = counts.groupBy(*by).agg(F.min("day").alias("first")).crossJoin(last).select(
+        *by, F.explode(F.sequence("first", "last")).alias("day"))
+    every = counts.unionByName(days, allowMissingColumns=True).groupBy(*by, "day").agg(
+        *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("n_entered", "n_left")])
+    so_far = Window.partitionBy(*by).orderBy("day")
+    return every.select("day", *by, "n_entered", "n_left", F.sum(F.col("n_entered") - F.col("n_left")).over(so_far).alias(
+        "n_open")).where("n_entered > 0 or n_left > 0 or n_open > 0")
+
+
 def reconcile_log(assignments: DataFrame, log: DataFrame) -> DataFrame:
     """Tickets whose rows in the assignment table contradict their last row in the stored log.
 

@@ -135,6 +135,47 @@ def refresh_fields(assignments: DataFrame, tickets: DataFrame, developers: DataF
     return table, changed, orphans
 
 
+def is_open() -> Column:
+    """Whether an assignment still is work to do: every status but Resolved, also none."""
+    return F.coalesce(fold_case("status") != "resolved", F.lit(True))
+
+
+def rebalance(assignments: DataFrame, pooled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(table, moved): the assignment table with as few open rows moved as make the loads of each pool even.
+
+    A developer's load is their open rows; targets differ by at most 1 in a pool, the higher ones going to the
+    most loaded. Developers above their target give up the rows of their highest tickets, which fill the others
+    up in the order of their ids. `moved` has ticket, pool, from_dev_id, to_dev_id and status. Each given-up row
+    and each free place of a pool has a number, and equal numbers meet.
+    """
+    rows = assignments.withColumn("_row", F.monotonically_increasing_id())
+    known = pooled.select("dev_id", F.col("mapped_filed_against").alias("_pool"))
+    loads = known.join(assignments.where(is_open()).groupBy("dev_id").agg(F.count(F.lit(1)).alias("_load")), "dev_id", "left").fillna(0, ["_load"])
+    pool = Window.partitionBy("_pool")
+    total, size = F.sum("_load").over(pool), F.count(F.lit(1)).over(pool)
+    place = F.row_number().over(pool.orderBy(F.desc("_load"), "dev_id"))
+    targets = loads.select("*", (F.floor(total / size) + (place <= total % size).cast("long")).alias("_target"))
+
+    held = running_count(rows.where(is_open()).join(known, "dev_id"), "_nth", order=["ticket"], partition=["dev_id"],
+                         buckets=[numeric_buckets("ticket", TICKET_BUCKET)])
+    surplus = held.join(targets.select("dev_id", "_target"), "dev_id").where(F.col("_nth") > F.col("_target"))
+    given = running_count(surplus.select("_row", "ticket", "dev_id", "_pool"), "_k", order=["ticket", "dev_id"],
+                          partition=["_pool"], buckets=[numeric_buckets("ticket", TICKET_BUCKET)])
+    free = F.greatest(F.col("_target") - F.col("_load"), F.lit(0))
+    upto = F.sum("_free").over(pool.orderBy("dev_id"))
+    places = (targets.withColumn("_free", free).withColumn("_upto", upto).where("_free > 0")
+              .select("_pool", F.col("dev_id").alias("_to"), F.explode(F.expr("sequence(_upto - _free + 1, _upto)")).alias("_k")))
+    news = ["dev_id", *DEVELOPER_FIELDS]
+    receivers = pooled.select(F.col("dev_id").alias("_to"), F.struct(*news).alias("_new"))
+    moves = given.join(places, ["_pool", "_k"]).join(receivers, "_to").select("_row", "_pool", "_new")
+    marked = rows.join(moves, "_row", "left")
+    hit = F.col("_new").isNotNull()
+    table = marked.select(*[F.when(hit, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in news else F.col(c)
+                            for c in assignments.columns])
+    return table, marked.where(hit).select("ticket", F.col("_pool").alias("pool"), F.col("dev_id").alias("from_dev_id"),
+                                           F.col("_new.dev_id").alias("to_dev_id"), "status")
+
+
 def pool_backlog(assignments: DataFrame, pooled: DataFrame) -> DataFrame:
     """Per pool, the open assignments of its developers against the workload declared for them.
 
@@ -143,8 +184,7 @@ def pool_backlog(assignments: DataFrame, pooled: DataFrame) -> DataFrame:
     """
     pools = pooled.groupBy(F.col("mapped_filed_against").alias("pool")).agg(
         F.count(F.lit(1)).alias("n_developers"), F.coalesce(F.sum("n_issues"), F.lit(0)).alias("declared_load"))
-    still_open = assignments.where(F.coalesce(fold_case("status") != "resolved", F.lit(True)))
-    per_ticket = still_open.groupBy("dev_id", "ticket").agg(F.count(F.lit(1)).alias("n"))
+    per_ticket = assignments.where(is_open()).groupBy("dev_id", "ticket").agg(F.count(F.lit(1)).alias("n"))
     placed = per_ticket.join(pooled.select("dev_id", F.col("mapped_filed_against").alias("pool")), "dev_id", "left")
     work = placed.groupBy("pool", "ticket").agg(F.sum("n").alias("n")).groupBy("pool").agg(
         F.sum("n").alias("open_assignments"), F.count("ticket").alias("open_tickets"))

@@ -6,16 +6,20 @@ belong together, such as a changed table and the log of its changes, are written
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from deskroute.functions.keys import stamp_time
 from deskroute.functions.vocab import pool_of
+from deskroute.operators import changes as C
 from deskroute.operators import history as H
 from deskroute.operators import upkeep as U
 from deskroute.operators import validate as V
 from deskroute.operators.normalize import map_pools
-from deskroute.operators.sequence import dense_ids
+from deskroute.operators.sequence import dense_ids, numeric_buckets
 from deskroute.plans.pipeline import RoutingPlan
 from deskroute.sources.delimited import POSITION, read_records
 from deskroute.sources.schemas import DEVELOPER_LIMITS, DEVELOPERS, TICKETS
@@ -94,6 +98,48 @@ def refresh_assignments(spark: SparkSession, root: str) -> DataFrame:
         "request_automation": table, "assignment_log": U.update_log(changed), "orphaned_assignments": orphans})["request_automation"]
 
 
+def rebalance_assignments(spark: SparkSession, root: str) -> DataFrame:
+    """The open assignments moved so that each pool's loads are even, written with the new table and its log."""
+    assignments, _, developers = _inputs(spark, root)
+    table, moved = U.rebalance(assignments, map_pools(developers))
+    moved = written(moved, "moves")
+    log = U.update_log(moved.select("ticket", F.col("status").alias("old_status"), F.col("status").alias("new_status")))
+    write_together(fresh_dir(spark, "rebalanced"), {"request_automation": table, "assignment_log": log})
+    return moved.drop("status")
+
+
+def run_daily_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """The assignment table after a day's work: the change feed merged in, returned tickets dealt again, and
+    tickets that have no row yet assigned to developers who match them.
+
+    A ticket that the feed deletes is not assigned anew. Table, log and the tickets without a developer are
+    written by one job at the end, so a run that fails leaves the stored tables as they were.
+    """
+    assignments, tickets, developers = _inputs(spark, root)
+    changes, pooled = read_table(spark, root, "assignment_changes"), map_pools(developers)
+    merged = written(C.merge_changes(assignments, changes), "merged")
+    table, returned, stranded = U.reassign_returned(merged, tickets, pooled)
+
+    plan = RoutingPlan.from_root(spark, root)
+    plan.documents = written(plan.documents, "documents")
+    deleted = changes.where(C.op_kind() == C.DELETE).select("ticket")
+    new = plan.view_core.join(merged.select("ticket").union(deleted), "ticket", "left_anti")
+    assigned, unmatched = U.assign_best_match(new, pooled, plan.documents)
+    assigned = written(assigned.select(table.columns), "assigned")
+
+    columns = ["place", "ticket", "action_type", "action_time", "old_status", "new_status"]
+    inserted = assigned.select(F.col("ticket").alias("place"), "ticket", F.lit("INSERT").alias("action_type"), stamp_time().alias(
+        "action_time"), F.lit(None).cast("string").alias("old_status"), F.col("status").alias("new_status"))
+    updated = U.update_log(returned).withColumnRenamed("log_id", "place")
+    stages = [C.change_log(assignments, changes).withColumnRenamed("change_id", "place"), updated, inserted]
+    log = reduce(DataFrame.unionByName, [s.select(*columns).withColumn("stage", F.lit(i)) for i, s in enumerate(stages)])
+    numbered = dense_ids(written(log, "daily-log"), "log_id", order=["stage", "place", "old_status"],
+                         buckets=[F.col("stage"), numeric_buckets("place")])
+    return write_together(fresh_dir(spark, "daily-cycle"), {
+        "request_automation": table.unionByName(assigned), "assignment_log": numbered.drop("stage", "place"),
+        "stranded_tickets": stranded.unionByName(unmatched.select("ticket"))})["request_automation"]
+
+
 def pool_backlog(spark: SparkSession, root: str) -> DataFrame:
     return U.pool_backlog(read_table(spark, root, "request_automation"), map_pools(read_table(spark, root, "developers")))
 
@@ -110,5 +156,10 @@ def status_dwell_times(spark: SparkSession, root: str) -> DataFrame:
     return H.status_dwell_times(history, read_table(spark, root, "helpdesk_tickets"))
 
 
+def daily_status_flow(spark: SparkSession, root: str) -> DataFrame:
+    history = written(ticket_status_history(spark, root), "status-history")
+    return H.daily_status_flow(history, read_table(spark, root, "helpdesk_tickets"))
+
+
 def reconcile_log(spark: SparkSession, root: str) -> DataFrame:
     return H.reconcile_log(read_table(spark, root, "request_automation"), read_table(spark, root, "assignment_log"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from deskroute.plans.feed_oracles import AUDIT_FROM_CHANGES
+from deskroute.plans.feed_oracles import AUDIT_FROM_CHANGES as _AUDIT
+from deskroute.plans.feed_oracles import MERGED_ASSIGNMENTS as _MERGED
 from deskroute.plans.oracles import _BASE, _POOL_CASE, _with
 
 _FOLDED_POOLS = """ranked AS (
@@ -43,6 +44,28 @@ ON a.ticket = d.t AND lower(a.status) = 'not assigned'
 waiting AS (SELECT ticket, lower(FiledAgainst) AS pool, row_number() OVER (PARTITION BY lower(FiledAgainst) ORDER BY ticket) AS r
             FROM uniq WHERE ticket IN (SELECT ticket FROM request_automation WHERE lower(status) = 'not assigned'))""")
 
+# The same two statements, over the merged table and over the tickets that are new to it.
+RUN_DAILY_CYCLE = f"""
+WITH merged AS ({_MERGED}),
+returned AS ({REASSIGN_RETURNED_TICKETS.replace("request_automation", "merged")}),
+assigned AS ({ASSIGN_BEST_MATCH.replace("FROM vw)", """FROM vw WHERE ticket NOT IN (SELECT ticket FROM merged WHERE ticket IS NOT NULL)
+   AND ticket NOT IN (SELECT ticket FROM assignment_changes WHERE lower(trim(op)) = 'delete'))""")})
+SELECT * FROM returned UNION ALL SELECT * EXCLUDE (match_reason) FROM assigned"""
+
+REBALANCE_ASSIGNMENTS = f"""
+WITH pools AS (SELECT dev_id, {_POOL_CASE} AS pool FROM developers),
+held AS (SELECT a.ticket, dev_id, pool, row_number() OVER (PARTITION BY dev_id ORDER BY a.ticket NULLS FIRST) AS nth
+         FROM request_automation a JOIN pools USING (dev_id) WHERE lower(status) <> 'resolved' OR status IS NULL),
+loads AS (SELECT dev_id, p.pool, count(h.dev_id) AS load FROM pools p LEFT JOIN held h USING (dev_id) GROUP BY ALL),
+targets AS (SELECT *, sum(load) OVER w // count(*) OVER w + CASE WHEN
+              row_number() OVER (PARTITION BY pool ORDER BY load DESC, dev_id) <= sum(load) OVER w % count(*) OVER w
+              THEN 1 ELSE 0 END AS target FROM loads WINDOW w AS (PARTITION BY pool)),
+given AS (SELECT h.*, row_number() OVER (PARTITION BY h.pool ORDER BY ticket NULLS FIRST, dev_id) AS k
+          FROM held h JOIN targets USING (dev_id) WHERE nth > target),
+free AS (SELECT dev_id, pool, target - load AS n, sum(target - load) OVER (PARTITION BY pool ORDER BY dev_id) AS upto
+         FROM targets WHERE target > load)
+SELECT ticket, g.pool, g.dev_id, f.dev_id FROM given g JOIN free f ON f.pool = g.pool AND k > upto - n AND k <= upto"""
+
 REFRESH_ASSIGNMENTS = _with("""
 SELECT a.ticket, CASE WHEN t.ticket IS NULL THEN a.requestor ELSE t.requestor END,
        CASE WHEN t.ticket IS NULL THEN a.filed_against ELSE t.FiledAgainst END,
@@ -68,7 +91,7 @@ SELECT coalesce(d.pool, w.pool), coalesce(d.n, 0), coalesce(d.load, 0), coalesce
 FROM declared d FULL JOIN done w ON d.pool = w.pool"""
 
 _HISTORY = f"""
-audit AS ({AUDIT_FROM_CHANGES}),
+audit AS ({_AUDIT}),
 timed AS (SELECT *, max(action_time) OVER (PARTITION BY ticket ORDER BY change_id) AS since,
                  action_type = 'INSERT' OR action_type = 'UPDATE' AND new_status IS DISTINCT FROM old_status AS starts
           FROM audit),
@@ -89,6 +112,18 @@ SELECT queue, status, count(*), count(DISTINCT ticket), quantile_disc(duration_u
        max(duration_us)
 FROM stints LEFT JOIN queues USING (ticket) WHERE duration_us IS NOT NULL GROUP BY queue, status"""
 
+DAILY_STATUS_FLOW = f"""
+WITH {_HISTORY},
+queues AS (SELECT DISTINCT ticket, CASE lower(FiledAgainst)
+             WHEN 'hardware' THEN 'Hardware' WHEN 'access/login' THEN 'Access/Login'
+             WHEN 'systems' THEN 'Systems' WHEN 'software' THEN 'Software' END AS queue FROM helpdesk_tickets),
+dated AS (SELECT queue, status, CAST(timezone('UTC', started_at) AS DATE) AS first, CAST(timezone('UTC', ended_at) AS DATE) AS last
+          FROM stints LEFT JOIN queues USING (ticket)),
+days AS (SELECT CAST(unnest(generate_series(min(first), max(greatest(first, last)), INTERVAL 1 DAY)) AS DATE) AS day FROM dated)
+SELECT day, queue, status, count(*) FILTER (first = day) AS entered, count(*) FILTER (last = day) AS gone,
+       count(*) FILTER (last IS NULL OR last > day) AS still_open
+FROM days JOIN dated ON first <= day GROUP BY ALL HAVING entered > 0 OR gone > 0 OR still_open > 0"""
+
 RECONCILE_LOG = """
 WITH last AS (SELECT * FROM assignment_log WHERE ticket IS NOT NULL
               QUALIFY row_number() OVER (PARTITION BY ticket ORDER BY log_id DESC) = 1),
@@ -102,4 +137,4 @@ FROM c WHERE CASE WHEN action_type = 'DELETE' THEN n > 0 ELSE NOT agrees END"""
 
 def all_sql() -> dict[str, str]:
     return {name.lower(): sql for name, sql in globals().items()
-            if name.isupper() and not name.startswith("_") and name != "AUDIT_FROM_CHANGES"}
+            if name.isupper() and not name.startswith("_")}
