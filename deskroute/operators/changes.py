@@ -172,12 +172,12 @@ def merge_changes(table: DataFrame, changes: DataFrame, ops: tuple[str, ...] = A
     summary = _ticket_summary(applied)
     upd_id, upd_status = F.col("_last_upd.change_id"), F.col("_last_upd.status")
     initial = join_hot(table.withColumn("_row", F.monotonically_increasing_id()), summary, "ticket", "_row",
-                       "left").where(F.col("_last_del").isNull())
+                       "left", counted=table).where(F.col("_last_del").isNull())
     initial = initial.withColumn("status", F.when(upd_id.isNotNull(), upd_status)
                                  .otherwise(F.col("status")))
     born = (applied.where(F.col("_op") == INSERT)
             .select("change_id", "ticket", "dev_id", "status"))
-    born = (join_hot(born, summary, "ticket", "change_id", "left")
+    born = (join_hot(born, summary, "ticket", "change_id", "left", counted=changes)
             .where(F.col("_last_del").isNull() | (F.col("change_id") > F.col("_last_del")))
             .withColumn("status", F.when(upd_id > F.col("change_id"), upd_status)
                         .otherwise(F.col("status"))))
@@ -238,7 +238,7 @@ def change_log(table: DataFrame, changes: DataFrame, ops: tuple[str, ...] = ALL_
 
     rows0 = table.where(F.col("ticket").isNotNull()).select(
         "ticket", F.col("status").alias("_row_status"))
-    from_table = join_hot(acts.where(F.col("_epoch") == 0), rows0, "ticket", "change_id")
+    from_table = join_hot(acts.where(F.col("_epoch") == 0), rows0, "ticket", "change_id", counted=changes)
     old0 = F.when(F.col("_prev_upd").isNotNull(), F.col("_prev_status")).otherwise(
         F.col("_row_status"))
     births = ranked.where(F.col("_op") == INSERT).select(

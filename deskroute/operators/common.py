@@ -24,13 +24,15 @@ HOT_ROWS = 1_000_000
 SALTS = 64
 
 
-def join_hot(left: DataFrame, right: DataFrame, key: str, spread: str, how: str = "inner") -> DataFrame:
+def join_hot(left: DataFrame, right: DataFrame, key: str, spread: str, how: str = "inner",
+             counted: DataFrame | None = None) -> DataFrame:
     """Join two tables on `key`, where single keys may hold a large share of the rows on the left.
 
     The rows of such a key are dealt to SALTS parts by a hash of the column `spread`, and its rows on the right
-    are repeated for each part. Rows without a key, which match nothing, are dealt in the same way. Hot keys are sent to all tasks: they are at most one in HOT_ROWS rows.
+    are repeated for each part. Rows without a key, which match nothing, are dealt in the same way. Keys are counted in
+    `counted`, a table that the left one comes from, where the left one itself is costly to work out twice. Hot keys are sent to all tasks: they are at most one in HOT_ROWS rows.
     """
-    hot = F.broadcast(left.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > HOT_ROWS)
+    hot = F.broadcast((left if counted is None else counted).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > HOT_ROWS)
                       .select(key, F.lit(True).alias("_hot")))
     salt = F.when(F.col("_hot") | F.col(key).isNull(), F.pmod(F.xxhash64(spread), F.lit(SALTS))).otherwise(F.lit(0))
     every = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))

@@ -122,7 +122,8 @@ def refresh_fields(assignments: DataFrame, tickets: DataFrame, developers: DataF
         "ticket", F.struct(*[F.col(source).alias(c) for c, source in TICKET_FIELDS.items()]).alias("_ticket"))
     known_devs = developers.where("dev_id is not null").select("dev_id", F.struct(*DEVELOPER_FIELDS).alias("_dev"))
     rows = assignments.withColumn("_row", F.monotonically_increasing_id())
-    rows = join_hot(join_hot(rows, known_tickets, "ticket", "_row", "left"), known_devs, "dev_id", "_row", "left")
+    rows = join_hot(rows, known_tickets, "ticket", "_row", "left", counted=assignments)
+    rows = join_hot(rows, known_devs, "dev_id", "_row", "left", counted=assignments)
     source = {**{c: "_ticket" for c in TICKET_FIELDS}, **{c: "_dev" for c in DEVELOPER_FIELDS}}
     fresh = {c: F.when(F.col(s).isNotNull(), F.col(f"{s}.{c}")).otherwise(F.col(c)) for c, s in source.items()}
     table = rows.select(*[fresh[c].alias(c) if c in fresh else F.col(c) for c in assignments.columns])
