@@ -10,7 +10,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from deskroute.functions.keys import batch_number, fold_case
 from deskroute.functions.vocab import QUEUES, UNCATEGORIZED

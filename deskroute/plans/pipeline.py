@@ -9,7 +9,6 @@ batch job.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession

@@ -13,15 +13,20 @@ records that cross from one split into another are moved.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskroute.sources.tables import scratch_root
 
+# Functions for tasks are sent by value, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Where a record stands: its file, the start of the split that it begins in, and its number there.
 POSITION = ["file", "split", "n"]
 # A record longer than this many characters is taken for one with a quote that was never closed.
