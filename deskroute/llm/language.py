@@ -10,8 +10,6 @@ The language with the shortest code wins.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -24,7 +22,8 @@ TRAINING_DOCS = 2_000
 LEAST_CONTEXT = 4
 UNDETERMINED = "und"
 RAW_BITS = 8.0
-LETTER = re.compile(r"[^\W\d_]")
+# Contexts whose tables are worked out at once.
+BLOCK = 2_048
 
 PREDICTION = "lang string, score double, bits_per_byte double"
 
@@ -50,24 +49,44 @@ class ContextTrees:
 
         self.bytes_in = np.ones(self.width)  # how many bytes a class stands for
         self.bytes_in[0] = 257 - self.width
-        parents = np.zeros(1, np.int64)  # of each context of the length before: its state
-        table = [np.full((1, len(self.languages), self.width), 1 / 256)]
-        states = 1
+        levels = []
         for length in range(order + 1):
             context = sum((digits[k + 1] * self.width**k for k in range(length)), np.zeros(len(gram), np.int64))
-            known, at = np.unique(context, return_inverse=True)
-            counts = np.zeros((len(known), len(self.languages), self.width))
-            np.add.at(counts, (at, language, digits[0]), weight)
+            levels.append(self._known(context, language, weight, least if length else 1))
+        self.cost = np.empty((1 + sum(len(known) for known, _, _ in levels), self.width, len(self.languages)), np.float32)
+        self.cost[0] = RAW_BITS
+        parents, states = np.zeros(1, np.int64), 1  # the state of each context of the length before
+        for length, (known, rows, edges) in enumerate(levels):
             above = parents[known % self.width**max(length - 1, 0)] if length else parents
-            lower = np.concatenate(table)[above]
-            table.append(self._blend(counts, lower, least if length else 1))
+            for start in range(0, len(known), BLOCK):
+                end = min(start + BLOCK, len(known))
+                counts = np.zeros((end - start, len(self.languages), self.width))
+                part = rows[edges[start]:edges[end]]
+                place = np.repeat(np.arange(end - start), np.diff(edges[start:end + 1]))
+                np.add.at(counts, (place, language[part], digits[0][part]), weight[part])
+                lower = np.exp2(-self.cost[above[start:end]].transpose(0, 2, 1).astype(np.float64))
+                blended = self._blend(counts, lower, least if length else 1)
+                self.cost[states + start:states + end] = -np.log2(blended).transpose(0, 2, 1)
             # Contexts that no language knows stay with the state of their shorter context.
             parents = np.tile(parents, self.width) if length else parents.copy()
             parents[known] = states + np.arange(len(known))
             states += len(known)
         self.state = parents.astype(np.int32)
-        self.cost = -np.log2(np.concatenate(table)).transpose(0, 2, 1).astype(np.float32)
-        self.cost = np.ascontiguousarray(self.cost).reshape(-1, len(self.languages))
+        self.cost = self.cost.reshape(-1, len(self.languages))
+
+    def _known(self, context: np.ndarray, language: np.ndarray, weight: np.ndarray,
+               least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The contexts that some language has seen often enough, and the grams of each.
+
+        Those of the k-th context are rows[edges[k]:edges[k + 1]].
+        """
+        found, at = np.unique(context, return_inverse=True)
+        total = np.bincount(at * len(self.languages) + language, weight, len(found) * len(self.languages))
+        enough = total.reshape(len(found), -1).max(1) >= least
+        rows = np.flatnonzero(enough[at])
+        rows = rows[np.argsort(at[rows], kind="stable")]
+        sizes = np.bincount(at[rows], minlength=len(found))[enough]
+        return found[enough], rows, np.concatenate([[0], np.cumsum(sizes)])
 
     def _blend(self, counts: np.ndarray, lower: np.ndarray, least: int) -> np.ndarray:
         """Probabilities of a context: seen bytes by count, the escape share spread over the others.
@@ -102,7 +121,7 @@ class ContextTrees:
         out = [(UNDETERMINED, 0.0, None)] * len(texts)
         work, size = [], 0
         for i, text in enumerate(texts):
-            if text and LETTER.search(text):
+            if text and any(map(str.isalpha, text)):
                 work.append((i, text.encode("utf-8", "surrogatepass")))
                 size += len(work[-1][1])
             if work and (size >= batch or i + 1 == len(texts)):
@@ -149,7 +168,8 @@ def train(labelled: DataFrame, docs_per_language: int = TRAINING_DOCS, order: in
 def language(text: Column, trees: ContextTrees | None, docs: DataFrame) -> Column:
     """Column of lang, score (0 to 1) and bits_per_byte for a text column of `docs`.
 
-    A null text or one without a letter is `und` with score 0, as is every text if nothing was learned.
+    A null text or one without a letter is `und` with score 0, as is every text if nothing was learned. A very
+    long text is coded whole, like any other.
     """
     if trees is None:
         return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"),

@@ -7,9 +7,11 @@ import base64
 import gzip
 import os
 import re
+from collections import Counter
 from urllib.parse import quote
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -90,6 +92,19 @@ def test_secrets_in_wrapped_base64():
                 assert secret_scan.find_secrets(text) == [("assign", start, start + len(block), 1)]
 
 
+def test_secrets_in_long_encoded_texts():
+    # The password is made up for the test.
+    text = "a%2520" * 100_000 + "password%2520=%2520hunter22"
+    assert secret_scan.find_secrets(text) == [("assign", 600_000, len(text), 2)]
+
+
+@pytest.mark.parametrize("mark", ["\xa0", "\ufeff", "\u200b", "\x1b"])
+def test_secrets_beside_marks_that_do_not_print(mark):
+    # The password is made up for the test.
+    packed = base64.b64encode(f"{mark}password = hunter22".encode()).decode()
+    assert secret_scan.find_secrets(packed) == [("assign", 0, len(packed), 1)]
+
+
 def test_secrets_in_large_layers(monkeypatch):
     monkeypatch.setattr(secret_scan, "PIECE", 1 << 12)
     words = " ".join(f"é{i}" for i in range(5000))
@@ -114,13 +129,41 @@ def test_languages(spark):
         [(f"the cat and the dog {i}", "en") for i in range(30)] + [(f"der hund und die katze {i}", "de") for i in range(30)]
         + [(None, "en"), ("nothing", None)])], "doc_id long, text string, lang string")
     trees = language.train(docs)
-    found = by_id(language.identify(documents(spark, "the dog", "die katze", None, "12 !", ""), trees))
-    assert [found[i].lang_pred for i in range(5)] == ["en", "de", "und", "und", "und"]
+    found = by_id(language.identify(documents(spark, "the dog", "die katze", None, "12 !", "", "½ ² Ⅷ"), trees))
+    assert [found[i].lang_pred for i in range(6)] == ["en", "de", "und", "und", "und", "und"]
     odds = np.exp2(-trees.cost.reshape(-1, trees.width, 2).astype(float))
     assert np.allclose((odds * trees.bytes_in[None, :, None]).sum(1), 1, atol=1e-4)
     assert language.train(docs.limit(0)) is None
 
 
+def test_code_lengths_equal_a_plain_version():
+    training = {"en": "the cat sat on the mat and the dog sat too", "de": "der hund und die katze und das haus"}
+    pad = b" " * language.ORDER
+    grams = Counter((lang, (pad + text.encode())[i:i + language.ORDER + 1]) for lang, text in training.items()
+                    for i in range(len(text)))
+
+    def odds(lang: str, context: bytes, byte: int) -> float:
+        """The probability of a byte after a context, from the counts alone."""
+        counts = Counter()
+        for (other, gram), n in grams.items():
+            if other == lang and gram[:-1].endswith(context):
+                counts[gram[-1]] += n
+        total = sum(counts.values())
+        lower = (lambda b: odds(lang, context[1:], b)) if context else (lambda b: 1 / 256)
+        if total < (language.LEAST_CONTEXT if context else 1):
+            return lower(byte)
+        if byte in counts:
+            return counts[byte] / (total + len(counts))
+        return len(counts) / (total + len(counts)) * lower(byte) / (1 - sum(map(lower, counts)))
+
+    frame = pd.DataFrame([(lang, int.from_bytes(gram), n) for (lang, gram), n in grams.items()], columns=["lang", "gram", "n"])
+    trees = language.ContextTrees(frame)
+    texts = [b"the hund sat", b"und", b"\xff?"]
+    plain = [[sum(-np.log2(odds(lang, (pad + text)[i:i + language.ORDER], text[i])) for i in range(len(text)))
+              for lang in trees.languages] for text in texts]
+    assert np.allclose(trees.code_lengths(texts), plain, rtol=1e-5)
+
+
 @pytest.mark.parametrize("rule", token_counts.RULES)
 def test_token_counts_add_up(spark, rule):
     texts = ["one line\n\nthree é 日本\n", "", None, "x" * 5000]
@@ -130,6 +173,14 @@ def test_token_counts_add_up(spark, rule):
         assert sum(r.n_tokens for r in rows if r.doc_id == i) == pytest.approx(len(use.edges(text or "")) - 1)
 
 
+def test_tokens_around_long_white_space():
+    use = token_counts.counter(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.RANKS))
+    for blank in ("\n" * 100_001, " " * 150_000, "\t \n\u3000" * 30_000):
+        for text in (blank, f"a{blank}b", f"{blank}1", f"é.{blank}", f"a {blank}{blank} b{blank}c"):
+            assert use.tokens(text).tolist() == use.encoding.encode(text, disallowed_special=())
+    assert use.edges("a" + "\n" * 1_000_000 + "b")[-1] == 1_000_002
+
+
 def test_repeated_lines(spark):
     passage = " ".join(PROSE[:3])
     docs = documents(spark, f"{PROSE[10]} {passage}\n{PROSE[11]}", f"{PROSE[12]} {passage} {PROSE[13]}", passage,
@@ -165,8 +216,7 @@ def test_near_duplicates(spark):
     assert near_dedup.duplicate_groups(docs.limit(0)).count() == 0
 
 
-def test_near_duplicates_link_by_link(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "FEW", 4)  # so that a few texts make a sketch too common
+def test_near_duplicates_link_by_link(spark):
     words = [f"w{i}" for i in range(100)]
     chain = [" ".join(["changed" if w % 9 == 4 and w // 9 < n else words[w] for w in range(100)]) for n in range(11)]
     passage = " ".join(f"p{i}" for i in range(60))
