@@ -39,6 +39,8 @@ BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 NEXT_LINE = re.compile(r"[\x20\t]*\r?\n[\x20\t]*([A-Za-z0-9+/_-]+={0,2})")
 # Bytes of a compressed layer that are held at once. Larger layers are scanned in pieces that overlap by half.
 PIECE = 16 << 20
+# Characters that no text holds.
+CONTROL = re.compile(r"[\x00-\x08\x0B\x0E-\x1A\x1C-\x1F\x7F]")
 INSIDE_CHARACTER = bytes(range(0x80, 0xC0))
 
 Span = tuple[str, int, int]
@@ -70,7 +72,7 @@ def _as_text(data: bytes, part: bool = False) -> str | None:
         text = codecs.utf_8_decode(data.lstrip(INSIDE_CHARACTER) if part else data, "strict", not part)[0]
     except UnicodeDecodeError:
         return None
-    return text if text.replace("\n", "").replace("\t", "").replace("\r", "").isprintable() else None
+    return None if CONTROL.search(text) else text
 
 
 def _inflated(data: bytes) -> Iterator[str | None]:
@@ -158,15 +160,20 @@ class Layer:
 
     def in_place(self, pattern: re.Pattern, decode) -> Layer | None:
         """The whole text with every match decoded where it stands; null if there is none."""
-        parts, pieces, size, at = [], [], 0, 0
+        parts, pieces, size, at, k = [], [], 0, 0, 0
 
         def keep(start: int, end: int) -> None:
-            nonlocal size
-            for k, (here, there, stop) in enumerate(self.pieces):
+            """Take over [start, end) with the pieces that it comes from, all after those taken before."""
+            nonlocal size, k
+            while k < len(self.pieces) and self.pieces[k][0] < end:
+                here, there, stop = self.pieces[k]
                 until = self.pieces[k + 1][0] if k + 1 < len(self.pieces) else len(self.text)
-                low, high = max(start, here), min(end, until)
-                if low < high:
+                low = max(start, here)
+                if low < min(end, until):
                     pieces.append((size + low - start, there if stop is not None else there + low - here, stop))
+                if until > end:
+                    break  # the rest of this piece can be in what is taken next
+                k += 1
             parts.append(self.text[start:end])
             size += end - start
 
