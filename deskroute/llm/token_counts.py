@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 RANKS = "byte_bpe_50k.tiktoken"
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space of this length or more is too much for the split pattern.
+LONG_BLANK = re.compile(r"[\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]{100000,}")
 RULES = ("start", "end", "share")
 
 SECTION = "struct<section: int, start: int, end: int>"
@@ -39,12 +42,27 @@ class Counter:
         with open(path, "rb") as file:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
         self.encoding = tiktoken.Encoding("sections", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.piece = tiktoken.Encoding("piece", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
         self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.sizes[list(ranks.values())] = list(map(len, ranks))
 
     def edges(self, text: str) -> np.ndarray:
         """The bytes at which the tokens of a text begin, and the end of the text."""
-        return np.concatenate([[0], np.cumsum(self.sizes[self.encoding.encode_to_numpy(text, disallowed_special=())])])
+        return np.concatenate([[0], np.cumsum(self.sizes[self.tokens(text)])])
+
+    def tokens(self, text: str) -> np.ndarray:
+        """The token ids of a text.
+
+        The pattern makes one piece of white space, but for its last character if more text follows. Very
+        long white space is cut out in that way here and encoded by itself.
+        """
+        found, at = [], 0
+        for blank in LONG_BLANK.finditer(text):
+            end = blank.end() - (blank.end() < len(text))
+            found.append(self.encoding.encode_to_numpy(text[at:blank.start()], disallowed_special=()))
+            found.append(self.piece.encode_to_numpy(text[blank.start():end], disallowed_special=()))
+            at = end
+        return np.concatenate([*found, self.encoding.encode_to_numpy(text[at:], disallowed_special=())])
 
 
 @lru_cache(maxsize=2)
