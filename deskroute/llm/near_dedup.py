@@ -6,13 +6,10 @@ order and hashes them in text order. Two documents share a sketch with a probabi
 both missing and moved text. SKETCHES sketches make a miss at the similarity sought very unlikely.
 
 Documents with a common sketch are first compared with one of them, the likely original, so a large
-family of copies costs one comparison each. Behind a sketch that still joins several groups, all pairs
-between groups are compared if few documents have it. The documents behind the others, such as those
-with a very common passage, get more and longer sketches, which fewer unlike documents share, and go
-through the same steps until no sketch is left. A short document has too few shingles for longer
-sketches. Short documents are instead joined on their rarest shingles, of which similar ones always share
-one. Each pair is aligned exactly within the band that the similarity allows. Links between similar
-documents are joined to groups.
+family of copies costs one comparison each. Where a sketch still joins documents of several groups that
+were not compared, such as those with a common passage, these documents are joined on their rarest
+shingles, of which similar texts always share one. Each pair is aligned exactly within the band that the
+similarity allows. Links between similar documents are joined to groups.
 """
 
 from __future__ import annotations
@@ -34,19 +31,15 @@ from deskroute.sources.tables import fresh_dir
 SHINGLE = 5
 SIMILARITY = 0.8
 # At a similarity of 0.8 about half of all sketches agree; that none of 20 does has odds of one in a million.
-# Sketches that replace too common ones take LEAST more shingles and are twice as many, so a miss stays as unlikely as
-# one in 100,000. That holds for texts of AMPLE times the square of a sketch's shingles or more.
 SKETCHES, LEAST = 20, 3
-AMPLE = 2.5
-# Documents behind one sketch that are compared in pairs.
-FEW = 50
 KEPT_WORDS = 500_000
 # Shingles are counted by this many bits of their hash, to put the rare ones first.
 COUNT_BITS = 18
-# The least lengths of classes of texts, each about a twentieth longer than the one before.
+# The least lengths of classes of texts. A text has keys for each class that it can be similar to; narrower classes
+# need fewer keys each, but more in all.
 LENGTHS = [1]
 while LENGTHS[-1] < 1 << 31:
-    LENGTHS.append(max(LENGTHS[-1] + 1, LENGTHS[-1] * 21 // 20))
+    LENGTHS.append(max(LENGTHS[-1] + 1, LENGTHS[-1] * 5 // 4))
 
 
 class WordHashes(dict):
@@ -139,7 +132,7 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def shared_sketches(texts: DataFrame, count: int = SKETCHES, least: int = LEAST) -> DataFrame:
+def shared_sketches(texts: DataFrame) -> DataFrame:
     """The sketches that several texts have: sketch, node, length and weight, from rows of node and text.
 
     The length is in shingles. The weight of a text counts the texts behind all its sketches. The text
@@ -147,11 +140,11 @@ def shared_sketches(texts: DataFrame, count: int = SKETCHES, least: int = LEAST)
     """
     @F.pandas_udf("length int, sketches array<long>")
     def sketched(texts: pd.Series) -> pd.DataFrame:
-        rows = [(len(s), sketches(s, count, least) if len(s) else None) for s in map(labelled_shingles, texts)]
+        rows = [(len(s), sketches(s) if len(s) else None) for s in map(labelled_shingles, texts)]
         return pd.DataFrame(rows, columns=["length", "sketches"])
 
-    found = texts.select("node", sketched("text").alias("s"))
-    members = stored(found.select("node", "s.length", F.explode("s.sketches").alias("sketch")), "sketches").distinct()
+    found = texts.select("node", sketched("text").alias("s")).groupBy("node").agg(F.first("s").alias("s"))
+    members = stored(found.select("node", "s.length", F.explode("s.sketches").alias("sketch")), "sketches")
     sizes = members.groupBy("sketch").agg(F.count("*").alias("size")).where("size > 1")
     shared = stored(members.join(sizes, "sketch"), "shared")
     return shared.join(shared.groupBy("node").agg(F.sum("size").alias("weight")), "node").drop("size")
@@ -193,6 +186,28 @@ def rare_shingle_keys(shingles: np.ndarray, counts: np.ndarray, similarity: floa
     return np.concatenate(keys).view(np.int64), np.concatenate(sides)
 
 
+def grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows with the group of their node; a node without links is a group of its own."""
+    return rows.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+
+
+def across_groups(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key stands in several groups."""
+    several = rows.groupBy(key).agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    return rows.join(several.select(key), key)
+
+
+def near_in_length(met: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of the nodes that met, without those whose lengths rule out that they are similar."""
+    near = F.least("length", "other_length") >= similarity * F.greatest("length", "other_length")
+    return met.where(near).select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+
+
+def as_other(rows: DataFrame, key: str) -> DataFrame:
+    """The rows with all columns but the key renamed, to meet rows of the same kind."""
+    return rows.select(key, *[F.col(c).alias(f"other_{c}") for c in rows.columns if c != key])
+
+
 def linked_by_rare_shingles(texts: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
     """The groups, joined by all links between the texts, which are rows of node and text."""
     def counted(frames):
@@ -213,92 +228,43 @@ def linked_by_rare_shingles(texts: DataFrame, groups: DataFrame, similarity: flo
         rows = [(len(s), *rare_shingle_keys(s, shared_counts.value, similarity)) for s in map(labelled_shingles, column)]
         return pd.DataFrame(rows, columns=["length", "keys", "sides"])
 
-    def open_keys(members: DataFrame) -> DataFrame:
-        """The members of keys that several groups have, with their groups."""
-        placed = (members.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component"))
-        several = (placed.groupBy("key").agg(F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high"))
-                   .where("low != high").select("key", "size"))
-        return stored(placed.join(several, "key"), "members")
-
-    def near_pairs(met: DataFrame) -> DataFrame:
-        near = F.least("length", "other_length") >= similarity * F.greatest("length", "other_length")
-        return (met.where(near)
-                .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")))
-
-    def as_other(rows: DataFrame) -> DataFrame:
-        return rows.select("key", *[F.col(c).alias(f"other_{c}") for c in ("side", "node", "length", "group")])
-
-    found = texts.select("node", keyed("text").alias("k"))
-    members = stored(found.select("node", "k.length", F.inline(F.arrays_zip(F.col("k.keys").alias("key"), F.col("k.sides").alias("side")))), "keys")
-    rest = open_keys(members)
-    # Many texts behind one key are mostly one family, which a comparison with one of them joins.
-    many = rest.where(F.col("size") > FEW)
-    if not many.isEmpty():
-        member = F.struct(F.xxhash64("node", "key").alias("order"), "side", "node", "length", "group")
-        leaders = many.where("side < 2").groupBy("key").agg(F.min(member).alias("m")).select("key", "m.side", "m.node", "m.length", "m.group")
-        met = many.join(as_other(leaders), "key").where("group != other_group and side = if(other_side = 0, 0, 2)")
-        groups = components(similar_pairs(near_pairs(met), texts, similarity).union(groups))
-        rest = open_keys(members)
+    found = grouped(texts, groups).select("node", "group", keyed("text").alias("k"))
+    pairs_of = F.arrays_zip(F.col("k.keys").alias("key"), F.col("k.sides").alias("side"))
+    members = stored(across_groups(found.select("node", "group", "k.length", F.inline(pairs_of)), "key"), "keys")
+    # Most texts behind one key are of one family, which a comparison with one of them joins.
+    leaders = (members.where("side < 2").groupBy("key")
+               .agg(F.min(F.struct(F.xxhash64("node", "key").alias("order"), "side", "node", "length", "group")).alias("m"))
+               .select("key", "m.side", "m.node", "m.length", "m.group"))
+    met = members.join(as_other(leaders, "key"), "key").where("group != other_group and side = if(other_side = 0, 0, 2)")
+    links = similar_pairs(near_in_length(met, similarity), texts, similarity)
+    groups = components(links.union(groups))
+
+    compared = leaders.select("key", "node")
+    rest = stored(across_groups(grouped(members.drop("group").join(compared, ["key", "node"], "left_anti"), groups), "key"), "rest")
     # Groups meet before their members do, so that no pair within a group is formed.
     sets = rest.select("key", "side", "group").distinct()
-    meeting = (sets.join(sets.select("key", F.col("side").alias("other_side"), F.col("group").alias("other_group")), "key")
+    meeting = (sets.join(as_other(sets, "key"), "key")
                .where("side = 0 and other_side = 0 and group < other_group or side = 1 and other_side = 2 and group != other_group"))
-    met = rest.join(meeting, ["key", "side", "group"]).join(as_other(rest), ["key", "other_side", "other_group"])
-    links = similar_pairs(near_pairs(met), texts, similarity)
+    met = rest.join(meeting, ["key", "side", "group"]).join(as_other(rest, "key"), ["key", "other_side", "other_group"])
+    links = similar_pairs(near_in_length(met, similarity), texts, similarity)
     return groups if links.isEmpty() else components(links.union(groups))
 
 
 def similar_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Groups of different texts that are linked by similarity: node (`xxhash64(text)`) and component."""
-    def in_groups(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
-        if groups is None:
-            return rows.withColumn("group", F.col("node"))
-        return rows.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
-
-    def across(one: DataFrame, other: DataFrame) -> DataFrame:
-        """Pairs behind a sketch that are in different groups and near enough in length to be similar."""
-        other = other.select("sketch", *[F.col(c).alias(f"other_{c}") for c in ("node", "length", "group")])
-        near = F.least("length", "other_length") >= similarity * F.greatest("length", "other_length")
-        return (one.join(other, "sketch").where((F.col("group") != F.col("other_group")) & near)
-                .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")))
-
     texts = docs.where("text is not null").select(F.xxhash64("text").alias("node"), "text")
-    count, least, kept, groups = SKETCHES, LEAST, None, None
-    while True:
-        shared = stored(in_groups(shared_sketches(texts, count, least), groups), "members")
-        if kept is None:
-            kept = stored(texts.join(shared.select("node").distinct(), "node").groupBy("node")
-                          .agg(F.first("text").alias("text")), "texts")
-        # Longer sketches are compared with a member drawn anew, since the likely original was tried before.
-        order = -F.col("weight") if least == LEAST else F.xxhash64("node", "sketch")
-        leaders = (shared.groupBy("sketch").agg(F.min(F.struct(order.alias("order"), "node", "length", "group")).alias("leader"))
-                   .select("sketch", "leader.node", "leader.length", "leader.group"))
-        found = similar_pairs(across(shared, leaders), kept, similarity)
-        groups = components(found if groups is None else found.union(groups))
-
-        placed = in_groups(shared.drop("group"), groups)
-        open_sketches = (placed.groupBy("sketch").agg(F.count("*").alias("size"), F.min("group").alias("low"),
-                                                      F.max("group").alias("high"))
-                         .where("low != high").select("sketch", "size"))
-        rest = stored(placed.join(open_sketches, "sketch"), "rest")
-        if rest.isEmpty():
-            return groups
-        few = rest.where(F.col("size") <= FEW)
-        found = similar_pairs(across(few, few), kept, similarity)
-        if not found.isEmpty():
-            groups = components(found.union(groups))
-        common = rest.where(F.col("size") > FEW).select("node", "length").distinct()
-        if common.isEmpty():
-            return groups
-        count, least = 2 * count, least + LEAST
-        # Texts a little longer than the short ones can be similar to them, so they go both ways.
-        ample = AMPLE * least ** 2
-        short = stored(kept.join(common.where(F.col("length") < ample / similarity), "node", "left_semi"), "short")
-        if not short.isEmpty():
-            groups = linked_by_rare_shingles(short, groups, similarity)
-        texts = kept.join(common.where(F.col("length") >= ample), "node", "left_semi")
-        if texts.isEmpty():
-            return groups
+    shared = stored(shared_sketches(texts), "members")
+    kept = stored(texts.join(shared.select("node").distinct(), "node").groupBy("node").agg(F.first("text").alias("text")), "texts")
+    leaders = (shared.groupBy("sketch").agg(F.min(F.struct((-F.col("weight")).alias("order"), "node", "length")).alias("leader"))
+               .select("sketch", "leader.node", "leader.length"))
+    met = shared.join(as_other(leaders, "sketch"), "sketch").where("node != other_node")
+    groups = components(similar_pairs(near_in_length(met, similarity), kept, similarity))
+
+    # The leader has met all others behind its sketch; these have not met one another.
+    others = shared.join(leaders.select("sketch", "node"), ["sketch", "node"], "left_anti")
+    open_nodes = stored(across_groups(grouped(others, groups), "sketch").select("node").distinct(), "nodes")
+    rest = stored(kept.join(open_nodes, "node", "left_semi"), "open")
+    return groups if rest.isEmpty() else linked_by_rare_shingles(rest, groups, similarity)
 
 
 def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
