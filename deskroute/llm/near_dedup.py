@@ -35,11 +35,11 @@ SKETCHES, LEAST = 20, 3
 KEPT_WORDS = 500_000
 # Shingles are counted by this many bits of their hash, to put the rare ones first.
 COUNT_BITS = 18
-# The least lengths of classes of texts. A text has keys for each class that it can be similar to; narrower classes
-# need fewer keys each, but more in all.
+# The least lengths of classes of texts, each about a twentieth longer than the one before. Wider classes need fewer
+# keys in all, but texts that share a common passage then meet in pairs.
 LENGTHS = [1]
 while LENGTHS[-1] < 1 << 31:
-    LENGTHS.append(max(LENGTHS[-1] + 1, LENGTHS[-1] * 5 // 4))
+    LENGTHS.append(max(LENGTHS[-1] + 1, LENGTHS[-1] * 21 // 20))
 
 
 class WordHashes(dict):
