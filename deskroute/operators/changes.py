@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from deskroute.operators.common import join_hot
 from deskroute.operators.sequence import (
     dense_ids,
-    numeric_buckets,
+    even_buckets,
+    frequent,
     prefix_aggregate,
     prefix_aggregates,
 )
@@ -26,8 +27,8 @@ from deskroute.sources.schemas import ASSIGNMENTS
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 ALL_OPS = (INSERT, UPDATE, DELETE)
-# Change ids per bucket in the per-ticket running aggregates.
-CHANGE_BUCKET = 1 << 14
+# Changes per bucket in the running aggregates; only tickets with more of them are cut into buckets.
+CHANGE_BUCKET = 1 << 18
 LOG_COLUMNS = ["change_id", "ticket", "action_type", "action_time", "old_status", "new_status"]
 
 
@@ -41,21 +42,27 @@ def dedupe_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"])
 
 
-def _buckets() -> list[Column]:
-    return [numeric_buckets("change_id", CHANGE_BUCKET)]
+def change_buckets(changes: DataFrame) -> list[Column]:
+    """Ranges of change_id that hold about CHANGE_BUCKET rows each."""
+    return [even_buckets(changes, "change_id", CHANGE_BUCKET)]
+
+
+def busy_ticket(changes: DataFrame) -> Column:
+    """Whether a ticket has so many changes that one task should not hold them all."""
+    return frequent(changes, "ticket", CHANGE_BUCKET)
 
 
 def late_changes(changes: DataFrame) -> DataFrame:
     """Changes whose changed_at is earlier than the latest changed_at of any earlier change.
 
     The running maximum over the whole feed is taken in change_id buckets with bucket offsets,
-    so it never runs in one task.
+    so it never runs in one task. A redelivered change is late whenever the first one is, and by as
+    much, so repeats are dropped among the few late rows.
     """
-    distinct = dedupe_changes(changes).select(
-        "change_id", "ticket", "changed_at", F.unix_micros("changed_at").alias("_us"))
-    ran = prefix_aggregate(distinct, "_us", "_prev_max", order=["change_id"],
-                           buckets=_buckets(), how="max", inclusive=False)
-    return ran.where(F.col("_us") < F.col("_prev_max")).select(
+    times = changes.select("change_id", "ticket", "changed_at", F.unix_micros("changed_at").alias("_us"))
+    ran = prefix_aggregate(times, "_us", "_prev_max", order=["change_id"],
+                           buckets=change_buckets(changes), how="max", inclusive=False)
+    return dedupe_changes(ran.where(F.col("_us") < F.col("_prev_max"))).select(
         "change_id", "ticket", "changed_at",
         (F.col("_prev_max") - F.col("_us")).cast("bigint").alias("lateness_us"))
 
@@ -71,11 +78,10 @@ def _log_row(change_id, ticket, action, time, old, new) -> list[Column]:
 
 
 def _keyed_changes(changes: DataFrame) -> DataFrame:
-    """Distinct upserts and deletes with `_kind` 'U' or 'D'."""
+    """Upserts and deletes with `_kind` 'U' or 'D', redeliveries included."""
     kind = op_kind("op")
-    return (dedupe_changes(changes)
-            .withColumn("_kind", F.when(kind.isin(INSERT, UPDATE), F.lit("U"))
-                        .when(kind == DELETE, F.lit("D")))
+    return (changes.withColumn("_kind", F.when(kind.isin(INSERT, UPDATE), F.lit("U"))
+                               .when(kind == DELETE, F.lit("D")))
             .where(F.col("_kind").isNotNull()))
 
 
@@ -83,20 +89,18 @@ def keyed_log(changes: DataFrame) -> DataFrame:
     """The keyed audit log without log ids: INSERT, UPDATE or DELETE per change as the ticket's state dictates.
 
     A ticket's state before a change is set by its previous upsert or delete: live with that
-    upsert's status, or not live. That previous change is found by a bucketed running maximum of
-    change_id and joined back on change_id.
+    upsert's status, or not live. That previous change is a running maximum led by change_id. Where
+    it is the change itself, the row is a redelivery and is skipped.
     """
-    keyed = _keyed_changes(changes)
-    prev = prefix_aggregate(keyed, "change_id", "_prev", order=["change_id"], buckets=_buckets(),
-                            partition=["ticket"], how="max", inclusive=False)
-    before = keyed.select(F.col("change_id").alias("_prev"), F.col("_kind").alias("_prev_kind"),
-                          F.col("status").alias("_prev_status"))
-    s = prev.join(before, "_prev", "left")
-    live = F.coalesce(F.col("_prev_kind") == "U", F.lit(False))
+    before = F.struct("change_id", "_kind", "status")
+    s = prefix_aggregate(_keyed_changes(changes), before, "_before", order=["change_id"], buckets=change_buckets(changes),
+                         partition=["ticket"], split=busy_ticket(changes), how="max", inclusive=False)
+    s = s.where(~F.col("_before.change_id").eqNullSafe(F.col("change_id")))
+    live = F.coalesce(F.col("_before._kind") == "U", F.lit(False))
     action = (F.when((F.col("_kind") == "U") & ~live, F.lit("INSERT"))
               .when(F.col("_kind") == "U", F.lit("UPDATE"))
               .when(live, F.lit("DELETE")))
-    old = F.when(live, F.col("_prev_status"))
+    old = F.when(live, F.col("_before.status"))
     new = F.when(F.col("_kind") == "U", F.col("status"))
     return s.select("change_id", "ticket", action.alias("action_type"),
                     F.col("changed_at").alias("action_time"), old.alias("old_status"),
@@ -105,7 +109,7 @@ def keyed_log(changes: DataFrame) -> DataFrame:
 
 def audit_from_changes(changes: DataFrame) -> DataFrame:
     """`keyed_log` with log ids that number its rows in change_id order."""
-    numbered = dense_ids(keyed_log(changes), "log_id", order=["change_id"], buckets=_buckets())
+    numbered = dense_ids(keyed_log(changes), "log_id", order=["change_id"], buckets=change_buckets(changes))
     return numbered.select("log_id", *LOG_COLUMNS)
 
 
@@ -212,7 +216,7 @@ def change_log(table: DataFrame, changes: DataFrame, ops: tuple[str, ...] = ALL_
         ("_ins_total", is_ins, "sum", True),
         ("_upd_before", F.when(F.col("_op") == UPDATE, F.col("change_id")), "max", False),
         ("_del_before", F.when(F.col("_op") == DELETE, F.col("change_id")), "max", False),
-    ], order=["change_id"], buckets=_buckets(), partition=["ticket"])
+    ], order=["change_id"], buckets=change_buckets(changes), partition=["ticket"], split=busy_ticket(changes))
     # Inserts before the epoch began: the running insert count at the delete that opened it.
     at_delete = keyed.where(F.col("_op") == DELETE).select("change_id").join(
         run.select("change_id", "_ins_total"), "change_id", "inner").select(
@@ -253,8 +257,11 @@ def change_log(table: DataFrame, changes: DataFrame, ops: tuple[str, ...] = ALL_
 
 
 def number_log(log: DataFrame, start_after: Column | int = 0) -> DataFrame:
-    """Give log rows ids start_after+1, start_after+2, ... in change_id order, without gaps."""
+    """Give log rows ids start_after+1, start_after+2, ... in change_id order, without gaps.
+
+    The log is read several times, so it should be stored.
+    """
     numbered = dense_ids(log, "_n", order=["change_id", "action_type", "old_status"],
-                         buckets=_buckets())
+                         buckets=change_buckets(log))
     start = F.lit(start_after) if isinstance(start_after, int) else start_after
     return numbered.withColumn("log_id", (F.col("_n") + start).cast("bigint")).drop("_n")

@@ -27,6 +27,7 @@ def prefix_aggregates(
     order: list[Column | str],
     buckets: list[Column],
     partition: list[Column | str] = (),
+    split: Column | None = None,
 ) -> DataFrame:
     """Add several running aggregates over the same groups and order in one pass.
 
@@ -35,44 +36,30 @@ def prefix_aggregates(
     otherwise only earlier rows count (null when there are none for 'max', 0 for 'sum'). 'sum'
     takes non-negative values (counts). `buckets` must be a prefix-compatible coarsening of
     `order` (ascending, nulls first): a row never sorts before a row of an earlier bucket. Ties
-    in `order` are broken arbitrarily but consistently, as a ROWS frame does.
+    in `order` are broken arbitrarily but consistently, as a ROWS frame does. `split`, a condition
+    on the group, says which groups are cut into buckets: where most groups are small, only the
+    large ones need to be. Without it, all are.
 
-    The group and bucket keys are packed into two structs, which are never null and compare
-    nulls as equal, so the join back to the bucket offsets is a plain equi-join on the keys the
-    rows are already partitioned by: the big side is shuffled once, for the window.
+    The group and bucket keys are packed into two structs, which compare nulls as equal, so the
+    join to the bucket offsets is a plain equi-join on the keys the rows are already partitioned
+    by: the big side is shuffled once, for the window. Totals are summed up before they are moved.
     """
     parts = [_as_col(p) for p in partition]
     gkey = F.struct(*[p.alias(f"g{i}") for i, p in enumerate(parts)]) if parts else F.lit(0)
     bkey = F.struct(*[b.alias(f"b{i}") for i, b in enumerate(buckets)])
-    x = df.withColumns({"_pg": gkey, "_pb": bkey,
+    x = df.withColumns({"_pg": gkey, "_pb": bkey if split is None else F.when(split, bkey),
                         **{f"_pv{i}": _as_col(v) for i, (_, v, _, _) in enumerate(specs)}})
-    order_cols = [_as_col(o) for o in order]
-    upto = (Window.partitionBy("_pg", "_pb").orderBy(*order_cols)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    before = (Window.partitionBy("_pg", "_pb").orderBy(*order_cols)
-              .rowsBetween(Window.unboundedPreceding, -1))
     aggs = {"sum": F.sum, "max": F.max}
-    local = {}
-    for i, (_, _, how, inclusive) in enumerate(specs):
-        local[f"_pi{i}"] = aggs[how](f"_pv{i}").over(upto)
-    x = x.withColumns(local)
-    local = {}
-    for i, (_, _, how, inclusive) in enumerate(specs):
-        if inclusive:
-            local[f"_pl{i}"] = F.col(f"_pi{i}")
-        elif how == "sum":
-            local[f"_pl{i}"] = F.col(f"_pi{i}") - F.coalesce(F.col(f"_pv{i}"), F.lit(0))
-        else:
-            local[f"_pl{i}"] = F.max(f"_pv{i}").over(before)
-    x = x.withColumns(local)
-    # A bucket's total is the largest running value in it (running sums of non-negative values
-    # only grow). Taking it from the windowed rows keeps one shuffle of the input.
-    totals = x.groupBy("_pg", "_pb").agg(*[F.max(f"_pi{i}").alias(f"_pt{i}")
-                                           for i in range(len(specs))])
+    totals = x.where(F.col("_pb").isNotNull()).groupBy("_pg", "_pb").agg(
+        *[aggs[how](f"_pv{i}").alias(f"_pt{i}") for i, (_, _, how, _) in enumerate(specs)])
     earlier = Window.partitionBy("_pg").orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pg", "_pb", *[aggs[how](f"_pt{i}").over(earlier).alias(f"_po{i}")
                                             for i, (_, _, how, _) in enumerate(specs)])
-    joined = x.join(offsets, ["_pg", "_pb"], "inner")
+    ordered = Window.partitionBy("_pg", "_pb").orderBy(*[_as_col(o) for o in order])
+    local = {f"_pl{i}": aggs[how](f"_pv{i}").over(
+        ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1))
+        for i, (_, _, how, inclusive) in enumerate(specs)}
+    joined = x.withColumns(local).join(offsets, ["_pg", "_pb"], "left")
     outs = {}
     for i, (out_col, _, how, _) in enumerate(specs):
         if how == "sum":
@@ -80,8 +67,7 @@ def prefix_aggregates(
                              + F.coalesce(F.col(f"_po{i}"), F.lit(0)))
         else:
             outs[out_col] = F.greatest(F.col(f"_pl{i}"), F.col(f"_po{i}"))
-    temp = ["_pg", "_pb"] + [f"{t}{i}" for i in range(len(specs))
-                             for t in ("_pv", "_pi", "_pl", "_po")]
+    temp = ["_pg", "_pb"] + [f"{t}{i}" for i in range(len(specs)) for t in ("_pv", "_pl", "_po")]
     return joined.withColumns(outs).drop(*temp)
 
 
@@ -95,11 +81,12 @@ def prefix_aggregate(
     partition: list[Column | str] = (),
     how: str = "sum",
     inclusive: bool = True,
+    split: Column | None = None,
 ) -> DataFrame:
     """Add `out_col` = the running `how` of `value` within each partition group; see
     `prefix_aggregates`."""
     return prefix_aggregates(df, [(out_col, value, how, inclusive)], order=order,
-                             buckets=buckets, partition=partition)
+                             buckets=buckets, partition=partition, split=split)
 
 
 def running_count(
@@ -127,6 +114,27 @@ def numeric_buckets(c: Column | str, width: int = DEFAULT_BUCKET_WIDTH) -> Colum
     return F.floor(_as_col(c) / F.lit(width)).cast("bigint")
 
 
+def even_buckets(df: DataFrame, key: str, rows: int) -> Column:
+    """Order-preserving buckets of a whole-number key, of about `rows` rows of `df` each, whatever its values are.
+
+    Ids made from times leave wide gaps, so that a fixed width would give every row a bucket of its own. The
+    width is that of the densest part of the key, found from its quantiles by a job over this one column.
+    """
+    steps = 1000
+    n, marks = df.agg(F.count(key), F.percentile_approx(key, [i / steps for i in range(steps + 1)])).first()
+    if n <= rows:
+        return F.lit(0).cast("bigint")
+    apart = -(-rows * steps // n)
+    return numeric_buckets(key, max(1, min(b - a for a, b in zip(marks, marks[apart:]))))
+
+
+def frequent(df: DataFrame, key: str, rows: int) -> Column:
+    """Whether a row's `key` is one of the few that have more than `rows` rows in `df`, or close to that."""
+    n = df.count()
+    found = df.freqItems([key], max(rows / n, 1e-4)).first()[0] if n > rows else []
+    return F.coalesce(F.col(key).isin([k for k in found if k is not None]), F.lit(None in found))
+
+
 def dense_ids(
     df: DataFrame,
     id_col: str,

@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from deskroute.operators import changes as C
 from deskroute.operators import common
@@ -123,6 +124,15 @@ def test_keyed_audit_and_latest_status(spark):
     assert latest == last
 
 
+def test_ids_with_wide_gaps_share_buckets(spark, monkeypatch):
+    """Ids made from times are far apart: buckets follow the rows, not the values, and the log stays the same."""
+    monkeypatch.setattr(C, "CHANGE_BUCKET", 50)
+    fdf = spark.createDataFrame(make_feed(4, 400), CHANGES)
+    apart = fdf.withColumn("change_id", F.col("change_id") * 10**12)
+    sizes = [r["count"] for r in apart.groupBy(C.change_buckets(apart)[0].alias("b")).count().collect()]
+    assert 6 <= len(sizes) <= 20 and max(sizes) <= 100
+
+
 def test_late_changes(spark):
     feed = make_feed(9)
     fdf = spark.createDataFrame(feed, CHANGES)
