@@ -131,6 +131,8 @@ def test_ids_with_wide_gaps_share_buckets(spark, monkeypatch):
     apart = fdf.withColumn("change_id", F.col("change_id") * 10**12)
     sizes = [r["count"] for r in apart.groupBy(C.change_buckets(apart)[0].alias("b")).count().collect()]
     assert 6 <= len(sizes) <= 20 and max(sizes) <= 100
+    logs = [[tuple(r)[2:] for r in C.audit_from_changes(feed).orderBy("log_id").collect()] for feed in (fdf, apart)]
+    assert logs[0] == logs[1]
 
 
 def test_late_changes(spark):
