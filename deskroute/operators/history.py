@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskroute.functions.vocab import QUEUES
-from deskroute.operators.changes import CHANGE_BUCKET, keyed_log
+from deskroute.operators.changes import busy_ticket, change_buckets, keyed_log
 from deskroute.operators.common import join_hot
 from deskroute.operators.sequence import numeric_buckets, prefix_aggregate, prefix_aggregates
 
@@ -36,7 +36,7 @@ def ticket_status_history(changes: DataFrame) -> DataFrame:
         ("since", "us", "max", True),
         ("step", F.col("starts").cast("long"), "sum", True),
         ("mark", F.col("ends").cast("long"), "sum", True),
-    ], order=["change_id"], buckets=[numeric_buckets("change_id", CHANGE_BUCKET)], partition=["ticket"]).where("ends")
+    ], order=["change_id"], buckets=change_buckets(changes), partition=["ticket"], split=busy_ticket(changes)).where("ends")
     following = run.select("ticket", (F.col("mark") - 1).alias("mark"), F.col("since").alias("until"))
     return run.where("starts").join(following, ["ticket", "mark"], "left").select(
         "ticket", "step", F.col("new_status").alias("status"), F.timestamp_micros("since").alias("started_at"),
