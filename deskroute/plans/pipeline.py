@@ -208,8 +208,7 @@ def append_log(store: TableStore, log: DataFrame) -> DataFrame:
     stored = store.read("assignment_log")
     scratch_root(store.spark)
     fresh = log.join(_stored_log_ids(stored), "change_id", "left_anti").checkpoint()
-    top = stored.agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("_m"))
-    numbered = C.number_log(fresh.crossJoin(F.broadcast(top)), F.col("_m")).drop("_m")
+    numbered = C.number_log(fresh, stored.agg(F.max("log_id")).first()[0] or 0)
     store.commit(append={"assignment_log": numbered.select("log_id", *C.LOG_COLUMNS)})
     return _last_folder(store, "assignment_log").select(*AUDIT_COLUMNS)
 
@@ -240,9 +239,7 @@ def apply_changes(store: TableStore, changes: DataFrame,
     # shared folder computes it once and cuts the lineage back to the feed.
     scratch_root(store.spark)
     log = C.change_log(table, changes, ops).checkpoint()
-    stored = store.read("assignment_log")
-    top = stored.agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("_m"))
-    numbered = C.number_log(log.crossJoin(F.broadcast(top)), F.col("_m")).drop("_m")
+    numbered = C.number_log(log, store.read("assignment_log").agg(F.max("log_id")).first()[0] or 0)
     store.commit(replace={"request_automation": merged},
                  append={"assignment_log": numbered.select("log_id", *C.LOG_COLUMNS)})
     return _last_folder(store, "assignment_log").select(*C.LOG_COLUMNS)
