@@ -19,7 +19,7 @@ from deskroute.operators import history as H
 from deskroute.operators import upkeep as U
 from deskroute.operators import validate as V
 from deskroute.operators.normalize import map_pools
-from deskroute.operators.sequence import dense_ids, numeric_buckets
+from deskroute.operators.sequence import dense_ids, even_buckets, numeric_buckets
 from deskroute.plans.pipeline import RoutingPlan
 from deskroute.sources.delimited import POSITION, read_records
 from deskroute.sources.schemas import DEVELOPER_LIMITS, DEVELOPERS, TICKETS
@@ -133,8 +133,9 @@ def run_daily_cycle(spark: SparkSession, root: str) -> DataFrame:
     updated = U.update_log(returned).withColumnRenamed("log_id", "place")
     stages = [C.change_log(assignments, changes).withColumnRenamed("change_id", "place"), updated, inserted]
     log = reduce(DataFrame.unionByName, [s.select(*columns).withColumn("stage", F.lit(i)) for i, s in enumerate(stages)])
-    numbered = dense_ids(written(log, "daily-log"), "log_id", order=["stage", "place", "old_status"],
-                         buckets=[F.col("stage"), numeric_buckets("place")])
+    log = written(log, "daily-log")
+    numbered = dense_ids(log, "log_id", order=["stage", "place", "old_status"], buckets=[F.col("stage"), F.when(
+        F.col("stage") == 0, even_buckets(log.where("stage = 0"), "place", C.CHANGE_BUCKET)).otherwise(numeric_buckets("place"))])
     return write_together(fresh_dir(spark, "daily-cycle"), {
         "request_automation": table.unionByName(assigned), "assignment_log": numbered.drop("stage", "place"),
         "stranded_tickets": stranded.unionByName(unmatched.select("ticket"))})["request_automation"]
