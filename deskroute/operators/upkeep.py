@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from deskroute.functions.keys import fold_case, normalize_key, round_robin_slot, stamp_time
 from deskroute.functions.vocab import REASON_CATEGORY, REASON_POOL, REASON_SKILL
-from deskroute.operators.common import join_hot
+from deskroute.operators.common import broadcast_if_small, join_hot
 from deskroute.operators.routing import (
     ASSIGNMENT_COLUMNS,
     TICKET_BUCKET,
@@ -123,7 +123,7 @@ def refresh_fields(assignments: DataFrame, tickets: DataFrame, developers: DataF
     known_devs = developers.where("dev_id is not null").select("dev_id", F.struct(*DEVELOPER_FIELDS).alias("_dev"))
     rows = assignments.withColumn("_row", F.monotonically_increasing_id())
     rows = join_hot(rows, known_tickets, "ticket", "_row", "left", counted=assignments)
-    rows = join_hot(rows, known_devs, "dev_id", "_row", "left", counted=assignments)
+    rows = rows.join(broadcast_if_small(known_devs), "dev_id", "left")
     source = {**{c: "_ticket" for c in TICKET_FIELDS}, **{c: "_dev" for c in DEVELOPER_FIELDS}}
     fresh = {c: F.when(F.col(s).isNotNull(), F.col(f"{s}.{c}")).otherwise(F.col(c)) for c, s in source.items()}
     table = rows.select(*[fresh[c].alias(c) if c in fresh else F.col(c) for c in assignments.columns])
