@@ -10,6 +10,10 @@ from pyspark.sql import types as T
 from deskroute.sources.store import TableStore
 from deskroute.sources.tables import table_path
 
+# What a micro-batch reads. Each one also reads what earlier ones left and starts a number of jobs, so a backlog
+# of many small files is taken in few batches that keep all tasks busy.
+BATCH_BYTES = 1 << 30
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -19,11 +23,13 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def stream_files(spark: SparkSession, path: str, schema: T.StructType,
-                 max_files: int | None = 1) -> DataFrame:
-    """Parquet files under `path` read as a stream under `schema`, `max_files` per micro-batch,
-    oldest first. A single file is read through its folder with a name filter."""
+                 max_files: int | None = 1, max_bytes: int | None = None) -> DataFrame:
+    """Parquet files under `path` read as a stream under `schema`, oldest first, `max_files` per micro-batch
+    or, if given, about `max_bytes` of them. A single file is read through its folder with a name filter."""
     reader = spark.readStream.schema(schema)
-    if max_files is not None:
+    if max_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    elif max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if _is_dir(spark, path):
         return reader.parquet(path)
@@ -32,8 +38,9 @@ def stream_files(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def stream_table(spark: SparkSession, root: str, name: str, schema: T.StructType,
-                 max_files: int | None = 1) -> DataFrame:
-    return stream_files(spark, table_path(root, name), schema, max_files)
+                 max_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A table read as a stream in micro-batches of about `max_bytes`, however many files hold it."""
+    return stream_files(spark, table_path(root, name), schema, max_bytes=max_bytes)
 
 
 def committed_batch(store: TableStore, query: str) -> int:

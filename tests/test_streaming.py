@@ -12,7 +12,7 @@ from deskroute.operators import changes as C
 from deskroute.sources.schemas import ASSIGNMENTS, CHANGES
 from deskroute.sources.store import TableStore
 from deskroute.streaming import changes as SC
-from deskroute.streaming.sources import stream_files
+from deskroute.streaming.sources import run_available, stream_files, stream_table
 from tests.test_changes import make_feed, make_table
 
 
@@ -72,3 +72,11 @@ def test_changes_in_any_file_order_are_applied(spark, tmp_path):
         SC.stream_apply_changes(store, stream_files(spark, src, CHANGES), ck)
     assert sorted(r.change_id for r in SC.final_log(store).collect()) == [4, 5]
     assert sorted(r.ticket for r in store.read("request_automation").collect()) == [4, 5]
+
+
+def test_many_small_files_make_one_batch(spark, tmp_path):
+    _write_parts(spark, make_feed(13, 60), CHANGES, str(tmp_path / "assignment_changes.parquet"), 6)
+    sizes = []
+    run_available(stream_table(spark, str(tmp_path), "assignment_changes", CHANGES),
+                  lambda batch, _: sizes.append(batch.count()), str(tmp_path / "ck"), "sizes")
+    assert sizes == [len(make_feed(13, 60))]
