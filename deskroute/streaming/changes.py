@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from deskroute.operators import changes as C
 from deskroute.operators.common import join_hot
 from deskroute.sources.store import TableStore
+from deskroute.sources.tables import written
 from deskroute.streaming.sources import committed_batch, run_available
 
 
@@ -28,12 +29,12 @@ def audit_batch(batch: DataFrame, state: DataFrame | None) -> tuple[DataFrame, D
     if state is None:
         return C.keyed_log(batch), latest(batch)
     last = state.select("ticket", F.col("last_change_id").alias("_last"))
-    fresh = (join_hot(batch, last, "ticket", "change_id", "left")
-             .where(F.col("_last").isNull() | (F.col("change_id") > F.col("_last"))).select(batch.columns))
+    fresh = written(join_hot(batch, last, "ticket", "change_id", "left", counted=batch)
+                    .where(F.col("_last").isNull() | (F.col("change_id") > F.col("_last"))).select(batch.columns), "fresh")
     known = state.join(fresh.select("ticket").distinct(), "ticket", "left_semi").select(
         F.col("last_change_id").alias("change_id"), "ticket", F.when(F.col("is_live"), C.UPDATE).otherwise(C.DELETE).alias("op"),
         "status", F.col("last_changed_at").alias("changed_at"))
-    log = C.keyed_log(fresh.unionByName(known, allowMissingColumns=True))
+    log = C.keyed_log(written(fresh.unionByName(known, allowMissingColumns=True), "followed"))
     return log.join(known.select("change_id"), "change_id", "left_anti"), C.merge_latest(state, latest(fresh))
 
 
