@@ -70,12 +70,11 @@ def stream_apply_changes(store: TableStore, changes: DataFrame, checkpoint: str,
         if store.has("applied_changes"):
             lowest = batch.agg(F.min("change_id")).first()[0]
             applied = store.read("applied_changes").where(F.col("change_id") >= F.lit(lowest))
-            fresh = batch.join(applied, "change_id", "left_anti")
+            fresh = written(batch.join(applied, "change_id", "left_anti"), "fresh")
         table = store.read("request_automation")
         stored_log = store.read("assignment_log")
-        top = stored_log.agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("_m"))
-        log = C.change_log(table, fresh)
-        numbered = C.number_log(log.crossJoin(F.broadcast(top)), F.col("_m")).drop("_m")
+        log = written(C.change_log(table, fresh), "batch-log")
+        numbered = C.number_log(log, stored_log.agg(F.max("log_id")).first()[0] or 0)
         store.commit(replace={"request_automation": C.merge_changes(table, fresh)},
                      append={"assignment_log": numbered.select("log_id", *C.LOG_COLUMNS),
                              "applied_changes": fresh.select("change_id").distinct()},
