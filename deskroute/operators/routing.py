@@ -49,8 +49,11 @@ CARRIED = ["priority", "severity", "days_open"]
 
 
 def dedupe_tickets(tickets: DataFrame) -> DataFrame:
-    """One row per ticket number; repeated numbers are whole-row copies of one ticket."""
-    return tickets.dropDuplicates(["ticket"])
+    """One row per ticket number; repeated numbers are whole-row copies of one ticket.
+
+    Few tickets are repeated, so rows are dealt first and sorted once, not before the shuffle as well.
+    """
+    return tickets.repartition("ticket").dropDuplicates(["ticket"])
 
 
 def queue_documents(mapped_requests: DataFrame) -> DataFrame:

@@ -103,14 +103,17 @@ def route_new(store: TableStore, tickets: DataFrame, requests: DataFrame,
         fresh = fresh.join(store.read("routed_tickets"), "ticket", "left_anti")
     plan = RoutingPlan(fresh, requests, developers)
     plan.documents = store.stage("queue_documents", plan.documents)
+    arrived = store.stage("arrived_tickets", plan.view_core)
     offsets = store.read("queue_counts") if store.has("queue_counts") else None
-    dealt, counts = deal_batch(store.stage("arrived_tickets", plan.view_core), offsets, plan.ranked_devs, "ticket")
-    pools = plan.pooled.select(fold_case("mapped_filed_against").alias("_q")).distinct()
-    assigned = dealt.select("ticket")
+    dealt, counts = deal_batch(arrived, offsets, plan.ranked_devs, "ticket")
+    # Which tickets are dealt follows from their queue alone, so the other tables need no second dealing.
+    pools = F.broadcast(plan.pooled.select(fold_case("mapped_filed_against").alias("_q")).distinct())
+    ready = F.broadcast(plan.documents.select(fold_case("category").alias("_q")).join(pools, "_q", "left_semi"))
+    routed = arrived.join(pools, fold_case("filed_against") == F.col("_q"), "left_semi").select("ticket")
+    waiting = fresh.join(ready, fold_case("FiledAgainst") == F.col("_q"), "left_anti")
     version = store.commit(
-        replace={"queue_counts": counts.join(F.broadcast(pools), "_q", "left_semi"),
-                 "waiting_tickets": R.dedupe_tickets(fresh).join(assigned, "ticket", "left_anti")},
-        append={"request_automation": R.assignments_from_dealt(dealt, plan.documents), "routed_tickets": assigned},
+        replace={"queue_counts": counts.join(pools, "_q", "left_semi"), "waiting_tickets": R.dedupe_tickets(waiting)},
+        append={"request_automation": R.assignments_from_dealt(dealt, plan.documents), "routed_tickets": routed},
         meta=meta)
     return store.spark.read.parquet(store.manifest(version)["request_automation"][-1])
 

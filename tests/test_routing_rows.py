@@ -67,6 +67,21 @@ def test_tickets_wait_for_a_document(spark, tmp_path):
     assert {r.ticket for r in second.collect()} == {2, 3}
 
 
+def test_a_run_ranks_its_tickets_once(spark, tmp_path, monkeypatch):
+    """Only the assignments are dealt; the tables written beside them follow from the tickets' queues."""
+    plans, write = {}, TableStore._write
+
+    def noted(store, name, df):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return write(store, name, df)
+
+    monkeypatch.setattr(TableStore, "_write", noted)
+    route_new(TableStore(spark, str(tmp_path / "store")), rows(spark, "helpdesk_tickets", ticket(1, "Hardware")),
+              rows(spark, "service_requests", *REQUESTS), rows(spark, "developers", *DEVELOPERS))
+    assert {"waiting_tickets", "routed_tickets"} < set(plans)
+    assert [name for name, plan in plans.items() if "Window" in plan] == ["request_automation"]
+
+
 def test_every_new_ticket_is_routed_once(spark, tmp_path):
     """All 7,000 tickets are dealt in one run, each once; sending them again deals none."""
     store = TableStore(spark, str(tmp_path / "store"))
