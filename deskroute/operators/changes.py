@@ -12,23 +12,29 @@ before it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskroute.operators.common import join_hot
 from deskroute.operators.sequence import (
+    GROUP_KEYS,
+    deal_groups,
     dense_ids,
     even_buckets,
     frequent,
     prefix_aggregate,
     prefix_aggregates,
+    running_aggregates,
 )
 from deskroute.sources.schemas import ASSIGNMENTS
+from deskroute.sources.tables import written
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 ALL_OPS = (INSERT, UPDATE, DELETE)
 # Changes per bucket in the running aggregates; only tickets with more of them are cut into buckets.
-CHANGE_BUCKET = 1 << 18
+CHANGE_BUCKET = 1 << 16
+# Changes that one task sorts, about: a longer feed takes more tasks, not larger ones.
+TASK_CHANGES = 1 << 18
 LOG_COLUMNS = ["change_id", "ticket", "action_type", "action_time", "old_status", "new_status"]
 
 
@@ -47,11 +53,23 @@ def change_buckets(changes: DataFrame) -> list[Column]:
     return [even_buckets(changes, "change_id", CHANGE_BUCKET)]
 
 
-def busy_ticket(changes: DataFrame) -> Column:
+def busy_ticket(changes: DataFrame) -> Column | bool:
     """Whether a ticket has so many changes that one task should not hold them all."""
     return frequent(changes, "ticket", CHANGE_BUCKET)
 
 
+def feed_tasks(changes: DataFrame) -> int | None:
+    """Tasks for a feed of this length; None leaves a short one to Spark."""
+    tasks = changes.count() // TASK_CHANGES
+    return tasks if tasks > changes.sparkSession.sparkContext.defaultParallelism else None
+
+
+def deal_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """Deal rows of the feed `changes` to tasks by ticket, busy tickets in several parts."""
+    return deal_groups(rows, buckets=change_buckets(changes), partition=["ticket"], split=busy_ticket(changes),
+                       tasks=feed_tasks(changes))
+
+
 def late_changes(changes: DataFrame) -> DataFrame:
     """Changes whose changed_at is earlier than the latest changed_at of any earlier change.
 
@@ -86,15 +104,20 @@ def _keyed_changes(changes: DataFrame) -> DataFrame:
 
 
 def keyed_log(changes: DataFrame) -> DataFrame:
-    """The keyed audit log without log ids: INSERT, UPDATE or DELETE per change as the ticket's state dictates.
+    """The keyed audit log without log ids: INSERT, UPDATE or DELETE per change as the ticket's state dictates."""
+    return dealt_log(changes).drop(*GROUP_KEYS)
+
+
+def dealt_log(changes: DataFrame) -> DataFrame:
+    """`keyed_log` with its rows still dealt by ticket, for more running values per ticket.
 
     A ticket's state before a change is set by its previous upsert or delete: live with that
     upsert's status, or not live. That previous change is a running maximum led by change_id. Where
     it is the change itself, the row is a redelivery and is skipped.
     """
     before = F.struct("change_id", "_kind", "status")
-    s = prefix_aggregate(_keyed_changes(changes), before, "_before", order=["change_id"], buckets=change_buckets(changes),
-                         partition=["ticket"], split=busy_ticket(changes), how="max", inclusive=False)
+    rows = deal_changes(_keyed_changes(changes).select("change_id", "ticket", "_kind", "status", "changed_at"), changes)
+    s = running_aggregates(rows, [("_before", before, "max", False)], ["change_id"])
     s = s.where(~F.col("_before.change_id").eqNullSafe(F.col("change_id")))
     live = F.coalesce(F.col("_before._kind") == "U", F.lit(False))
     action = (F.when((F.col("_kind") == "U") & ~live, F.lit("INSERT"))
@@ -102,14 +125,15 @@ def keyed_log(changes: DataFrame) -> DataFrame:
               .when(live, F.lit("DELETE")))
     old = F.when(live, F.col("_before.status"))
     new = F.when(F.col("_kind") == "U", F.col("status"))
-    return s.select("change_id", "ticket", action.alias("action_type"),
+    return s.select(*GROUP_KEYS, "change_id", "ticket", action.alias("action_type"),
                     F.col("changed_at").alias("action_time"), old.alias("old_status"),
                     new.alias("new_status")).where(F.col("action_type").isNotNull())
 
 
 def audit_from_changes(changes: DataFrame) -> DataFrame:
     """`keyed_log` with log ids that number its rows in change_id order."""
-    numbered = dense_ids(keyed_log(changes), "log_id", order=["change_id"], buckets=change_buckets(changes))
+    log = written(keyed_log(changes), "keyed-log")
+    numbered = dense_ids(log, "log_id", order=["change_id"], buckets=change_buckets(changes), tasks=feed_tasks(log))
     return numbered.select("log_id", *LOG_COLUMNS)
 
 
@@ -262,6 +286,6 @@ def number_log(log: DataFrame, start_after: Column | int = 0) -> DataFrame:
     The log is read several times, so it should be stored.
     """
     numbered = dense_ids(log, "_n", order=["change_id", "action_type", "old_status"],
-                         buckets=change_buckets(log))
+                         buckets=change_buckets(log), tasks=feed_tasks(log))
     start = F.lit(start_after) if isinstance(start_after, int) else start_after
     return numbered.withColumn("log_id", (F.col("_n") + start).cast("bigint")).drop("_n")

@@ -27,7 +27,8 @@ def prefix_aggregates(
     order: list[Column | str],
     buckets: list[Column],
     partition: list[Column | str] = (),
-    split: Column | None = None,
+    split: Column | bool | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add several running aggregates over the same groups and order in one pass.
 
@@ -38,28 +39,60 @@ def prefix_aggregates(
     `order` (ascending, nulls first): a row never sorts before a row of an earlier bucket. Ties
     in `order` are broken arbitrarily but consistently, as a ROWS frame does. `split`, a condition
     on the group, says which groups are cut into buckets: where most groups are small, only the
-    large ones need to be. Without it, all are.
+    large ones need to be. Without it, all are. `tasks` sets how many tasks share the rows.
 
     The group and bucket keys are packed into two structs, which compare nulls as equal, so the
     join to the bucket offsets is a plain equi-join on the keys the rows are already partitioned
     by: the big side is shuffled once, for the window. Totals are summed up before they are moved.
     """
+    grouped = _with_group(df, buckets, partition, split)
+    return running_aggregates(grouped, specs, order, tasks).drop(*GROUP_KEYS)
+
+
+# The group and the bucket of a row, as columns that several steps can share.
+GROUP_KEYS = ["_pg", "_pb"]
+
+
+def _with_group(df: DataFrame, buckets: list[Column], partition: list[Column | str], split: Column | bool | None) -> DataFrame:
     parts = [_as_col(p) for p in partition]
     gkey = F.struct(*[p.alias(f"g{i}") for i, p in enumerate(parts)]) if parts else F.lit(0)
     bkey = F.struct(*[b.alias(f"b{i}") for i, b in enumerate(buckets)])
-    x = df.withColumns({"_pg": gkey, "_pb": bkey if split is None else F.when(split, bkey),
-                        **{f"_pv{i}": _as_col(v) for i, (_, v, _, _) in enumerate(specs)}})
+    return df.withColumns({"_pg": gkey, "_pb": bkey if split is None else F.when(F.lit(split), bkey)})
+
+
+def deal_groups(df: DataFrame, *, buckets: list[Column], partition: list[Column | str],
+                split: Column | bool | None = None, tasks: int | None = None) -> DataFrame:
+    """Deal rows to tasks by group and bucket, so that `running_aggregates` and `next_value` can follow in turn.
+
+    None of these steps moves the rows again. The arguments are those of `prefix_aggregates`.
+    """
+    # Spark drops a constant bucket from the keys of a window, and would move rows again that were dealt by it.
+    return _dealt(_with_group(df, buckets, partition, split), tasks, ["_pg"] if split is False else GROUP_KEYS)
+
+
+def _dealt(grouped: DataFrame, tasks: int | None, keys: list[str] = GROUP_KEYS) -> DataFrame:
+    return grouped.repartition(*([] if tasks is None else [tasks]), *keys)
+
+
+def _in_bucket(order: list[Column | str]):
+    return Window.partitionBy(*GROUP_KEYS).orderBy(*[_as_col(o) for o in order])
+
+
+def running_aggregates(grouped: DataFrame, specs: list[tuple[str, Column | str, str, bool]], order: list[Column | str],
+                       tasks: int | None = None) -> DataFrame:
+    """`prefix_aggregates` over rows that carry their GROUP_KEYS, which they keep."""
+    x = grouped.withColumns({f"_pv{i}": _as_col(v) for i, (_, v, _, _) in enumerate(specs)})
     aggs = {"sum": F.sum, "max": F.max}
     totals = x.where(F.col("_pb").isNotNull()).groupBy("_pg", "_pb").agg(
         *[aggs[how](f"_pv{i}").alias(f"_pt{i}") for i, (_, _, how, _) in enumerate(specs)])
     earlier = Window.partitionBy("_pg").orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pg", "_pb", *[aggs[how](f"_pt{i}").over(earlier).alias(f"_po{i}")
                                             for i, (_, _, how, _) in enumerate(specs)])
-    ordered = Window.partitionBy("_pg", "_pb").orderBy(*[_as_col(o) for o in order])
+    ordered = _in_bucket(order)
     local = {f"_pl{i}": aggs[how](f"_pv{i}").over(
         ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1))
         for i, (_, _, how, inclusive) in enumerate(specs)}
-    joined = x.withColumns(local).join(offsets, ["_pg", "_pb"], "left")
+    joined = (x if tasks is None else _dealt(x, tasks)).withColumns(local).join(offsets, GROUP_KEYS, "left")
     outs = {}
     for i, (out_col, _, how, _) in enumerate(specs):
         if how == "sum":
@@ -67,8 +100,17 @@ def prefix_aggregates(
                              + F.coalesce(F.col(f"_po{i}"), F.lit(0)))
         else:
             outs[out_col] = F.greatest(F.col(f"_pl{i}"), F.col(f"_po{i}"))
-    temp = ["_pg", "_pb"] + [f"{t}{i}" for i in range(len(specs)) for t in ("_pv", "_pl", "_po")]
-    return joined.withColumns(outs).drop(*temp)
+    return joined.withColumns(outs).drop(*[f"{t}{i}" for i in range(len(specs)) for t in ("_pv", "_pl", "_po")])
+
+
+def next_value(grouped: DataFrame, value: str, out_col: str, order: list[Column | str]) -> DataFrame:
+    """Add `out_col`, the `value` of the group's next row in `order`, to rows that carry their GROUP_KEYS."""
+    held = F.struct(F.col(value).alias("v"))  # tells a next row without a value from no next row
+    firsts = grouped.where(F.col("_pb").isNotNull()).groupBy("_pg", "_pb").agg(
+        F.min(F.struct(*[_as_col(o).alias(f"o{i}") for i, o in enumerate(order)], held.alias("held"))).alias("_first"))
+    later = firsts.select("_pg", "_pb", F.lead("_first.held").over(Window.partitionBy("_pg").orderBy("_pb")).alias("_later"))
+    return (grouped.withColumn("_next", F.lead(held).over(_in_bucket(order))).join(later, GROUP_KEYS, "left")
+            .withColumn(out_col, F.coalesce("_next", "_later")["v"]).drop("_next", "_later"))
 
 
 def prefix_aggregate(
@@ -81,12 +123,13 @@ def prefix_aggregate(
     partition: list[Column | str] = (),
     how: str = "sum",
     inclusive: bool = True,
-    split: Column | None = None,
+    split: Column | bool | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add `out_col` = the running `how` of `value` within each partition group; see
     `prefix_aggregates`."""
     return prefix_aggregates(df, [(out_col, value, how, inclusive)], order=order,
-                             buckets=buckets, partition=partition, split=split)
+                             buckets=buckets, partition=partition, split=split, tasks=tasks)
 
 
 def running_count(
@@ -98,6 +141,7 @@ def running_count(
     partition: list[Column | str] = (),
     where: Column | None = None,
     inclusive: bool = True,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Running count of rows (or of rows meeting `where`) within each group, in `order`.
 
@@ -105,7 +149,7 @@ def running_count(
     """
     value = F.lit(1) if where is None else F.when(where, F.lit(1)).otherwise(F.lit(0))
     out = prefix_aggregate(df, value.cast("bigint"), out_col, order=order, buckets=buckets,
-                           partition=partition, how="sum", inclusive=inclusive)
+                           partition=partition, how="sum", inclusive=inclusive, tasks=tasks)
     return out.withColumn(out_col, F.col(out_col).cast("bigint"))
 
 
@@ -128,11 +172,11 @@ def even_buckets(df: DataFrame, key: str, rows: int) -> Column:
     return numeric_buckets(key, max(1, min(b - a for a, b in zip(marks, marks[apart:]))))
 
 
-def frequent(df: DataFrame, key: str, rows: int) -> Column:
-    """Whether a row's `key` is one of the few that have more than `rows` rows in `df`, or close to that."""
+def frequent(df: DataFrame, key: str, rows: int) -> Column | bool:
+    """Whether a row's `key` is one of the few that have more than `rows` rows in `df`, or close to that; False if none is."""
     n = df.count()
     found = df.freqItems([key], max(rows / n, 1e-4)).first()[0] if n > rows else []
-    return F.coalesce(F.col(key).isin([k for k in found if k is not None]), F.lit(None in found))
+    return bool(found) and F.coalesce(F.col(key).isin([k for k in found if k is not None]), F.lit(None in found))
 
 
 def dense_ids(
@@ -143,7 +187,8 @@ def dense_ids(
     buckets: list[Column],
     start: int = 1,
     partition: list[Column | str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Dense ids start, start+1, ... in `order` (within `partition` groups when given)."""
-    out = running_count(df, "_dense", order=order, buckets=buckets, partition=partition)
+    out = running_count(df, "_dense", order=order, buckets=buckets, partition=partition, tasks=tasks)
     return out.withColumn(id_col, (F.col("_dense") + F.lit(start - 1)).cast("bigint")).drop("_dense")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from deskroute.operators import changes as C
 from deskroute.operators import common
+from deskroute.operators.history import ticket_status_history
 from deskroute.sources.schemas import ASSIGNMENTS, CHANGES
 from deskroute.sources.store import TableStore
 
@@ -158,3 +159,28 @@ def test_store_publishes_together_and_keeps_old_versions(spark, tmp_path):
     assert store.read("a").count() == 3 and store.read("log").count() == 2
     store.commit(append={"log": spark.range(4)})
     assert store.read("log").count() == 6 and store.read("log", 1).count() == 2
+
+
+def exchanges(df):
+    return df._jdf.queryExecution().sparkPlan().toString().count("Join"), df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_log_moves_the_feed_once(spark):
+    """Without busy tickets, one shuffle by ticket serves every running value."""
+    assert exchanges(C.keyed_log(spark.createDataFrame(make_feed(3), CHANGES))) == (0, 1)
+
+
+def test_history_of_busy_tickets(spark, monkeypatch):
+    """Stays that end in a later bucket are those found with whole tickets in one task."""
+    feed = spark.createDataFrame(make_feed(4), CHANGES)
+    whole = Counter(tuple(r) for r in ticket_status_history(feed).collect())
+    monkeypatch.setattr(C, "CHANGE_BUCKET", 8)
+    assert Counter(tuple(r) for r in ticket_status_history(feed).collect()) == whole
+
+
+def test_long_feeds_take_more_tasks(spark, monkeypatch):
+    feed = spark.createDataFrame(make_feed(5), CHANGES)
+    want = sorted(tuple(r) for r in C.audit_from_changes(feed).select("log_id", "change_id").collect())
+    monkeypatch.setattr(C, "TASK_CHANGES", 5)
+    assert f", {feed.count() // 5})" in C.keyed_log(feed)._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in C.audit_from_changes(feed).select("log_id", "change_id").collect()) == want
