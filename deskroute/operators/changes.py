@@ -23,7 +23,6 @@ from deskroute.operators.sequence import (
     even_buckets,
     frequent,
     prefix_aggregate,
-    prefix_aggregates,
     running_aggregates,
 )
 from deskroute.sources.schemas import ASSIGNMENTS
@@ -224,36 +223,36 @@ def change_log(table: DataFrame, changes: DataFrame, ops: tuple[str, ...] = ALL_
     each update or delete listing ranks 1..k for the k inserts before it, so no pair is formed
     that is not logged.
     """
-    applied = _applied(changes, ops).where(F.col("ticket").isNotNull()
-                                           | (F.col("_op") == INSERT))
-    ins_log = applied.where(F.col("_op") == INSERT).select(*_log_row(
-        F.col("change_id"), F.col("ticket"), "INSERT", F.col("changed_at"), F.lit(None),
-        F.col("status")))
-    keyed = applied.where(F.col("ticket").isNotNull()).select(
-        "change_id", "ticket", "_op", "status", "changed_at")
+    def insert_log(inserts: DataFrame) -> DataFrame:
+        return inserts.where(F.col("_op") == INSERT).select(*_log_row(
+            F.col("change_id"), F.col("ticket"), "INSERT", F.col("changed_at"), F.lit(None), F.col("status")))
+
     if not set(ops) & {UPDATE, DELETE}:
-        return ins_log
+        return insert_log(_applied(changes, ops))
+    kept = changes.withColumn("_op", op_kind("op")).where(
+        F.col("_op").isin(*ops) & (F.col("ticket").isNotNull() | (F.col("_op") == INSERT)))
+    dealt = deal_changes(kept.select("change_id", "ticket", "_op", "status", "changed_at"), changes)
+    copies = Window.partitionBy(*GROUP_KEYS, "change_id").orderBy("change_id")
+    once = dealt.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
     is_ins = F.when(F.col("_op") == INSERT, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
     is_del = F.when(F.col("_op") == DELETE, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
-    run = prefix_aggregates(keyed, [
+    run = running_aggregates(once, [
         ("_epoch", is_del, "sum", False),
         ("_ins_total", is_ins, "sum", True),
-        ("_upd_before", F.when(F.col("_op") == UPDATE, F.col("change_id")), "max", False),
+        ("_upd_before", F.when(F.col("_op") == UPDATE, F.struct("change_id", "status")), "max", False),
         ("_del_before", F.when(F.col("_op") == DELETE, F.col("change_id")), "max", False),
-    ], order=["change_id"], buckets=change_buckets(changes), partition=["ticket"], split=busy_ticket(changes))
+    ], ["change_id"])
     # Inserts before the epoch began: the running insert count at the delete that opened it.
-    at_delete = keyed.where(F.col("_op") == DELETE).select("change_id").join(
-        run.select("change_id", "_ins_total"), "change_id", "inner").select(
-        F.col("change_id").alias("_del_before"), F.col("_ins_total").alias("_ins_start"))
-    ranked = (run.join(at_delete, "_del_before", "left")
-              .withColumn("_ins", F.col("_ins_total") - F.coalesce(F.col("_ins_start"), F.lit(0)))
-              .withColumn("_prev_upd", F.when(
-                  F.col("_del_before").isNull() | (F.col("_upd_before") > F.col("_del_before")),
-                  F.col("_upd_before"))))
-    upd_status = keyed.where(F.col("_op") == UPDATE).select(
-        F.col("change_id").alias("_prev_upd"), F.col("status").alias("_prev_status"))
-    acts = (ranked.where(F.col("_op").isin(UPDATE, DELETE))
-            .join(upd_status, "_prev_upd", "left"))
+    run = running_aggregates(run, [
+        ("_ins_start", F.when(F.col("_op") == DELETE, F.col("_ins_total")), "max", False)], ["change_id"])
+    last_upd = F.when(F.col("_del_before").isNull() | (F.col("_upd_before.change_id") > F.col("_del_before")),
+                      F.col("_upd_before"))
+    ranked = written(run.select(
+        "change_id", "ticket", "_op", "status", "changed_at", "_epoch",
+        (F.col("_ins_total") - F.coalesce(F.col("_ins_start"), F.lit(0))).alias("_ins"),
+        last_upd["change_id"].alias("_prev_upd"), last_upd["status"].alias("_prev_status")), "ranked-changes")
+    ins_log = insert_log(ranked)
+    acts = ranked.where(F.col("_op").isin(UPDATE, DELETE))
     action = F.when(F.col("_op") == UPDATE, F.lit("UPDATE")).otherwise(F.lit("DELETE"))
     new = F.when(F.col("_op") == UPDATE, F.col("status"))
 

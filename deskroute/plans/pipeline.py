@@ -192,11 +192,11 @@ def losses(plan: RoutingPlan, assignments: DataFrame | None = None) -> DataFrame
 # Applying the change feed to stored tables
 
 
-def _stored_log_ids(log: DataFrame) -> DataFrame:
-    """Change ids the stored log already holds (rows written by this library carry them)."""
-    if "change_id" not in log.columns:
-        return log.sparkSession.createDataFrame([], "change_id bigint")
-    return log.where(F.col("change_id").isNotNull()).select("change_id").distinct()
+def _not_logged(log: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of changes that the stored log does not hold yet (rows written by this library carry their change ids)."""
+    if "change_id" not in stored.columns:
+        return log
+    return log.join(stored.where(F.col("change_id").isNotNull()).select("change_id").distinct(), "change_id", "left_anti")
 
 
 def append_log(store: TableStore, log: DataFrame) -> DataFrame:
@@ -207,7 +207,7 @@ def append_log(store: TableStore, log: DataFrame) -> DataFrame:
     """
     stored = store.read("assignment_log")
     scratch_root(store.spark)
-    fresh = log.join(_stored_log_ids(stored), "change_id", "left_anti").checkpoint()
+    fresh = _not_logged(log, stored).checkpoint()
     numbered = C.number_log(fresh, stored.agg(F.max("log_id")).first()[0] or 0)
     store.commit(append={"assignment_log": numbered.select("log_id", *C.LOG_COLUMNS)})
     return _last_folder(store, "assignment_log").select(*AUDIT_COLUMNS)

@@ -170,6 +170,14 @@ def test_log_moves_the_feed_once(spark):
     assert exchanges(C.keyed_log(spark.createDataFrame(make_feed(3), CHANGES))) == (0, 1)
 
 
+def test_trigger_log_ranks_changes_without_joins(spark, monkeypatch):
+    """Changes without an earlier delete or update share no join key, which would bring them all to one task."""
+    found, write = {}, C.written
+    monkeypatch.setattr(C, "written", lambda df, label: found.update({label: exchanges(df)}) or write(df, label))
+    C.change_log(spark.createDataFrame(make_table(3), ASSIGNMENTS), spark.createDataFrame(make_feed(3), CHANGES))
+    assert found == {"ranked-changes": (0, 1)}
+
+
 def test_history_of_busy_tickets(spark, monkeypatch):
     """Stays that end in a later bucket are those found with whole tickets in one task."""
     feed = spark.createDataFrame(make_feed(4), CHANGES)
