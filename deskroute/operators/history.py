@@ -1,7 +1,7 @@
 """How long tickets stay in each status, from the keyed audit log; and whether table and log agree.
 
-One ticket can hold a tenth of the log, so each ticket's rows are numbered in buckets, and the row that
-ends a stay is found by its number instead of a window over the ticket. Medians are found the same way:
+One ticket can hold a tenth of the log, so busy tickets are cut into buckets. The log is dealt to tasks by ticket
+once; what follows, up to the row that ends a stay, is found where the rows are. Medians are found the same way:
 by running counts over ranges of durations, never by sorting a whole group in one task.
 """
 
@@ -11,9 +11,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskroute.functions.vocab import QUEUES
-from deskroute.operators.changes import busy_ticket, change_buckets, keyed_log
+from deskroute.operators.changes import dealt_log
 from deskroute.operators.common import join_hot
-from deskroute.operators.sequence import numeric_buckets, prefix_aggregate, prefix_aggregates
+from deskroute.operators.sequence import (
+    GROUP_KEYS,
+    next_value,
+    numeric_buckets,
+    prefix_aggregate,
+    running_aggregates,
+)
 
 # Microseconds per range of durations: an hour.
 DURATION_BUCKET = 3_600_000_000
@@ -29,16 +35,12 @@ def ticket_status_history(changes: DataFrame) -> DataFrame:
     """
     starts = (F.col("action_type") == "INSERT") | (
         (F.col("action_type") == "UPDATE") & ~F.col("old_status").eqNullSafe(F.col("new_status")))
-    log = keyed_log(changes).select(
-        "change_id", "ticket", "new_status", F.unix_micros("action_time").alias("us"), starts.alias("starts"),
+    log = dealt_log(changes).select(
+        *GROUP_KEYS, "change_id", "ticket", "new_status", F.unix_micros("action_time").alias("us"), starts.alias("starts"),
         (starts | (F.col("action_type") == "DELETE")).alias("ends"))
-    run = prefix_aggregates(log, [
-        ("since", "us", "max", True),
-        ("step", F.col("starts").cast("long"), "sum", True),
-        ("mark", F.col("ends").cast("long"), "sum", True),
-    ], order=["change_id"], buckets=change_buckets(changes), partition=["ticket"], split=busy_ticket(changes)).where("ends")
-    following = run.select("ticket", (F.col("mark") - 1).alias("mark"), F.col("since").alias("until"))
-    return run.where("starts").join(following, ["ticket", "mark"], "left").select(
+    run = running_aggregates(log, [
+        ("since", "us", "max", True), ("step", F.col("starts").cast("long"), "sum", True)], ["change_id"]).where("ends")
+    return next_value(run, "since", "until", ["change_id"]).where("starts").select(
         "ticket", "step", F.col("new_status").alias("status"), F.timestamp_micros("since").alias("started_at"),
         F.timestamp_micros("until").alias("ended_at"), (F.col("until") - F.col("since")).alias("duration_us"))
 
@@ -55,7 +57,7 @@ def exact_quantiles(rows: DataFrame, value: str, by: list[str], shares: dict[str
     ran = prefix_aggregate(counts, "_n", "_upto", order=[value], buckets=[numeric_buckets(value, width)], partition=by)
     group = F.struct(*by)  # compares nulls as equal
     totals = counts.groupBy(group.alias("_group")).agg(F.sum("_n").alias("_total"))
-    reached = ran.withColumn("_group", group).join(totals, "_group")
+    reached = ran.withColumn("_group", group).join(F.broadcast(totals), "_group")
     return reached.groupBy(*by).agg(*[
         F.min(F.when(F.col("_upto") * below >= F.col("_total") * above, F.col(value))).alias(name)
         for name, (above, below) in shares.items()])

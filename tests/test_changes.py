@@ -170,6 +170,10 @@ def test_log_moves_the_feed_once(spark):
     assert exchanges(C.keyed_log(spark.createDataFrame(make_feed(3), CHANGES))) == (0, 1)
 
 
+def test_history_moves_the_feed_once(spark):
+    assert exchanges(ticket_status_history(spark.createDataFrame(make_feed(3), CHANGES))) == (0, 1)
+
+
 def test_trigger_log_ranks_changes_without_joins(spark, monkeypatch):
     """Changes without an earlier delete or update share no join key, which would bring them all to one task."""
     found, write = {}, C.written
