@@ -93,11 +93,12 @@ def daily_status_flow(history: DataFrame, tickets: DataFrame) -> DataFrame:
     Stints are first counted per day, so what is summed up over the days is small.
     """
     by = ["queue", "status"]
-    stints = with_queue(history, tickets)
-    moves = [stints.select(*by, F.to_date(F.to_utc_timestamp(when, F.current_timezone())).alias("day"), F.lit(began).alias("began"), F.lit(1 - began).alias("over"))
-             for when, began in (("started_at", 1), ("ended_at", 0))]
-    counts = moves[0].unionByName(moves[1]).where("day is not null").groupBy(*by, "day").agg(
-        F.sum("began").alias("n_entered"), F.sum("over").alias("n_left"))
+    began, over = [F.to_date(F.to_utc_timestamp(when, F.current_timezone())) for when in ("started_at", "ended_at")]
+    spans = with_queue(history, tickets).groupBy(*by, began.alias("began"), over.alias("over")).agg(F.count(F.lit(1)).alias("n"))
+    moves = F.inline(F.array(*[F.struct(F.col(day).alias("day"), entered.alias("entered"), left.alias("left"))
+                               for day, entered, left in (("began", F.col("n"), F.lit(0)), ("over", F.lit(0), F.col("n")))]))
+    counts = spans.select(*by, moves).where("day is not null").groupBy(*by, "day").agg(
+        F.sum("entered").alias("n_entered"), F.sum("left").alias("n_left"))
     last = F.broadcast(counts.agg(F.max("day").alias("last")))
     days = counts.groupBy(*by).agg(F.min("day").alias("first")).crossJoin(last).select(
         *by, F.explode(F.sequence("first", "last")).alias("day"))
