@@ -35,6 +35,8 @@ SKETCHES, LEAST = 20, 3
 KEPT_WORDS = 500_000
 # Shingles are counted by this many bits of their hash, to put the rare ones first.
 COUNT_BITS = 18
+# Texts are sorted out by this many bits of their hash before they are moved.
+NODE_BITS = 24
 # The least lengths of classes of texts, each about a twentieth longer than the one before. Wider classes need fewer
 # keys in all, but texts that share a common passage then meet in pairs.
 LENGTHS = [1]
@@ -150,6 +152,28 @@ def shared_sketches(texts: DataFrame) -> DataFrame:
     return shared.join(shared.groupBy("node").agg(F.sum("size").alias("weight")), "node").drop("size")
 
 
+def likely_among(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The texts whose node is among the nodes, and a few others, found without moving any text.
+
+    Every task gets a table with a bit for each value that the first NODE_BITS bits of a node can have, so its
+    size does not grow with the nodes.
+    """
+    slot = F.shiftrightunsigned("node", 64 - NODE_BITS)
+    words = (nodes.select(F.shiftright(slot, 6).cast("int").alias("word"), slot.bitwiseAND(63).cast("int").alias("bit"))
+             .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas())
+    table = np.zeros(1 << NODE_BITS - 6, np.int64)
+    table[words["word"]] = words["bits"]
+    shared_table = texts.sparkSession.sparkContext.broadcast(table.view(np.uint64))
+
+    @F.pandas_udf("boolean")
+    def listed(column: pd.Series) -> pd.Series:
+        slots = column.to_numpy(np.int64).view(np.uint64) >> np.uint64(64 - NODE_BITS)
+        words = shared_table.value[slots >> np.uint64(6)]
+        return pd.Series((words >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool))
+
+    return texts.where(listed("node"))
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Those of the pairs (a, b) of nodes whose texts are similar."""
     @F.pandas_udf("double")
@@ -254,7 +278,8 @@ def similar_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     """Groups of different texts that are linked by similarity: node (`xxhash64(text)`) and component."""
     texts = docs.where("text is not null").select(F.xxhash64("text").alias("node"), "text")
     shared = stored(shared_sketches(texts), "members")
-    kept = stored(texts.join(shared.select("node").distinct(), "node").groupBy("node").agg(F.first("text").alias("text")), "texts")
+    nodes = shared.select("node").distinct()
+    kept = stored(likely_among(texts, nodes).join(nodes, "node").groupBy("node").agg(F.first("text").alias("text")), "texts")
     leaders = (shared.groupBy("sketch").agg(F.min(F.struct((-F.col("weight")).alias("order"), "node", "length")).alias("leader"))
                .select("sketch", "leader.node", "leader.length"))
     met = shared.join(as_other(leaders, "sketch"), "sketch").where("node != other_node")

@@ -13,6 +13,7 @@ from urllib.parse import quote
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from deskroute.llm import bpe, decontaminate, language, licenses, line_dedup, near_dedup, secret_scan, token_counts
@@ -227,6 +228,16 @@ def test_near_duplicates_link_by_link(spark):
     assert groups == {i: 0 if i < len(chain) else i for i in range(len(chain) + len(apart))}
 
 
+def test_texts_are_sorted_out_before_they_are_moved(spark):
+    texts = spark.range(20_000).select(F.xxhash64("id").alias("node"), F.col("id").cast("string").alias("text"))
+    nodes = texts.where("text % 100 = 0").select("node")
+    likely = near_dedup.likely_among(texts, nodes)
+    assert "Exchange" not in likely._jdf.queryExecution().executedPlan().toString()
+    found = {int(r.text) for r in likely.collect()}
+    assert found >= set(range(0, 20_000, 100)) and len(found) < 300
+    assert near_dedup.likely_among(texts, nodes.limit(0)).count() == 0
+
+
 def test_similar_short_texts_share_a_rare_key():
     random = np.random.default_rng(6)
     counts = random.integers(0, 5, 1 << near_dedup.COUNT_BITS)
