@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether `df` has at most `max_rows` rows, found by one counting job."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark `df` for broadcast when it has at most `max_rows` rows, else leave it to a shuffle join.
 
     The check runs one counting job. Use it for dimensions whose size is not promised; sides with
     a bound by construction (four queue documents, a capped pass) are broadcast directly.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 # A key with more rows than this on the left is spread over SALTS tasks.

@@ -20,7 +20,7 @@ from deskroute.functions.vocab import (
     REASON_POOL,
     REASON_SKILL,
 )
-from deskroute.operators.common import broadcast_if_small
+from deskroute.operators.common import broadcast_if_small, is_small
 from deskroute.operators.normalize import TICKET_RENAMES, open_request
 from deskroute.operators.sequence import dense_ids, numeric_buckets, running_count
 
@@ -30,6 +30,8 @@ DEFAULT_CAP = 5000
 TICKET_BUCKET = 4096
 # Match ids per bucket when ranking matches within a queue.
 MATCH_BUCKET = 1 << 16
+# A list of developers holds those whose ids differ in the last so many bits only.
+DEVELOPER_BITS = 10
 
 VIEW_COLUMNS = list(TICKET_RENAMES.values()) + ["document"]
 PAIR_COLUMNS = ["ticket", "requestor", "filed_against", "ticket_type",
@@ -153,10 +155,15 @@ def match_primary(view: DataFrame, developers: DataFrame, min_ticket: int = 1,
 
 
 def _pool_pairs(view: DataFrame, pooled: DataFrame, carry: list[str]) -> DataFrame:
-    v = _view_side(view, carry)
-    d = broadcast_if_small(_dev_side(pooled).withColumn(
-        "_pool_key", normalize_key("mapped_filed_against")))
-    return (v.join(d, F.col("_fa_key") == F.col("_pool_key"), "inner")
+    """Each ticket meets lists of its pool's developers, which are then unfolded. That takes less time
+    per pair than a join that looks up every developer anew for each ticket."""
+    developer = F.struct("dev_id", "task_description", "category", "skill")
+    lists = (pooled.groupBy(normalize_key("mapped_filed_against").alias("_pool_key"),
+                            F.shiftright("dev_id", DEVELOPER_BITS).alias("_block"))
+             .agg(F.collect_list(developer).alias("_developers")))
+    pools = F.broadcast(lists) if is_small(pooled) else lists
+    met = _view_side(view, carry).join(pools, F.col("_fa_key") == F.col("_pool_key"), "inner")
+    return (met.select("ticket", "requestor", "filed_against", "ticket_type", *carry, F.inline("_developers"))
             .withColumn("match_reason", F.lit(REASON_POOL)))
 
 

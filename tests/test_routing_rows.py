@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from deskroute.operators.routing import balance_by_workload
+from deskroute.operators.routing import balance_by_workload, match_pool
 from deskroute.plans import jobs
 from deskroute.plans.pipeline import RoutingPlan, route_tickets
 from deskroute.sources.schemas import TABLES
@@ -50,6 +50,21 @@ def test_matches(plan):
                      (3, 4, "FiledAgainst matches Category")]
 
 
+def test_pool_pairs(spark):
+    """Every ticket meets every developer of its pool, however far apart their ids are, through a join of
+    one row for each list of developers."""
+    view = spark.createDataFrame([(t, "r", q, None, "low") for t, q in ((-1, " systems"), (2, "SYSTEMS "), (3, None), (4, "Software"))],
+                                 "ticket long, requestor string, filed_against string, ticket_type string, priority string")
+    ids = [-5, 1, 2, 3, 5000, 1 << 40]
+    pooled = spark.createDataFrame([(n, None, "cloud", "sql", "Systems") for n in ids] + [(9, None, None, None, None)],
+                                   "dev_id long, task_description string, category string, skill string, mapped_filed_against string")
+    found = match_pool(view, pooled, ["priority"])
+    assert "Generate inline" in found._jdf.queryExecution().executedPlan().toString()
+    reason = "FiledAgainst matches mapped_filed_against"
+    assert sorted(map(tuple, found.collect())) == [
+        (t, "r", q, None, n, None, "cloud", "sql", reason, "low") for t, q in ((-1, " systems"), (2, "SYSTEMS ")) for n in ids]
+
+
 def test_dealing(plan):
     """Seven Hardware matches go round developers 2 and 1, the less loaded first."""
     found = sorted((r.ticket, r.dev_id) for r in plan.assignments.collect())
